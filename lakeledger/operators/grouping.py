@@ -20,11 +20,20 @@ from lakeledger.functions.text import match_key
 def collated_sums(
     df: DataFrame, labels: Sequence[str], measures: Mapping[str, Column | str]
 ) -> DataFrame:
-    """One row per group of ``labels``; each measure is a BIGINT sum, NULLs skipped, NULL if all NULL."""
+    """One row per group of ``labels``; each measure is a BIGINT sum, NULLs skipped, NULL if all NULL.
+
+    Sums are first taken per exact label combination, a hash aggregation that
+    Spark also runs partially before the shuffle.  Only that small result is
+    then merged across case and trailing-space variants, where ``min`` of the
+    labels needs a sort-based aggregation.
+    """
+    partial = df.groupBy(*labels).agg(
+        *[F.sum(F.col(m) if isinstance(m, str) else m).cast("long").alias(name) for name, m in measures.items()]
+    )
     keys = [match_key(label).alias(f"_group_{i}") for i, label in enumerate(labels)]
     shown = [F.min(label).alias(label) for label in labels]
-    sums = [F.sum(F.col(m) if isinstance(m, str) else m).cast("long").alias(name) for name, m in measures.items()]
-    return df.groupBy(*keys).agg(*shown, *sums).select(*labels, *measures.keys())
+    sums = [F.sum(name).cast("long").alias(name) for name in measures]
+    return partial.groupBy(*keys).agg(*shown, *sums).select(*labels, *measures.keys())
 
 
 def largest_first(df: DataFrame, measure: str, labels: Sequence[str]) -> DataFrame:

@@ -5,16 +5,18 @@ task.  Instead the rows are range-partitioned and sorted by the key order,
 each row records its partition and its position inside it, and the result is
 written once to the shared staging folder.  Range bounds are sampled, so a
 second evaluation of the sort could place rows differently; the written copy
-pins one placement.  Per-partition row counts (one small row per partition)
-then give each partition's offset, which is broadcast back: its size is
-bounded by the number of shuffle partitions, not by the data.
+pins one placement.  Per-partition row counts then give each partition's
+offset.  There is one count per partition of the sort, so the offsets are
+bounded by the shuffle partition count, not by the data; they travel with
+the query as a literal array, which keeps the numbered result a plain scan
+and projection of the pinned copy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.session import new_staging_path
@@ -40,11 +42,11 @@ def dense_keys(df: DataFrame, order: Sequence[Column], key: str) -> DataFrame:
     placed.write.parquet(path)
     pinned = spark.read.parquet(path)
 
-    sizes = pinned.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-
-    numbered = pinned.join(F.broadcast(offsets), _PART).withColumn(
-        key, (F.col("_offset") + F.col(_POS) + 1).cast("long")
-    )
-    return numbered.drop(_PART, _POS, "_offset")
+    sizes = dict(pinned.groupBy(_PART).count().collect())
+    offsets, running = [], 0
+    for index in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(index, 0)
+    offset = F.array(*[F.lit(o).cast("long") for o in offsets])[F.col(_PART)] if offsets else F.lit(0)
+    numbered = pinned.withColumn(key, (offset + F.col(_POS) + 1).cast("long"))
+    return numbered.drop(_PART, _POS)

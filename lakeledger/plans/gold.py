@@ -145,11 +145,19 @@ def fact_sales(
 
 @dataclass(frozen=True)
 class Star:
-    """The star schema: two numbered dimensions and the fact built against them."""
+    """The star schema: two numbered dimensions and the fact built against them.
+
+    ``sales`` is the silver sales table the fact was built from, kept while the
+    fact is not materialized: report lines can then join the sales to the
+    dimensions once by natural key instead of twice (once to build the fact,
+    once by surrogate key).  Both give the same rows, as surrogate keys are
+    unique in their dimension.
+    """
 
     dim_customers: DataFrame
     dim_products: DataFrame
     fact_sales: DataFrame
+    sales: DataFrame | None = None
 
     @classmethod
     def build(cls, silver: SilverTables, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> "Star":
@@ -158,7 +166,7 @@ class Star:
         )
         products = dim_products(silver.crm_prd_info, silver.erp_px_cat_g1v2, max_broadcast_rows)
         fact = fact_sales(silver.crm_sales_details, products, customers, max_broadcast_rows)
-        return cls(dim_customers=customers, dim_products=products, fact_sales=fact)
+        return cls(dim_customers=customers, dim_products=products, fact_sales=fact, sales=silver.crm_sales_details)
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {"dim_customers": self.dim_customers, "dim_products": self.dim_products, "fact_sales": self.fact_sales}

@@ -13,11 +13,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeledger.functions.text import match_key
 from lakeledger.operators.grouping import collated_sums, largest_first, top_k
 from lakeledger.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from lakeledger.plans.gold import Star
 
 
+# Fact columns as they are named in silver sales.
+SALES_COLUMN_OF_FACT = {
+    "order_number": "sls_ord_num",
+    "order_date": "sls_order_dt",
+    "shipping_date": "sls_ship_dt",
+    "due_date": "sls_due_dt",
+    "sales_amount": "sls_sales",
+    "quantity": "sls_quantity",
+    "price": "sls_price",
+}
+
+
 def star_lines(
     star: Star,
     customer_columns: Sequence[str],
@@ -28,8 +41,12 @@ def star_lines(
 ) -> DataFrame:
     """Fact rows inner-joined to the dimensions they need, with the asked-for columns.
 
-    A dimension key is unique in its dimension, so these joins never multiply rows.
+    Rows lacking a needed key drop out.  A surrogate key is unique in its
+    dimension, so these joins never multiply rows.
     """
+    if star.sales is not None:
+        return _lines_from_sales(star, customer_columns, product_columns, fact_columns, with_customers,
+                                 max_broadcast_rows)
     fact = star.fact_sales.where(F.col("product_key").isNotNull())
     if with_customers:
         fact = fact.where(F.col("customer_key").isNotNull())
@@ -45,6 +62,31 @@ def star_lines(
     return lines.select(*fact_columns, *customer_columns, *product_columns)
 
 
+def _lines_from_sales(
+    star: Star,
+    customer_columns: Sequence[str],
+    product_columns: Sequence[str],
+    fact_columns: Sequence[str],
+    with_customers: bool,
+    max_broadcast_rows: int,
+) -> DataFrame:
+    """The same lines joined straight from silver sales by natural key."""
+    sales = star.sales.select(*[F.col(SALES_COLUMN_OF_FACT[c]).alias(c) for c in fact_columns],
+                              "sls_prd_key", "sls_cust_id")
+    products = star.dim_products.select(F.col("product_number").alias("_product_number"), *product_columns)
+    lines = lookup_join(
+        sales, products, match_key("sls_prd_key"), match_key("_product_number"), "inner", max_broadcast_rows
+    )
+    # Without customer columns the lookup still runs as a left join: a customer id
+    # on several dimension rows repeats its sales in the fact, and so here.
+    customers = star.dim_customers.select(F.col("customer_id").alias("_customer_id"), *customer_columns)
+    lines = lookup_join(
+        lines, customers, F.col("sls_cust_id"), F.col("_customer_id"),
+        "inner" if with_customers else "left", max_broadcast_rows,
+    )
+    return lines.select(*fact_columns, *customer_columns, *product_columns)
+
+
 def sales_star_lines(star: Star, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Each fact line with the customer and product attributes the reports use."""
     lines = star_lines(
