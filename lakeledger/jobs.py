@@ -11,17 +11,19 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeledger.plans import quality, reports, silver, warehouse
-from lakeledger.plans import gold
+from lakeledger.plans import gold, quality, reports, silver, warehouse
 from lakeledger.plans.gold import Star
 from lakeledger.plans.silver import SilverTables
 from lakeledger.session import RunClock, warehouse_root
 from lakeledger.sources import extracts
-from lakeledger.sources.catalog import write_and_publish
+from lakeledger.sources.catalog import publish, write_and_publish
 from lakeledger.sources.raw import RawTables, read_extract_lines, read_raw_table
+from lakeledger.streaming import deliveries as streaming_deliveries
+from lakeledger.streaming import sales as streaming_sales
 
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> str:
@@ -309,3 +311,52 @@ def warehouse_from_deliveries(spark: SparkSession, source_dir: str) -> DataFrame
         warehouse_for(spark, source_dir),
         RunClock.now(),
     )
+
+
+# Streams.  Each run streams the source table into fresh output and checkpoint
+# folders, processes everything available, stops and returns what it wrote.
+
+def _stream_run_folder(spark: SparkSession, source_dir: str, name: str) -> str:
+    return f"{warehouse_for(spark, source_dir)}/streams/{name}/{uuid.uuid4().hex}"
+
+
+def _sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    path = streaming_sales.exact_path_glob(f"{source_dir.rstrip('/')}/crm_sales_details.parquet")
+    return streaming_sales.table_stream(spark, path, "crm_sales_details")
+
+
+def stream_clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean order lines as they arrive and append them to silver sales."""
+    run = _stream_run_folder(spark, source_dir, "clean_sales")
+    cleaned = streaming_sales.clean_sales_stream(_sales_stream(spark, source_dir))
+    streaming_sales.append_to_files(cleaned, f"{run}/crm_sales_details", f"{run}/checkpoint").awaitTermination()
+    publish(spark, "silver", {"crm_sales_details": f"{run}/crm_sales_details"})
+    return spark.read.parquet(f"{run}/crm_sales_details")
+
+
+def stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Turn arriving order lines into fact rows against dimensions fixed for the run."""
+    run = _stream_run_folder(spark, source_dir, "fact_sales")
+    star = _star(spark, source_dir)
+    facts = streaming_sales.fact_stream(_sales_stream(spark, source_dir), star)
+    streaming_sales.append_to_files(facts, f"{run}/fact_sales", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/fact_sales")
+
+
+def stream_sales_by_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running sales totals by country and category, republished after every micro-batch."""
+    run = _stream_run_folder(spark, source_dir, "sales_by_country_category")
+    star = _star(spark, source_dir)
+    totals = streaming_sales.country_category_totals_stream(_sales_stream(spark, source_dir), star)
+    streaming_sales.publish_totals(totals, f"{run}/totals", f"{run}/checkpoint").awaitTermination()
+    return streaming_sales.latest_totals(spark, f"{run}/totals")
+
+
+def stream_load_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load CSV deliveries into the raw tables as they arrive; counts per delivery and file."""
+    run = _stream_run_folder(spark, source_dir, "load_deliveries")
+    lines = streaming_deliveries.delivery_stream(
+        spark, streaming_sales.exact_path_glob(f"{source_dir.rstrip('/')}/extract_lines.parquet")
+    )
+    streaming_deliveries.load_deliveries_stream(spark, lines, f"{run}/warehouse", f"{run}/checkpoint").awaitTermination()
+    return warehouse.load_log(spark, f"{run}/warehouse").select("batch_id", "file_name", "rows_loaded", "rows_rejected")

@@ -45,6 +45,9 @@ def lookup_join(
     """
     if fits_broadcast(small, max_rows=max_broadcast_rows):
         return big.join(F.broadcast(small), big_key == small_key, how)
+    if big.isStreaming:
+        # A stream cannot be sampled for hot keys; each micro-batch joins by shuffle.
+        return big.join(small, big_key == small_key, how)
     return salted_join(big, small, big_key, small_key, how, salt)
 
 
