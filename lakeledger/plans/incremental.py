@@ -60,18 +60,19 @@ def _publish_merge(
     silver: DataFrame,
     state: DataFrame,
     increment_id: str,
+    database: str,
 ) -> DataFrame:
     """Write the new silver build, its merge state and log, then publish all three together."""
-    log_table = f"silver.{table}_merge_log"
+    log_table = f"{database}.{table}_merge_log"
     log = _current(spark, log_table, MERGE_LOG_SCHEMA).unionByName(
         spark.createDataFrame([(increment_id,)], "increment_id STRING").select(
             "increment_id", clock.load_stamp().alias("merged_at")
         )
     )
     names = {table: silver, f"{table}_merge_state": state, f"{table}_merge_log": log}
-    paths = {name: build_path(root, "silver", name, clock.build_id) for name in names}
+    paths = {name: build_path(root, database, name, clock.build_id) for name in names}
     written = {name: write_build(df, paths[name]) for name, df in names.items()}
-    publish(spark, "silver", paths)
+    publish(spark, database, paths)
     return written[table]
 
 
@@ -84,6 +85,7 @@ def upsert_customers(
     root: str,
     clock: RunClock,
     increment_id: str | None = None,
+    database: str = "silver",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Merge raw customer rows into silver customers, keeping the newest row per id.
@@ -94,10 +96,10 @@ def upsert_customers(
     silver customers after the merge.
     """
     increment_id = increment_id or increment_fingerprint(increment)
-    if _already_merged(spark, "silver.crm_cust_info_merge_log", increment_id):
-        return spark.table("silver.crm_cust_info")
+    if _already_merged(spark, f"{database}.crm_cust_info_merge_log", increment_id):
+        return spark.table(f"{database}.crm_cust_info")
     raw_columns = RAW_SCHEMAS["crm_cust_info"].fieldNames()
-    state = _current(spark, "silver.crm_cust_info_merge_state", CUSTOMER_STATE_SCHEMA)
+    state = _current(spark, f"{database}.crm_cust_info_merge_state", CUSTOMER_STATE_SCHEMA)
     incoming = increment.where(F.col("cst_id").isNotNull()).select(
         *raw_columns, clock.load_stamp().alias("dwh_create_date")
     )
@@ -120,13 +122,13 @@ def upsert_customers(
         "cst_create_date",
         "dwh_create_date",
     )
-    return _publish_merge(spark, root, clock, "crm_cust_info", silver, new_state, increment_id)
+    return _publish_merge(spark, root, clock, "crm_cust_info", silver, new_state, increment_id, database)
 
 
 # Merge state of products: the raw version, its version group and its silver values.
 PRODUCT_STATE_SCHEMA = _schema_ddl(RAW_SCHEMAS["crm_prd_info"].fields) + (
     ", _version_group STRING, cat_id STRING, prd_key_silver STRING, prd_nm_silver STRING, "
-    "prd_cost_silver INT, prd_line_silver STRING, prd_start_dt_silver DATE, prd_end_dt DATE, "
+    "prd_cost_silver INT, prd_line_silver STRING, prd_start_dt_silver DATE, prd_end_dt_silver DATE, "
     "dwh_create_date TIMESTAMP_NTZ"
 )
 
@@ -143,6 +145,7 @@ def merge_product_versions(
     root: str,
     clock: RunClock,
     increment_id: str | None = None,
+    database: str = "silver",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add raw product versions to silver products and re-close every version of the keys they touch.
@@ -154,10 +157,10 @@ def merge_product_versions(
     silver products after the merge.
     """
     increment_id = increment_id or increment_fingerprint(increment)
-    if _already_merged(spark, "silver.crm_prd_info_merge_log", increment_id):
-        return spark.table("silver.crm_prd_info")
+    if _already_merged(spark, f"{database}.crm_prd_info_merge_log", increment_id):
+        return spark.table(f"{database}.crm_prd_info")
     raw_columns = RAW_SCHEMAS["crm_prd_info"].fieldNames()
-    state = _current(spark, "silver.crm_prd_info_merge_state", PRODUCT_STATE_SCHEMA)
+    state = _current(spark, f"{database}.crm_prd_info_merge_state", PRODUCT_STATE_SCHEMA)
     incoming = increment.select(*raw_columns).withColumn("_version_group", version_group("prd_key"))
 
     touched = incoming.select(F.col("_version_group").alias("_touched_group")).distinct()
@@ -173,7 +176,7 @@ def merge_product_versions(
     )
     old_rows = previous.select(
         *raw_columns, "_version_group", F.col("dwh_create_date").alias("_old_stamp"),
-        F.col("prd_end_dt").alias("_old_prd_end_dt"),
+        F.col("prd_end_dt_silver").alias("_old_prd_end_dt"),
     )
     regrouped = old_rows.unionByName(new_rows)
     recomputed = regrouped.select(
@@ -201,7 +204,7 @@ def merge_product_versions(
         F.col("_silver_cost").alias("prd_cost_silver"),
         F.col("_silver_line").alias("prd_line_silver"),
         F.col("_silver_start").alias("prd_start_dt_silver"),
-        F.col("_silver_end").alias("prd_end_dt"),
+        F.col("_silver_end").alias("prd_end_dt_silver"),
         "dwh_create_date",
     )
     new_state = untouched.select(
@@ -213,7 +216,7 @@ def merge_product_versions(
         F.col("prd_cost_silver"),
         F.col("prd_line_silver"),
         F.col("prd_start_dt_silver"),
-        "prd_end_dt",
+        "prd_end_dt_silver",
         "dwh_create_date",
     ).unionByName(reclosed)
 
@@ -225,7 +228,7 @@ def merge_product_versions(
         F.col("prd_cost_silver").alias("prd_cost"),
         F.col("prd_line_silver").alias("prd_line"),
         F.col("prd_start_dt_silver").alias("prd_start_dt"),
-        "prd_end_dt",
+        F.col("prd_end_dt_silver").alias("prd_end_dt"),
         "dwh_create_date",
     )
-    return _publish_merge(spark, root, clock, "crm_prd_info", silver, new_state, increment_id)
+    return _publish_merge(spark, root, clock, "crm_prd_info", silver, new_state, increment_id, database)

@@ -80,3 +80,11 @@ def assert_same_rows(spark_rows, sql_rows, ordered=False):
         missing = Counter(sql_rows) - Counter(spark_rows)
         extra = Counter(spark_rows) - Counter(sql_rows)
         assert not missing and not extra, f"missing={list(missing.items())[:5]} extra={list(extra.items())[:5]}"
+
+
+def data_set_dir(data_root: str, name: str) -> str:
+    """The folder of one data set: beside sf0.001 and the others, or one level up."""
+    for path in (f"{data_root}/{name}", f"{os.path.dirname(data_root)}/{name}"):
+        if os.path.isdir(path):
+            return path
+    pytest.skip(f"no {name} data set")

@@ -7,15 +7,13 @@ row order is part of the result are compared in order.
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from lakeledger import jobs
 from lakeledger.plans import gold_sql, quality_sql, silver_sql
 from lakeledger.sources import extracts_sql
 
-from conftest import assert_same_rows, duckdb_over, rows_of_spark, rows_of_sql
+from conftest import assert_same_rows, data_set_dir, duckdb_over, rows_of_spark, rows_of_sql
 
 CASES = {
     "parse_sales_dates": (jobs.parse_sales_dates, silver_sql.PARSE_SALES_DATES_SQL, False),
@@ -72,20 +70,11 @@ CASES = {
 DATA_SETS = ("sf0.01", "odd")
 
 
-def source_dir(data_root: str, name: str) -> str:
-    path = f"{data_root}/{name}"
-    if not os.path.isdir(path):
-        path = f"{os.path.dirname(data_root)}/{name}"
-    if not os.path.isdir(path):
-        pytest.skip(f"no {name} data set")
-    return path
-
-
 @pytest.mark.parametrize("data_set", DATA_SETS)
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(spark, data_root, data_set, name):
     job, sql, ordered = CASES[name]
-    folder = source_dir(data_root, data_set)
+    folder = data_set_dir(data_root, data_set)
     got, columns = rows_of_spark(job(spark, folder))
     expected = rows_of_sql(duckdb_over(folder), sql, columns)
     assert_same_rows(got, expected, ordered=ordered)
