@@ -27,7 +27,7 @@ def int_to_date(c: Column | str, strict: bool = True) -> Column:
     c = col(c)
     usable = c.isNotNull() & (c != 0) & has_eight_digits(c)
     if not strict:
-        return F.when(usable, F.try_to_date(c.cast("string"), F.lit("yyyyMMdd")))
+        return F.when(usable, F.try_to_date(c.cast("string"), "yyyyMMdd"))
     year = F.floor(c / 10_000).cast("int")
     month = (F.floor(c / 100) % 100).cast("int")
     day = (c % 100).cast("int")
