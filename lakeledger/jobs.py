@@ -83,7 +83,7 @@ def conform_erp_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame
 def _clean_one(spark: SparkSession, source_dir: str, table: str, as_of=None) -> DataFrame:
     clock = RunClock.now(as_of)
     raw = _raw(spark, source_dir)
-    frame = getattr(SilverTables.clean(raw, clock), table)
+    frame = silver.clean_table(raw, table, clock)
     written = write_and_publish(spark, "silver", {table: frame}, warehouse_for(spark, source_dir), clock.build_id)
     return written[table]
 

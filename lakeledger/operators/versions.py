@@ -1,4 +1,16 @@
-"""Validity ranges of versioned rows (type 2 slowly changing dimension)."""
+"""Validity ranges of versioned rows (type 2 slowly changing dimension).
+
+A version ends the day before the next version of the same key starts.  The
+obvious window, ``lead(start) OVER (PARTITION BY key ORDER BY start)``, puts
+every version of a key into one task, so a key with a large share of the rows
+becomes one huge task.  :func:`with_next_in_group` instead sorts all rows by
+(key, order) with range partitioning, which splits a large key over several
+partitions, and takes the next row inside each partition.  Only the last row
+of a partition needs the first row of the following partition; those first
+rows are one per partition, so the lookup stays small whatever the data.
+The sorted placement is written once to the shared staging folder, because
+range bounds are sampled and a second evaluation could place rows elsewhere.
+"""
 
 from __future__ import annotations
 
@@ -7,27 +19,65 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeledger.session import new_staging_path
+
+_PART = "_seq_part"
+_POS = "_seq_pos"
+_GROUP = "_seq_group"
+
 
-def next_start(
-    group: Column, start: Column, order: Sequence[Column]
-) -> Column:
-    """The start of the next version in the same group, NULL for the last.
+def with_next_in_group(
+    df: DataFrame, group: Column, order: Sequence[Column], value: Column, out: str
+) -> DataFrame:
+    """Add ``out``: ``value`` of the next row of the same group under ``order``, NULL for the last.
 
-    ``order`` is the full version order (start first, then tie-breakers).
+    ``group`` may be NULL; NULL groups form one group.  ``order`` should be
+    total within a group (end with tie-breakers) so that the result does not
+    depend on how ties fall.
     """
-    return F.lead(start).over(Window.partitionBy(group).orderBy(*order))
+    spark = df.sparkSession
+    part = F.spark_partition_id()
+    # The low 33 bits of monotonically_increasing_id are the record's index in its partition.
+    pos = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
+    keyed = df.withColumn(_GROUP, group).withColumn("_seq_value", value)
+    placed = keyed.orderBy(F.col(_GROUP).asc_nulls_first(), *order).select(
+        "*", part.alias(_PART), pos.alias(_POS)
+    )
+    path = new_staging_path(spark, "next-in-group")
+    placed.write.parquet(path)
+    pinned = spark.read.parquet(path)
+
+    # The first row of each partition, and for each partition the first row of the next non-empty one.
+    firsts = pinned.where(F.col(_POS) == 0).select(_PART, F.col(_GROUP).alias("_first_group"),
+                                                   F.col("_seq_value").alias("_first_value"))
+    following = Window.orderBy(_PART)
+    boundaries = firsts.select(
+        _PART,
+        F.lead(F.lit(True)).over(following).alias("_has_next"),
+        F.lead("_first_group").over(following).alias("_next_group"),
+        F.lead("_first_value").over(following).alias("_next_value"),
+    )
+
+    in_partition = Window.partitionBy(_PART).orderBy(_POS)
+    next_group = F.lead(_GROUP).over(in_partition)
+    next_value = F.lead("_seq_value").over(in_partition)
+    is_last = F.lead(F.lit(True)).over(in_partition).isNull()
+    stitched = pinned.join(F.broadcast(boundaries), _PART, "left").select(
+        "*",
+        F.when(~is_last, F.when(next_group.eqNullSafe(F.col(_GROUP)), next_value))
+        .when(F.coalesce(F.col("_has_next"), F.lit(False)) & F.col("_next_group").eqNullSafe(F.col(_GROUP)),
+              F.col("_next_value"))
+        .alias(out),
+    )
+    return stitched.drop(_PART, _POS, _GROUP, "_seq_value", "_has_next", "_next_group", "_next_value")
 
 
-def close_versions(
-    df: DataFrame,
-    group: Column,
-    start: str,
-    order: Sequence[Column],
-    end: str = "valid_to",
+def day_before_next_start(
+    df: DataFrame, group: Column, start: str, order: Sequence[Column], end: str
 ) -> DataFrame:
-    """Add ``end``: the calendar day before the next version's start, NULL for the current one.
+    """Add ``end``: the calendar day before the next version of the group starts; NULL for the last.
 
     The end dates stored in the source are not used.
     """
-    nxt = next_start(group, F.col(start), order)
-    return df.withColumn(end, F.date_sub(nxt.cast("date"), 1))
+    with_next = with_next_in_group(df, group, order, F.col(start), "_next_start")
+    return with_next.withColumn(end, F.date_sub(F.col("_next_start").cast("date"), 1)).drop("_next_start")

@@ -20,7 +20,7 @@ from lakeledger.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from lakeledger.operators.numbering import dense_keys
 from lakeledger.functions.dates import calendar_date
 from lakeledger.functions.keys import product_number
-from lakeledger.plans.silver import SilverTables, rebuilt_end_date
+from lakeledger.plans.silver import REBUILT_END, SilverTables, with_rebuilt_end_date
 
 DIM_CUSTOMER_COLUMNS = (
     "customer_key", "customer_id", "customer_number", "first_name", "last_name", "country",
@@ -184,11 +184,10 @@ def product_surrogate_keys(raw_products: DataFrame) -> DataFrame:
     A version is current when no later version of the same full raw key starts
     after it (its rebuilt end date is NULL).
     """
-    current = raw_products.select(
+    current = with_rebuilt_end_date(raw_products).where(F.col(REBUILT_END).isNull()).select(
         F.col("prd_id").alias("product_id"),
         product_number("prd_key").alias("product_number"),
         calendar_date("prd_start_dt").alias("start_date"),
-        rebuilt_end_date().alias("_end"),
-    ).where(F.col("_end").isNull())
+    )
     order = [F.col(c).asc_nulls_first() for c in ("start_date", "product_number", "product_id")]
     return dense_keys(current, order, "product_key").select("product_id", "product_number", "start_date", "product_key")

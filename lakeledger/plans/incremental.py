@@ -22,7 +22,7 @@ from lakeledger.functions.text import match_key, trim_spaces
 from lakeledger.operators.dedup import latest_per_key
 from lakeledger.operators.joins import DEFAULT_BROADCAST_ROWS
 from lakeledger.plans.quality import flag_matches
-from lakeledger.plans.silver import customer_rank_order, rebuilt_end_date
+from lakeledger.plans.silver import REBUILT_END, customer_rank_order, with_rebuilt_end_date
 from lakeledger.session import RunClock
 from lakeledger.sources.catalog import build_path, publish, write_build
 from lakeledger.sources.schemas import RAW_SCHEMAS
@@ -179,7 +179,7 @@ def merge_product_versions(
         F.col("prd_end_dt_silver").alias("_old_prd_end_dt"),
     )
     regrouped = old_rows.unionByName(new_rows)
-    recomputed = regrouped.select(
+    recomputed = with_rebuilt_end_date(regrouped).select(
         *raw_columns,
         "_version_group",
         keys.category_id("prd_key").alias("cat_id"),
@@ -187,7 +187,7 @@ def merge_product_versions(
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("_silver_cost"),
         codes.product_line("prd_line").alias("_silver_line"),
         dates.calendar_date("prd_start_dt").alias("_silver_start"),
-        rebuilt_end_date().alias("_silver_end"),
+        F.col(REBUILT_END).alias("_silver_end"),
         "_old_stamp",
         "_old_prd_end_dt",
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakeledger.functions import amounts, codes, dates, keys
 from lakeledger.functions.text import match_key, trim_spaces
 from lakeledger.operators.dedup import latest_per_key
-from lakeledger.operators.versions import next_start
+from lakeledger.operators.versions import day_before_next_start
 from lakeledger.session import RunClock
 from lakeledger.sources.raw import RawTables
 
@@ -76,23 +76,27 @@ def version_order() -> list[Column]:
     ]
 
 
-def rebuilt_end_date() -> Column:
-    """The calendar day before the next version of the same full raw key starts.
+REBUILT_END = "_rebuilt_end"
+
+
+def with_rebuilt_end_date(raw_products: DataFrame, out: str = REBUILT_END) -> DataFrame:
+    """Add ``out``: the calendar day before the next version of the same full raw key starts.
 
     Keys group as the source compares them (case and trailing spaces ignored);
-    NULL keys form one group.  The source end date is ignored.
+    NULL keys form one group.  The source end date is ignored.  Versions are
+    ordered without a per-key window, so one key with very many versions does
+    not become one task (see :mod:`lakeledger.operators.versions`).
     """
-    nxt = next_start(match_key("prd_key"), F.col("prd_start_dt"), version_order())
-    return dates.day_before(dates.calendar_date(nxt))
+    return day_before_next_start(raw_products, match_key("prd_key"), "prd_start_dt", version_order(), out)
 
 
 def product_version_ranges(raw_products: DataFrame) -> DataFrame:
     """Each raw product version with its rebuilt validity range and whether it is current."""
-    ranged = raw_products.select(
+    ranged = with_rebuilt_end_date(raw_products).select(
         "prd_id",
         "prd_key",
         dates.calendar_date("prd_start_dt").alias("valid_from"),
-        rebuilt_end_date().alias("valid_to"),
+        F.col(REBUILT_END).alias("valid_to"),
     )
     return ranged.withColumn("is_current", F.col("valid_to").isNull())
 
@@ -112,7 +116,7 @@ def clean_products(raw_products: DataFrame, clock: RunClock) -> DataFrame:
 
     The end date is computed on the full raw key before the key is shortened.
     """
-    return raw_products.select(
+    return with_rebuilt_end_date(raw_products).select(
         "prd_id",
         keys.category_id("prd_key").alias("cat_id"),
         keys.product_number("prd_key").alias("prd_key"),
@@ -120,7 +124,7 @@ def clean_products(raw_products: DataFrame, clock: RunClock) -> DataFrame:
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         codes.product_line("prd_line").alias("prd_line"),
         dates.calendar_date("prd_start_dt").alias("prd_start_dt"),
-        rebuilt_end_date().alias("prd_end_dt"),
+        F.col(REBUILT_END).alias("prd_end_dt"),
         clock.load_stamp().alias("dwh_create_date"),
     )
 
@@ -198,6 +202,22 @@ def clean_categories(raw_categories: DataFrame, clock: RunClock) -> DataFrame:
     )
 
 
+# The cleaning of each raw table, by table name.
+CLEANERS = {
+    "crm_cust_info": clean_customers,
+    "crm_prd_info": clean_products,
+    "crm_sales_details": clean_sales,
+    "erp_cust_az12": clean_demographics,
+    "erp_loc_a101": clean_locations,
+    "erp_px_cat_g1v2": clean_categories,
+}
+
+
+def clean_table(raw: RawTables, name: str, clock: RunClock) -> DataFrame:
+    """The silver table ``name`` cleaned from its raw table."""
+    return CLEANERS[name](getattr(raw, name), clock)
+
+
 @dataclass(frozen=True)
 class SilverTables:
     """The six silver tables as DataFrames, named like the raw tables they clean."""
@@ -211,14 +231,7 @@ class SilverTables:
 
     @classmethod
     def clean(cls, raw: RawTables, clock: RunClock) -> "SilverTables":
-        return cls(
-            crm_cust_info=clean_customers(raw.crm_cust_info, clock),
-            crm_prd_info=clean_products(raw.crm_prd_info, clock),
-            crm_sales_details=clean_sales(raw.crm_sales_details, clock),
-            erp_cust_az12=clean_demographics(raw.erp_cust_az12, clock),
-            erp_loc_a101=clean_locations(raw.erp_loc_a101, clock),
-            erp_px_cat_g1v2=clean_categories(raw.erp_px_cat_g1v2, clock),
-        )
+        return cls(**{name: clean_table(raw, name, clock) for name in CLEANERS})
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in self.__dataclass_fields__}
