@@ -8,14 +8,14 @@ text (see :mod:`lakeledger.operators.grouping`).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.functions.text import match_key
 from lakeledger.operators.grouping import collated_sums, largest_first, top_k
-from lakeledger.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
+from lakeledger.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, lookup_join
 from lakeledger.plans.gold import Star
 
 
@@ -102,12 +102,78 @@ def sales_star_lines(star: Star, max_broadcast_rows: int = DEFAULT_BROADCAST_ROW
     )
 
 
+def _customer_lookup(star: Star, customer_columns: Sequence[str]) -> tuple[DataFrame, str, str]:
+    """The customer side of the report joins, the line column it joins on and its own key column."""
+    if star.sales is not None:
+        lookup = star.dim_customers.select(F.col("customer_id").alias("_customer_id"), *customer_columns)
+        return lookup, "sls_cust_id", "_customer_id"
+    lookup = star.dim_customers.select(F.col("customer_key").alias("_customer_key"), *customer_columns)
+    return lookup, "customer_key", "_customer_key"
+
+
+def _product_lines(star: Star, product_columns: Sequence[str], measures: Sequence[str], customer_column: str,
+                   max_broadcast_rows: int) -> DataFrame:
+    """Lines with a known product, with product labels, measures and the customer join column."""
+    if star.sales is not None:
+        sales = star.sales.select(*[F.col(SALES_COLUMN_OF_FACT[m]).alias(m) for m in measures],
+                                  "sls_prd_key", "sls_cust_id")
+        products = star.dim_products.select(F.col("product_number").alias("_product_number"), *product_columns)
+        lines = lookup_join(
+            sales, products, match_key("sls_prd_key"), match_key("_product_number"), "inner", max_broadcast_rows
+        )
+    else:
+        fact = star.fact_sales.where(F.col("product_key").isNotNull())
+        products = star.dim_products.select(F.col("product_key").alias("_product_key"), *product_columns)
+        lines = lookup_join(fact, products, F.col("product_key"), F.col("_product_key"), "inner", max_broadcast_rows)
+    return lines.select(customer_column, *product_columns, *measures)
+
+
+def label_totals(
+    star: Star,
+    customer_labels: Sequence[str],
+    product_labels: Sequence[str],
+    measures: Mapping[str, str],
+    with_customers: bool = True,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """BIGINT sums of fact ``measures`` (output name -> fact column) per group of labels.
+
+    With ``with_customers`` only lines with a known product and customer count;
+    otherwise lines with a known product count, each as often as its customer
+    id appears in the customer dimension.  When the customer dimension fits a
+    broadcast, lines are joined and summed in one pass.  When it does not, the
+    lines are first summed per customer and product label, a hash aggregation
+    that runs partially before its shuffle, and only those partial sums meet
+    the customer dimension: the shuffle join moves one row per customer and
+    label instead of one per order line.  Sums distribute over the join, so
+    both ways give the same totals.
+    """
+    labels = [*customer_labels, *product_labels]
+    customers, line_key, lookup_key = _customer_lookup(star, customer_labels)
+    if fits_broadcast(customers, max_broadcast_rows):
+        lines = star_lines(star, customer_labels, product_labels, list(measures.values()),
+                           with_customers=with_customers, max_broadcast_rows=max_broadcast_rows)
+        return collated_sums(lines, labels, measures)
+    fact_columns = sorted(set(measures.values()))
+    lines = _product_lines(star, product_labels, fact_columns, line_key, max_broadcast_rows)
+    if with_customers:
+        lines = lines.where(F.col(line_key).isNotNull())
+    partial = lines.groupBy(line_key, *product_labels).agg(
+        *[F.sum(c).cast("long").alias(c) for c in fact_columns]
+    )
+    joined = lookup_join(
+        partial, customers, F.col(line_key), F.col(lookup_key), "inner" if with_customers else "left",
+        max_broadcast_rows,
+    )
+    return collated_sums(joined, labels, measures)
+
+
 def sales_by(
     star: Star, customer_label: str, product_label: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Total sales per (customer label, product label), largest first."""
-    lines = star_lines(star, [customer_label], [product_label], ["sales_amount"], max_broadcast_rows=max_broadcast_rows)
-    totals = collated_sums(lines, [customer_label, product_label], {"total_sales": "sales_amount"})
+    totals = label_totals(star, [customer_label], [product_label], {"total_sales": "sales_amount"},
+                          max_broadcast_rows=max_broadcast_rows)
     return largest_first(totals, "total_sales", [customer_label, product_label])
 
 
@@ -126,12 +192,9 @@ def top_products(star: Star, k: int = 10, max_broadcast_rows: int = DEFAULT_BROA
 
     Products sharing a name merge; sales to unknown customers count.
     """
-    lines = star_lines(
-        star, [], ["product_name"], ["sales_amount", "quantity"], with_customers=False,
-        max_broadcast_rows=max_broadcast_rows,
-    )
-    totals = collated_sums(
-        lines, ["product_name"], {"total_sales": "sales_amount", "total_quantity_sold": "quantity"}
+    totals = label_totals(
+        star, [], ["product_name"], {"total_sales": "sales_amount", "total_quantity_sold": "quantity"},
+        with_customers=False, max_broadcast_rows=max_broadcast_rows,
     )
     return top_k(totals, "total_sales", ["product_name"], k)
 

@@ -211,5 +211,7 @@ def test_salted_joins_give_the_same_star(spark):
     broadcast = Star.build(silver)
     shuffled = Star.build(silver, max_broadcast_rows=0)
     assert rows(shuffled.fact_sales) == rows(broadcast.fact_sales)
-    assert reports.sales_by_country_category(shuffled, max_broadcast_rows=0).collect() == \
-        reports.sales_by_country_category(broadcast).collect()
+    for report in (reports.sales_by_country_category, reports.sales_by_gender_product_line, reports.top_products):
+        assert report(shuffled, max_broadcast_rows=0).collect() == report(broadcast).collect()
+        fact_only = Star(shuffled.dim_customers, shuffled.dim_products, shuffled.fact_sales)
+        assert report(fact_only, max_broadcast_rows=0).collect() == report(broadcast).collect()
