@@ -1,15 +1,17 @@
 """Validity ranges of versioned rows (type 2 slowly changing dimension).
 
 A version ends the day before the next version of the same key starts.  The
-obvious window, ``lead(start) OVER (PARTITION BY key ORDER BY start)``, puts
-every version of a key into one task, so a key with a large share of the rows
-becomes one huge task.  :func:`with_next_in_group` instead sorts all rows by
-(key, order) with range partitioning, which splits a large key over several
-partitions, and takes the next row inside each partition.  Only the last row
-of a partition needs the first row of the following partition; those first
-rows are one per partition, so the lookup stays small whatever the data.
-The sorted placement is written once to the shared staging folder, because
-range bounds are sampled and a second evaluation could place rows elsewhere.
+window ``lead(start) OVER (PARTITION BY key ORDER BY start)`` puts every
+version of a key into one task, which is right for ordinary keys and wrong
+for a key holding a large share of the rows.  :func:`with_next_in_group`
+first counts rows per key (a partial aggregation) and sends only keys above
+``hot_group_rows`` down a second path: those rows are sorted by (key, order)
+with range partitioning, which splits a large key over several partitions,
+and each row takes the next row inside its partition.  Only the last row of a
+partition needs the first row of the following partition; those first rows
+are one per partition, so the lookup stays small whatever the data.  That
+sorted placement is written once to the shared staging folder, because range
+bounds are sampled and a second evaluation could place rows elsewhere.
 """
 
 from __future__ import annotations
@@ -26,8 +28,19 @@ _POS = "_seq_pos"
 _GROUP = "_seq_group"
 
 
+# Keys with more rows than this are ordered across several tasks instead of one.
+HOT_GROUP_ROWS = 1_000_000
+# Hot-key lists up to this many keys are broadcast (there are at most rows / HOT_GROUP_ROWS of them).
+HOT_LIST_BROADCAST_ROWS = 1_000_000
+
+
 def with_next_in_group(
-    df: DataFrame, group: Column, order: Sequence[Column], value: Column, out: str
+    df: DataFrame,
+    group: Column,
+    order: Sequence[Column],
+    value: Column,
+    out: str,
+    hot_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the next row of the same group under ``order``, NULL for the last.
 
@@ -35,11 +48,36 @@ def with_next_in_group(
     total within a group (end with tie-breakers) so that the result does not
     depend on how ties fall.
     """
-    spark = df.sparkSession
+    keyed = df.withColumn(_GROUP, group).withColumn("_seq_value", value)
+    sizes = keyed.groupBy(_GROUP).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = sizes.where(F.col("_rows") > hot_group_rows).select(F.col(_GROUP).alias("_hot_group"))
+    hot_count = hot.count()
+    if hot_count == 0:
+        return _finish(_next_by_window(keyed, order, out))
+    hot_keys = hot.withColumn("_hot", F.lit(True))
+    if hot_count <= HOT_LIST_BROADCAST_ROWS:
+        hot_keys = F.broadcast(hot_keys)
+    marked = keyed.join(hot_keys, keyed[_GROUP].eqNullSafe(hot_keys["_hot_group"]), "left").drop("_hot_group")
+    ordinary = marked.where(F.col("_hot").isNull()).drop("_hot")
+    large = marked.where(F.col("_hot")).drop("_hot")
+    return _finish(_next_by_window(ordinary, order, out).unionByName(_next_by_sorted_split(large, order, out)))
+
+
+def _finish(df: DataFrame) -> DataFrame:
+    return df.drop(_GROUP, "_seq_value")
+
+
+def _next_by_window(keyed: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """Next value per group with one window task per group, for groups of bounded size."""
+    return keyed.withColumn(out, F.lead("_seq_value").over(Window.partitionBy(_GROUP).orderBy(*order)))
+
+
+def _next_by_sorted_split(keyed: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """Next value per group with large groups split over range partitions."""
+    spark = keyed.sparkSession
     part = F.spark_partition_id()
     # The low 33 bits of monotonically_increasing_id are the record's index in its partition.
     pos = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
-    keyed = df.withColumn(_GROUP, group).withColumn("_seq_value", value)
     placed = keyed.orderBy(F.col(_GROUP).asc_nulls_first(), *order).select(
         "*", part.alias(_PART), pos.alias(_POS)
     )
@@ -69,7 +107,7 @@ def with_next_in_group(
               F.col("_next_value"))
         .alias(out),
     )
-    return stitched.drop(_PART, _POS, _GROUP, "_seq_value", "_has_next", "_next_group", "_next_value")
+    return stitched.drop(_PART, _POS, "_has_next", "_next_group", "_next_value")
 
 
 def day_before_next_start(

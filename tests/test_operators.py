@@ -105,11 +105,12 @@ def test_collated_sums_merge_case_and_trailing_space_variants(spark):
     assert "HashAggregate" in plan_of(partial)
 
 
-@pytest.mark.parametrize("partitions", [1, 4, 16])
-def test_next_in_group_equals_window_lead(spark, partitions):
+@pytest.mark.parametrize("partitions, hot_group_rows", [(1, 100), (4, 100), (16, 100), (4, 1_000_000)])
+def test_next_in_group_equals_window_lead(spark, partitions, hot_group_rows):
     from lakeledger.operators.versions import with_next_in_group
 
     # One group holds most rows so that range partitioning splits it; NULL groups and tied starts included.
+    # A low hot_group_rows sends the large groups (and the NULL group) down the split path.
     df = spark.range(3000).select(
         F.when(F.col("id") % 5 == 0, F.concat(F.lit("g"), (F.col("id") % 40).cast("string")))
         .when(F.col("id") % 71 == 0, F.lit(None))
@@ -119,7 +120,7 @@ def test_next_in_group_equals_window_lead(spark, partitions):
         F.col("id").alias("tie"),
     ).repartition(partitions)
     order = [F.col("start").asc_nulls_first(), F.col("tie").asc_nulls_first()]
-    got = with_next_in_group(df, F.col("grp"), order, F.col("start"), "nxt")
+    got = with_next_in_group(df, F.col("grp"), order, F.col("start"), "nxt", hot_group_rows=hot_group_rows)
     expected = df.withColumn("nxt", F.lead("start").over(Window.partitionBy("grp").orderBy(*order)))
     assert {tuple(r) for r in got.select("grp", "start", "tie", "nxt").collect()} == \
         {tuple(r) for r in expected.select("grp", "start", "tie", "nxt").collect()}
