@@ -20,6 +20,7 @@ from lakeledger.sources.catalog import (
     build_path,
     create_layers,
     publish,
+    register_partitioned,
     row_counts,
     write_and_publish,
     write_build,
@@ -119,6 +120,15 @@ def _read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 LOAD_LOG_SCHEMA = "file_name STRING, rows_loaded BIGINT, rows_rejected BIGINT, status STRING, batch_id BIGINT"
+REJECTS_SCHEMA = (
+    "file_name STRING, line_no BIGINT, line STRING, reason STRING, quarantined_at TIMESTAMP, batch_id BIGINT"
+)
+
+
+def delivered_columns_ddl(table: str) -> str:
+    """Columns of a raw table loaded from deliveries: its own, the line number and the delivery."""
+    own = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMAS[table].fields)
+    return f"{own}, line_no BIGINT, batch_id BIGINT"
 
 
 def load_log(spark: SparkSession, root: str) -> DataFrame:
@@ -128,8 +138,7 @@ def load_log(spark: SparkSession, root: str) -> DataFrame:
 
 def delivered_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
     """All rows loaded from deliveries into the raw table ``table``."""
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMAS[table].fields)
-    return _read_if_exists(spark, delivery_table_path(root, table), f"{schema}, line_no BIGINT, batch_id BIGINT")
+    return _read_if_exists(spark, delivery_table_path(root, table), delivered_columns_ddl(table))
 
 
 def load_bronze(
@@ -175,6 +184,12 @@ def load_bronze(
     _replace_batches(log_rows.select("file_name", "rows_loaded", "rows_rejected", "status", "batch_id"),
                      load_log_path(root))
 
+    for table in SOURCE_FILES:
+        register_partitioned(spark, f"bronze.{table}", delivery_table_path(root, table),
+                             delivered_columns_ddl(table), "batch_id")
+    register_partitioned(spark, "bronze.extract_rejects", rejects_path(root), REJECTS_SCHEMA, "batch_id")
+    register_partitioned(spark, "bronze.load_log", load_log_path(root), LOAD_LOG_SCHEMA, "batch_id")
+
     present = lines.select("batch_id", "file_name").distinct()
     result = load_log(spark, root).join(present, ["batch_id", "file_name"], "left_semi")
     failed = result.where(F.col("status") == "failed")

@@ -63,3 +63,32 @@ def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFram
     """One row per table: ``table_name`` and ``row_count``."""
     rows = [(name, df.count()) for name, df in tables.items()]
     return spark.createDataFrame(rows, "table_name STRING, row_count BIGINT")
+
+
+def register_partitioned(spark: SparkSession, qualified_name: str, path: str, columns_ddl: str, partition: str) -> None:
+    """Make ``qualified_name`` a catalog table over the partitioned Parquet folder ``path``.
+
+    The table is created once (its folder may still be empty) and its
+    partitions are re-read after every load, so new deliveries show up.  A
+    table registered over another folder is re-registered; it is external, so
+    dropping its definition leaves every file in place.
+    """
+    if spark.catalog.tableExists(qualified_name) and not _same_folder(table_location(spark, qualified_name), path):
+        spark.sql(f"DROP TABLE {qualified_name}")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {qualified_name} ({columns_ddl}) USING parquet "
+        f"PARTITIONED BY ({partition}) LOCATION '{path}'"
+    )
+    spark.sql(f"ALTER TABLE {qualified_name} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {qualified_name}")
+
+
+def table_location(spark: SparkSession, qualified_name: str) -> str | None:
+    """The folder a catalog table reads."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"].rstrip("/") if rows else None
+
+
+def _same_folder(location: str | None, path: str) -> bool:
+    """Whether a recorded table location (which carries a file system scheme) is ``path``."""
+    return location is not None and location.rstrip("/").endswith(path.rstrip("/"))
