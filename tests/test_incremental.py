@@ -15,7 +15,7 @@ from lakeledger.plans import incremental, silver_sql
 from lakeledger.session import RunClock
 from lakeledger.sources.raw import read_raw_table
 
-from conftest import assert_same_rows, data_set_dir, duckdb_over, rows_of_spark, rows_of_sql
+from support import assert_same_rows, data_set_dir, duckdb_over, rows_of_spark, rows_of_sql
 
 
 def split(df, parts: int, order):

@@ -13,7 +13,7 @@ from lakeledger import jobs
 from lakeledger.plans import gold_sql, quality_sql, silver_sql
 from lakeledger.sources import extracts_sql
 
-from conftest import assert_same_rows, data_set_dir, duckdb_over, rows_of_spark, rows_of_sql
+from support import assert_same_rows, data_set_dir, duckdb_over, rows_of_spark, rows_of_sql
 
 CASES = {
     "parse_sales_dates": (jobs.parse_sales_dates, silver_sql.PARSE_SALES_DATES_SQL, False),

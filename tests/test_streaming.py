@@ -20,7 +20,7 @@ from lakeledger.session import RunClock
 from lakeledger.sources.raw import RawTables, read_extract_lines
 from lakeledger.streaming import deliveries, sales
 
-from conftest import assert_same_rows, rows_of_spark
+from support import assert_same_rows, rows_of_spark
 
 
 def split_into_files(df, folder: str, parts: int, by) -> list[str]:
