@@ -25,6 +25,7 @@ from lakeledger.sources.catalog import (
     write_and_publish,
     write_build,
 )
+from lakeledger.sources.delivery_files import read_delivery_files
 from lakeledger.sources.extracts import checked_lines, load_counts, typed_rows
 from lakeledger.sources.raw import RawTables
 from lakeledger.sources.schemas import RAW_SCHEMAS, SOURCE_FILES
@@ -233,3 +234,14 @@ def warehouse_from_deliveries(
     }
     written_reports = write_and_publish(spark, "gold", report_frames, root, clock.build_id)
     return row_counts(spark, {**silver_written, **star.as_dict(), **written_reports})
+
+
+def load_delivery_files(
+    spark: SparkSession,
+    landing_root: str,
+    root: str,
+    clock: RunClock,
+    max_rejects: int = DEFAULT_MAX_REJECTS,
+) -> DataFrame:
+    """Load the CSV files under ``landing_root/batch_id=<n>/<system>/<FILE>.csv`` into the raw tables."""
+    return load_bronze(spark, read_delivery_files(spark, landing_root), root, clock, max_rejects)

@@ -53,3 +53,18 @@ def test_deliveries_reach_the_warehouse(spark, data_root):
     for table in ("crm_cust_info", "crm_prd_info", "crm_sales_details", "fact_sales"):
         assert counts[table] > plain[table]
     assert counts["top_products"] == 10
+
+
+def test_delivery_files_load_like_lines(spark, scratch_dir):
+    import os
+
+    lines = delivery_lines(spark).where("file_name = 'source_crm/cust_info.csv'")
+    landing = f"{scratch_dir}/landing-{uuid.uuid4().hex}"
+    os.makedirs(f"{landing}/batch_id=7/source_crm")
+    with open(f"{landing}/batch_id=7/source_crm/cust_info.csv", "w", newline="") as out:
+        out.write("".join(r.line + "\n" for r in lines.orderBy("line_no").collect()))
+    root = f"{scratch_dir}/load-{uuid.uuid4().hex}"
+    counts = warehouse.load_delivery_files(spark, landing, root, RunClock.now()).collect()
+    assert [(r.batch_id, r.file_name, r.rows_loaded, r.rows_rejected) for r in counts] == [
+        (7, "source_crm/cust_info.csv", 2, 1)
+    ]
