@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeledger.operators.copies import COPIES, collapse_copies, expand_copies
 from lakeledger.session import new_staging_path
 
 _PART = "_seq_part"
@@ -73,8 +74,13 @@ def _next_by_window(keyed: DataFrame, order: Sequence[Column], out: str) -> Data
 
 
 def _next_by_sorted_split(keyed: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
-    """Next value per group with large groups split over range partitions."""
+    """Next value per group with large groups split over range partitions.
+
+    Exact copies are collapsed first (a sort cannot split them) and expanded at
+    the end: every copy but the last is followed by another copy of itself.
+    """
     spark = keyed.sparkSession
+    keyed = collapse_copies(keyed)
     part = F.spark_partition_id()
     # The low 33 bits of monotonically_increasing_id are the record's index in its partition.
     pos = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
@@ -107,7 +113,12 @@ def _next_by_sorted_split(keyed: DataFrame, order: Sequence[Column], out: str) -
               F.col("_next_value"))
         .alias(out),
     )
-    return stitched.drop(_PART, _POS, "_has_next", "_next_group", "_next_value")
+    distinct = stitched.drop(_PART, _POS, "_has_next", "_next_group", "_next_value")
+    expanded = expand_copies(distinct, "_copy")
+    followed_by_copy = F.col("_copy") < F.col(COPIES) - 1
+    return expanded.withColumn(out, F.when(followed_by_copy, F.col("_seq_value")).otherwise(F.col(out))).drop(
+        "_copy", COPIES
+    )
 
 
 def day_before_next_start(

@@ -118,9 +118,42 @@ def test_next_in_group_equals_window_lead(spark, partitions, hot_group_rows):
         .alias("grp"),
         (F.col("id") % 900).alias("start"),
         F.col("id").alias("tie"),
-    ).repartition(partitions)
+    )
+    # Exact copies inside the large group, which a sort alone could not split.
+    df = df.unionAll(df.where(F.col("grp") == "HOT").limit(400)).repartition(partitions)
     order = [F.col("start").asc_nulls_first(), F.col("tie").asc_nulls_first()]
     got = with_next_in_group(df, F.col("grp"), order, F.col("start"), "nxt", hot_group_rows=hot_group_rows)
     expected = df.withColumn("nxt", F.lead("start").over(Window.partitionBy("grp").orderBy(*order)))
-    assert {tuple(r) for r in got.select("grp", "start", "tie", "nxt").collect()} == \
-        {tuple(r) for r in expected.select("grp", "start", "tie", "nxt").collect()}
+    assert Counter(tuple(r) for r in got.select("grp", "start", "tie", "nxt").collect()) == \
+        Counter(tuple(r) for r in expected.select("grp", "start", "tie", "nxt").collect())
+
+
+def test_dense_keys_spread_a_large_group_of_copies(spark):
+    from lakeledger.operators import copies
+
+    # 3,000 copies of one row among 2,000 distinct rows; small limits force the weighted path.
+    df = spark.range(3000).select(F.lit("same").alias("k"), F.lit(1).alias("v")).unionAll(
+        spark.range(2000).select(F.col("id").cast("string").alias("k"), F.lit(2).alias("v"))
+    )
+    original_chunk = copies.COPY_CHUNK
+    copies.COPY_CHUNK = 700
+    try:
+        numbered = dense_keys(df, [F.col("k"), F.col("v")], "n", copy_limit=10)
+        rows = numbered.collect()
+    finally:
+        copies.COPY_CHUNK = original_chunk
+    assert sorted(r.n for r in rows) == list(range(1, 5001))
+    expected = df.withColumn("n", F.row_number().over(Window.orderBy("k", "v")))
+    assert {(r.n, r.k, r.v) for r in rows} == {(r.n, r.k, r.v) for r in expected.collect()}
+
+
+def test_expand_copies_in_chunks(spark):
+    from lakeledger.operators.copies import COPIES, collapse_copies, expand_copies
+
+    df = spark.createDataFrame([("a",)] * 2500 + [("b",)] * 3 + [(None,)] * 2, "k STRING")
+    collapsed = collapse_copies(df)
+    assert {(r.k, r[COPIES]) for r in collapsed.collect()} == {("a", 2500), ("b", 3), (None, 2)}
+    expanded = expand_copies(collapsed, "i", chunk=1000).collect()
+    assert sorted((r.k or "", r.i) for r in expanded) == sorted(
+        [("a", i) for i in range(2500)] + [("b", i) for i in range(3)] + [("", i) for i in range(2)]
+    )
