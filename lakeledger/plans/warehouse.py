@@ -97,16 +97,18 @@ def rejects_path(root: str) -> str:
     return f"{root.rstrip('/')}/bronze/extract_rejects"
 
 
-def _replace_batches(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by delivery, replacing only the deliveries present in ``df``.
+def _replace_batches(df: DataFrame, path: str, partitions: tuple[str, ...] = ("batch_id",)) -> None:
+    """Write rows partitioned by delivery, replacing only the partitions present in ``df``.
 
     Writing a delivery again replaces it, so a load that is repeated after a
-    stop never duplicates rows.
+    stop never duplicates rows.  Tables fed by several files of one delivery
+    (the load log, the quarantine) are partitioned by delivery and file, so
+    files of one delivery loaded at different times never replace each other.
     """
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*partitions)
         .parquet(path)
     )
 
@@ -120,10 +122,11 @@ def _read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-LOAD_LOG_SCHEMA = "file_name STRING, rows_loaded BIGINT, rows_rejected BIGINT, status STRING, batch_id BIGINT"
+LOAD_LOG_SCHEMA = "rows_loaded BIGINT, rows_rejected BIGINT, status STRING, batch_id BIGINT, file_name STRING"
 REJECTS_SCHEMA = (
-    "file_name STRING, line_no BIGINT, line STRING, reason STRING, quarantined_at TIMESTAMP, batch_id BIGINT"
+    "line_no BIGINT, line STRING, reason STRING, quarantined_at TIMESTAMP, batch_id BIGINT, file_name STRING"
 )
+BY_DELIVERY_FILE = ("batch_id", "file_name")
 
 
 def delivered_columns_ddl(table: str) -> str:
@@ -179,17 +182,17 @@ def load_bronze(
         _replace_batches(rows.select(*RAW_SCHEMAS[table].fieldNames(), "line_no", "batch_id"),
                          delivery_table_path(root, table))
     rejected = checked.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason", F.lit(clock.load_ts).alias("quarantined_at"), "batch_id"
+        "line_no", "line", "reason", F.lit(clock.load_ts).alias("quarantined_at"), "batch_id", "file_name"
     )
-    _replace_batches(rejected, rejects_path(root))
-    _replace_batches(log_rows.select("file_name", "rows_loaded", "rows_rejected", "status", "batch_id"),
-                     load_log_path(root))
+    _replace_batches(rejected, rejects_path(root), BY_DELIVERY_FILE)
+    _replace_batches(log_rows.select("rows_loaded", "rows_rejected", "status", "batch_id", "file_name"),
+                     load_log_path(root), BY_DELIVERY_FILE)
 
     for table in SOURCE_FILES:
         register_partitioned(spark, f"bronze.{table}", delivery_table_path(root, table),
                              delivered_columns_ddl(table), "batch_id")
-    register_partitioned(spark, "bronze.extract_rejects", rejects_path(root), REJECTS_SCHEMA, "batch_id")
-    register_partitioned(spark, "bronze.load_log", load_log_path(root), LOAD_LOG_SCHEMA, "batch_id")
+    register_partitioned(spark, "bronze.extract_rejects", rejects_path(root), REJECTS_SCHEMA, "batch_id, file_name")
+    register_partitioned(spark, "bronze.load_log", load_log_path(root), LOAD_LOG_SCHEMA, "batch_id, file_name")
 
     present = lines.select("batch_id", "file_name").distinct()
     result = load_log(spark, root).join(present, ["batch_id", "file_name"], "left_semi")

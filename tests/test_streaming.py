@@ -95,28 +95,31 @@ def test_delivery_stream_loads_each_delivery_once(spark, data_root, scratch_dir)
     source = f"{data_root}/sf0.01"
     run = f"{scratch_dir}/deliveries-{uuid.uuid4().hex}"
     lines = read_extract_lines(spark, source)
-    batches = sorted(r.batch_id for r in lines.select("batch_id").distinct().collect())
+    files = sorted((r.batch_id, r.file_name) for r in lines.select("batch_id", "file_name").distinct().collect())
     landing = f"{run}/landing"
-    for b in batches:
-        lines.where(F.col("batch_id") == b).write.parquet(f"{run}/staged/b{b}")
+    # Each file of a delivery lands on its own, so files of one delivery arrive in different micro-batches.
+    for i, (batch, name) in enumerate(files):
+        lines.where((F.col("batch_id") == batch) & (F.col("file_name") == name)).write.parquet(f"{run}/staged/f{i}")
     os.makedirs(landing)
-    half = max(1, len(batches) // 2)
-    for b in batches[:half]:
-        os.rename(f"{run}/staged/b{b}", f"{landing}/b{b}")
+    half = max(1, len(files) // 2)
+    for i in range(half):
+        os.rename(f"{run}/staged/f{i}", f"{landing}/f{i}")
 
     def run_once():
         stream = deliveries.delivery_stream(spark, f"{landing}/*", 1)
         deliveries.load_deliveries_stream(spark, stream, f"{run}/warehouse", f"{run}/checkpoint").awaitTermination()
 
     run_once()
-    for b in batches[half:]:
-        os.rename(f"{run}/staged/b{b}", f"{landing}/b{b}")
+    for i in range(half, len(files)):
+        os.rename(f"{run}/staged/f{i}", f"{landing}/f{i}")
     run_once()
     run_once()
 
     log = warehouse.load_log(spark, f"{run}/warehouse").select("batch_id", "file_name", "rows_loaded", "rows_rejected")
     expected = jobs.load_bronze(spark, source)
     assert_same_rows(rows_of_spark(log)[0], rows_of_spark(expected)[0])
+    rejected = sum(r.rows_rejected for r in log.collect())
+    assert spark.read.parquet(warehouse.rejects_path(f"{run}/warehouse")).count() == rejected
     loaded = warehouse.delivered_rows(spark, f"{run}/warehouse", "crm_sales_details").count()
     accepted = log.where(F.col("file_name") == "source_crm/sales_details.csv").agg(F.sum("rows_loaded")).first()[0]
     assert loaded == accepted
