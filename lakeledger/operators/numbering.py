@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeledger.operators.copies import COPIES, collapse_copies, expand_copies, most_copies
+from lakeledger.operators.copies import COPIES, collapse_copies, expand_copies
 from lakeledger.session import new_staging_path
 
 _PART = "_number_part"
@@ -35,13 +35,21 @@ def dense_keys(df: DataFrame, order: Sequence[Column], key: str, copy_limit: int
 
     Rows equal in every ``order`` column take consecutive keys in an arbitrary
     but pinned order.  The returned frame reads a pinned copy, so using it
-    several times always gives the same keys.  When some row has more than
+    several times always gives the same keys.
+
+    ``df`` is evaluated once: its distinct rows with their copy counts are
+    written first, and the sort reads that copy.  When some row has more than
     ``copy_limit`` exact copies, which a sort could not split, copies are
     numbered as one weighted row and expanded over several tasks.
     """
-    if most_copies(df) > copy_limit:
-        return _dense_keys_of_weighted_rows(df, order, key)
-    placed, pinned = _pin_sorted(df, order)
+    spark = df.sparkSession
+    path = new_staging_path(spark, "distinct-rows")
+    collapse_copies(df).write.parquet(path)
+    collapsed = spark.read.parquet(path)
+    if (collapsed.agg(F.max(COPIES)).first()[0] or 0) > copy_limit:
+        return _dense_keys_of_weighted_rows(collapsed, order, key)
+    rows = expand_copies(collapsed, "_copy").drop("_copy", COPIES)
+    _, pinned = _pin_sorted(rows, order)
     offset = _partition_offsets(pinned, F.count(F.lit(1)))
     return pinned.withColumn(key, (offset + F.col(_POS) + 1).cast("long")).drop(_PART, _POS)
 
@@ -72,10 +80,10 @@ def _partition_offsets(pinned: DataFrame, size: Column) -> Column:
     return F.array(*[F.lit(o).cast("long") for o in offsets])[F.col(_PART)] if offsets else F.lit(0)
 
 
-def _dense_keys_of_weighted_rows(df: DataFrame, order: Sequence[Column], key: str) -> DataFrame:
+def _dense_keys_of_weighted_rows(collapsed: DataFrame, order: Sequence[Column], key: str) -> DataFrame:
     """Dense keys where each distinct row stands for its copies: keys start..start + copies - 1."""
-    spark = df.sparkSession
-    _, pinned = _pin_sorted(collapse_copies(df), order)
+    spark = collapsed.sparkSession
+    _, pinned = _pin_sorted(collapsed, order)
     offset = _partition_offsets(pinned, F.sum(COPIES))
     earlier = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
     starts = pinned.withColumn(
