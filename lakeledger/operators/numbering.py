@@ -9,7 +9,9 @@ pins one placement.  Per-partition row counts then give each partition's
 offset.  There is one count per partition of the sort, so the offsets are
 bounded by the shuffle partition count, not by the data; they travel with
 the query as a literal array, which keeps the numbered result a plain scan
-and projection of the pinned copy.
+and projection of the pinned copy.  Exact copies of a row, which a range sort
+cannot split, are counted first and spread out again afterwards (see
+:mod:`lakeledger.operators.copies`).
 """
 
 from __future__ import annotations
@@ -49,12 +51,12 @@ def dense_keys(df: DataFrame, order: Sequence[Column], key: str, copy_limit: int
     if (collapsed.agg(F.max(COPIES)).first()[0] or 0) > copy_limit:
         return _dense_keys_of_weighted_rows(collapsed, order, key)
     rows = expand_copies(collapsed, "_copy").drop("_copy", COPIES)
-    _, pinned = _pin_sorted(rows, order)
+    pinned = _pin_sorted(rows, order)
     offset = _partition_offsets(pinned, F.count(F.lit(1)))
     return pinned.withColumn(key, (offset + F.col(_POS) + 1).cast("long")).drop(_PART, _POS)
 
 
-def _pin_sorted(df: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
+def _pin_sorted(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Sort ``df``, record each row's partition and position, write it once and read it back."""
     spark = df.sparkSession
     part = F.spark_partition_id()
@@ -63,7 +65,7 @@ def _pin_sorted(df: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, Data
     placed = df.orderBy(*order).select("*", part.alias(_PART), pos.alias(_POS))
     path = new_staging_path(spark, "dense-keys")
     placed.write.parquet(path)
-    return placed, spark.read.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _partition_offsets(pinned: DataFrame, size: Column) -> Column:
@@ -83,7 +85,7 @@ def _partition_offsets(pinned: DataFrame, size: Column) -> Column:
 def _dense_keys_of_weighted_rows(collapsed: DataFrame, order: Sequence[Column], key: str) -> DataFrame:
     """Dense keys where each distinct row stands for its copies: keys start..start + copies - 1."""
     spark = collapsed.sparkSession
-    _, pinned = _pin_sorted(collapsed, order)
+    pinned = _pin_sorted(collapsed, order)
     offset = _partition_offsets(pinned, F.sum(COPIES))
     earlier = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
     starts = pinned.withColumn(
