@@ -75,10 +75,10 @@ def salted_join(
     """Shuffle join in which hot keys of ``big`` are split over ``salt`` sub-keys."""
     hot = F.broadcast(hot_keys(big, big_key).withColumn("_hot", F.lit(True)))
     big_marked = big.join(hot, big_key == F.col("_hot_key"), "left").drop("_hot_key")
-    # Consecutive rows go to consecutive sub-keys, so exact copies of a row spread too.
+    # The sub-key is a hash of the row, so a recomputed task sends every row where it went before.
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     big_salted = big_marked.withColumn(
-        "_salt_big",
-        F.when(F.col("_hot"), F.pmod(F.monotonically_increasing_id(), F.lit(salt))).otherwise(F.lit(0)),
+        "_salt_big", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salt))).otherwise(F.lit(0))
     ).drop("_hot")
 
     small_marked = small.join(hot, small_key == F.col("_hot_key"), "left").drop("_hot_key")
