@@ -213,8 +213,14 @@ CLEANERS = {
 }
 
 
-def clean_table(raw: RawTables, name: str, clock: RunClock) -> DataFrame:
-    """The silver table ``name`` cleaned from its raw table."""
+def clean_table(raw: RawTables, name: str, clock: RunClock, strict_dates: bool = True) -> DataFrame:
+    """The silver table ``name`` cleaned from its raw table.
+
+    With ``strict_dates`` an 8-digit sales date that is no calendar date fails
+    the job; without it such a date becomes NULL.
+    """
+    if name == "crm_sales_details":
+        return clean_sales(raw.crm_sales_details, clock, strict=strict_dates)
     return CLEANERS[name](getattr(raw, name), clock)
 
 
@@ -230,8 +236,8 @@ class SilverTables:
     erp_px_cat_g1v2: DataFrame
 
     @classmethod
-    def clean(cls, raw: RawTables, clock: RunClock) -> "SilverTables":
-        return cls(**{name: clean_table(raw, name, clock) for name in CLEANERS})
+    def clean(cls, raw: RawTables, clock: RunClock, strict_dates: bool = True) -> "SilverTables":
+        return cls(**{name: clean_table(raw, name, clock, strict_dates) for name in CLEANERS})
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in self.__dataclass_fields__}

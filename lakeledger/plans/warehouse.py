@@ -219,15 +219,19 @@ def warehouse_from_deliveries(
     root: str,
     clock: RunClock,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    strict_dates: bool = False,
 ) -> DataFrame:
     """Load new deliveries, rebuild silver and gold from all raw rows, then write the three reports.
 
+    Deliveries may carry well-formed lines whose 8-digit integer dates are no
+    calendar date (``20230230``); by default such dates become NULL in silver
+    sales instead of failing the rebuild (``strict_dates=True`` fails it).
     Returns rows written per table, reports included.
     """
     load_bronze(spark, lines, root, clock)
     full_raw = raw_with_deliveries(spark, raw, root)
     silver_written = write_and_publish(
-        spark, "silver", SilverTables.clean(full_raw, clock).as_dict(), root, clock.build_id
+        spark, "silver", SilverTables.clean(full_raw, clock, strict_dates).as_dict(), root, clock.build_id
     )
     star = build_star(spark, SilverTables(**silver_written), root, clock, max_broadcast_rows)
     report_frames = {
