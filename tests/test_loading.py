@@ -46,7 +46,8 @@ def test_failed_file_loads_nothing_and_reruns_load_once(spark, scratch_dir):
 
 
 def test_deliveries_reach_the_warehouse(spark, data_root):
-    source = f"{data_root}/sf0.001"
+    # These deliveries include a well-formed sales line with an impossible date (20230230).
+    source = f"{data_root}/sf0.01"
     counts = {r.table_name: r.row_count for r in jobs.warehouse_from_deliveries(spark, source).collect()}
     plain = {r.table_name: r.row_count for r in jobs.build_warehouse(spark, source).collect()}
     assert set(counts) == set(plain) | {"sales_by_country_category", "sales_by_gender_product_line", "top_products"}
