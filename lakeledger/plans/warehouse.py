@@ -8,6 +8,7 @@ fact are exactly those readers find in the dimensions.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,10 +115,11 @@ def _replace_batches(df: DataFrame, path: str, partitions: tuple[str, ...] = ("b
 
 
 def _read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table folder; before the first load it does not exist yet and reads as empty."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception as err:  # the folder does not exist before the first load
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
 

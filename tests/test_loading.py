@@ -69,3 +69,13 @@ def test_delivery_files_load_like_lines(spark, scratch_dir):
     assert [(r.batch_id, r.file_name, r.rows_loaded, r.rows_rejected) for r in counts] == [
         (7, "source_crm/cust_info.csv", 2, 1)
     ]
+
+
+def test_loads_into_another_warehouse_repoint_the_catalog(spark, scratch_dir):
+    lines = delivery_lines(spark).where("file_name = 'source_crm/cust_info.csv'")
+    first, second = (f"{scratch_dir}/load-{uuid.uuid4().hex}" for _ in range(2))
+    warehouse.load_bronze(spark, lines, first, RunClock.now())
+    warehouse.load_bronze(spark, lines, second, RunClock.now())
+    location = spark.sql("DESCRIBE TABLE EXTENDED bronze.crm_cust_info").where("col_name = 'Location'").first()[1]
+    assert location.rstrip("/").endswith(warehouse.delivery_table_path(second, "crm_cust_info"))
+    assert spark.table("bronze.crm_cust_info").count() == 2
