@@ -22,11 +22,6 @@ def collapse_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
 
 
-def most_copies(df: DataFrame) -> int:
-    """The largest number of exact copies of any row of ``df``."""
-    return collapse_copies(df).agg(F.max(COPIES)).first()[0] or 0
-
-
 def expand_copies(df: DataFrame, index: str, chunk: int | None = None) -> DataFrame:
     """Each row ``_copies`` times, with ``index`` = 0 .. _copies - 1; ``_copies`` is kept."""
     chunk = chunk or COPY_CHUNK
