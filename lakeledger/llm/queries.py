@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import mixing, near_duplicates, phrase_index, quality, sharding
+from lakeledger.llm import (
+    language,
+    language_model,
+    main_text,
+    mixing,
+    near_duplicates,
+    phrase_index,
+    quality,
+    sharding,
+    vector_search,
+)
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -53,3 +63,32 @@ def shard_documents(spark: SparkSession, source: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def identify_languages(spark: SparkSession, source: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of the ids."""
+    docs, held_out = table(spark, source, "documents"), id_remainder(3) == 1
+    profiles = language.fit_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.predicted_language(profiles).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.similarity").alias("score"))
+
+
+def extract_main_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, source, "pages")
+    found = pages.select("page_id", "url", main_text.main_text(main_text.fit_page_weights(pages)).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def score_with_language_model(spark: SparkSession, source: str) -> DataFrame:
+    """The log probability of every document by a language model learnt from nine tenths of the ids."""
+    docs, held_out = table(spark, source, "documents"), id_remainder(10) == 0
+    model, counts = language_model.fit_language_model(docs.where(~held_out))
+    return language_model.score_texts(docs, model, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
+def search_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    return vector_search.search_vectors(table(spark, source, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -18,7 +18,7 @@ _ALPHANUMERIC = bytes(
     for b in range(256)
 )
 # Hashes kept at a time by a HashedWords; beyond it the cache starts anew.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 500_000
 
 
 def spaced_words(text: str | None) -> list[bytes]:
