@@ -25,12 +25,12 @@ from lakeledger.llm.components import connected_components
 from lakeledger.llm.staging import staged
 from lakeledger.llm.text import HashedWords, rows_of, shingles, spaced_words
 
-TREES = 16
-DEPTH = 8
+TREES = 24
+DEPTH = 5
 # Neighbours on either side of a set in each order.
-WINDOW = 8
+WINDOW = 4
 # Sets standing for what a crowded region has in common.
-HUBS = 4
+HUBS = 16
 # Shared leading values that make two sets neighbours.
 LEAST_PREFIX = 2
 # Sketches estimate similarity with this standard deviation at most; candidates may fall short by four of them.
