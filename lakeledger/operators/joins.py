@@ -1,12 +1,9 @@
-"""Lookups of a large table into a smaller one, with checked broadcasts and salted hot keys.
+"""Lookups of a large table into a smaller one.
 
-A lookup side is broadcast only after its row count is measured and found
-below a bound; every lookup side here is a staged or narrow table, so the
-count is cheap.  Above the bound the join shuffles, and keys that hold a
-large share of the big side are split: their rows spread over ``salt``
-sub-keys and the matching lookup rows are copied once per sub-key, so no task
-receives a hot key whole.  Every lookup row is matched exactly as in a plain
-join; salting changes only where the work runs.
+A lookup side is broadcast only after its row count is measured and found below
+a bound.  Above it the join shuffles, and adaptive execution splits partitions
+that a hot key, or many copies of one row, make too large.  Rows without a key
+match nothing, so they stay out of the shuffle.
 """
 
 from __future__ import annotations
@@ -16,17 +13,11 @@ from pyspark.sql import functions as F
 
 # Lookup sides up to this many rows are broadcast (lookup rows are a key and a few short columns).
 DEFAULT_BROADCAST_ROWS = 2_000_000
-# Hot keys of the big side are spread over this many sub-keys.
-DEFAULT_SALT = 64
-# Share of the sampled big side that makes a key hot.
-HOT_SHARE = 0.01
-# Fraction of the big side sampled to find hot keys; the join itself always reads every row.
-HOT_SAMPLE = 0.02
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """Measure the row count; broadcast only below ``max_rows``."""
-    return max_rows > 0 and df.limit(max_rows + 1).count() <= max_rows
+    """Measure the row count, summed per task; broadcast only up to ``max_rows``."""
+    return max_rows > 0 and df.count() <= max_rows
 
 
 def lookup_join(
@@ -36,7 +27,6 @@ def lookup_join(
     small_key: Column,
     how: str = "left",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    salt: int = DEFAULT_SALT,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``big_key == small_key`` (NULL never matches).
 
@@ -45,49 +35,7 @@ def lookup_join(
     """
     if fits_broadcast(small, max_rows=max_broadcast_rows):
         return big.join(F.broadcast(small), big_key == small_key, how)
-    if big.isStreaming:
-        # A stream cannot be sampled for hot keys; each micro-batch joins by shuffle.
+    if big.isStreaming or how == "inner":
         return big.join(small, big_key == small_key, how)
-    return salted_join(big, small, big_key, small_key, how, salt)
-
-
-def hot_keys(big: DataFrame, key: Column, share: float = HOT_SHARE, sample: float = HOT_SAMPLE) -> DataFrame:
-    """Keys estimated from a sample to hold more than ``share`` of ``big``'s rows.
-
-    At most ``1 / share`` keys qualify, so the result is small by construction.
-    """
-    sampled = big.select(key.alias("_hot_key")).sample(fraction=sample, seed=17)
-    counts = sampled.where(F.col("_hot_key").isNotNull()).groupBy("_hot_key").count()
-    total = sampled.count()
-    if total == 0:
-        return counts.limit(0).select("_hot_key")
-    return counts.where(F.col("count") > share * total).select("_hot_key")
-
-
-def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    big_key: Column,
-    small_key: Column,
-    how: str = "left",
-    salt: int = DEFAULT_SALT,
-) -> DataFrame:
-    """Shuffle join in which hot keys of ``big`` are split over ``salt`` sub-keys."""
-    hot = F.broadcast(hot_keys(big, big_key).withColumn("_hot", F.lit(True)))
-    big_marked = big.join(hot, big_key == F.col("_hot_key"), "left").drop("_hot_key")
-    # The sub-key is a hash of the row, so a recomputed task sends every row where it went before.
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_salted = big_marked.withColumn(
-        "_salt_big", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salt))).otherwise(F.lit(0))
-    ).drop("_hot")
-
-    small_marked = small.join(hot, small_key == F.col("_hot_key"), "left").drop("_hot_key")
-    small_salted = small_marked.withColumn(
-        "_salt_small",
-        F.explode(
-            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt - 1))).otherwise(F.array(F.lit(0)))
-        ),
-    ).drop("_hot")
-
-    cond = (big_key == small_key) & (F.col("_salt_big") == F.col("_salt_small"))
-    return big_salted.join(small_salted, cond, how).drop("_salt_big", "_salt_small")
+    matched = big.where(big_key.isNotNull()).join(small, big_key == small_key, how)
+    return matched.unionByName(big.where(big_key.isNull()), allowMissingColumns=True)

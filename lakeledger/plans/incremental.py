@@ -5,7 +5,13 @@ table and repoints the catalog table once the build is complete: a merge that
 stops half way leaves the previous state readable and intact.  Next to each
 silver table the merge keeps its state: the raw rows the silver rows were
 cleaned from (ranking and version order depend on raw values the cleaning
-discards) and a log of the increments already applied.
+discards) and a log of the increments already applied.  Increments are told
+apart by an id from the caller, such as a delivery number: equal rows of two
+deliveries both count.  Merging an increment again gives the same table, also
+after a run that stopped between switching the three.
+
+A silver table that the batch build wrote has no such state.  The first merge
+into it needs the raw rows it was built from.
 
 Only the keys an increment touches are re-ranked or re-closed.  The touched
 key set is looked up with a size-checked broadcast, so rows of untouched keys
@@ -30,11 +36,8 @@ from lakeledger.sources.schemas import RAW_SCHEMAS
 MERGE_LOG_SCHEMA = "increment_id STRING, merged_at TIMESTAMP_NTZ"
 
 
-def increment_fingerprint(increment: DataFrame) -> str:
-    """An id for an increment computed from its rows, independent of their order."""
-    row_hash = F.xxhash64(*[F.col(c) for c in increment.columns])
-    agg = increment.agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash.cast("decimal(38,0)")).alias("h")).first()
-    return f"{agg['n']}-{agg['h']}"
+class MissingMergeState(RuntimeError):
+    """Raised when a silver table exists, but not the raw rows that a merge has to rank against."""
 
 
 def _current(spark: SparkSession, name: str, schema: str) -> DataFrame:
@@ -52,6 +55,15 @@ def _already_merged(spark: SparkSession, log_table: str, increment_id: str) -> b
     return log.where(F.col("increment_id") == increment_id).limit(1).count() > 0
 
 
+def _needs_first_state(spark: SparkSession, database: str, table: str, built_from: DataFrame | None) -> bool:
+    """Whether ``built_from`` has to be merged first; fails rather than lose a table built without state."""
+    if spark.catalog.tableExists(f"{database}.{table}_merge_state") or not spark.catalog.tableExists(f"{database}.{table}"):
+        return False
+    if built_from is None:
+        raise MissingMergeState(f"{database}.{table} was built as a whole: pass the raw rows it was built from")
+    return True
+
+
 def _publish_merge(
     spark: SparkSession,
     root: str,
@@ -84,25 +96,27 @@ def upsert_customers(
     increment: DataFrame,
     root: str,
     clock: RunClock,
-    increment_id: str | None = None,
+    increment_id: str,
     database: str = "silver",
+    built_from: DataFrame | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Merge raw customer rows into silver customers, keeping the newest row per id.
 
     A stored row is replaced only when an incoming row ranks higher (later
     create date, NULL oldest, then the smaller raw values); on a full tie the
-    stored row stays, so replaying an increment changes nothing.  Returns the
-    silver customers after the merge.
+    stored row stays, so replaying an increment changes nothing.  ``built_from``
+    holds the raw rows of a silver table that was built as a whole; only the
+    first merge into it needs them.  Returns the silver customers after the merge.
     """
-    increment_id = increment_id or increment_fingerprint(increment)
     if _already_merged(spark, f"{database}.crm_cust_info_merge_log", increment_id):
         return spark.table(f"{database}.crm_cust_info")
     raw_columns = RAW_SCHEMAS["crm_cust_info"].fieldNames()
     state = _current(spark, f"{database}.crm_cust_info_merge_state", CUSTOMER_STATE_SCHEMA)
-    incoming = increment.where(F.col("cst_id").isNotNull()).select(
-        *raw_columns, clock.load_stamp().alias("dwh_create_date")
-    )
+    rows = increment.select(*raw_columns)
+    if _needs_first_state(spark, database, "crm_cust_info", built_from):
+        rows = built_from.select(*raw_columns).unionByName(rows)
+    incoming = rows.where(F.col("cst_id").isNotNull()).withColumn("dwh_create_date", clock.load_stamp())
 
     touched = incoming.select(F.col("cst_id").alias("_touched_id")).distinct()
     flagged = flag_matches(state, F.col("cst_id"), touched, "_touched", max_broadcast_rows)
@@ -127,7 +141,7 @@ def upsert_customers(
 
 # Merge state of products: the raw version, its version group and its silver values.
 PRODUCT_STATE_SCHEMA = _schema_ddl(RAW_SCHEMAS["crm_prd_info"].fields) + (
-    ", _version_group STRING, cat_id STRING, prd_key_silver STRING, prd_nm_silver STRING, "
+    ", _increment STRING, _version_group STRING, cat_id STRING, prd_key_silver STRING, prd_nm_silver STRING, "
     "prd_cost_silver INT, prd_line_silver STRING, prd_start_dt_silver DATE, prd_end_dt_silver DATE, "
     "dwh_create_date TIMESTAMP_NTZ"
 )
@@ -144,8 +158,9 @@ def merge_product_versions(
     increment: DataFrame,
     root: str,
     clock: RunClock,
-    increment_id: str | None = None,
+    increment_id: str,
     database: str = "silver",
+    built_from: DataFrame | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add raw product versions to silver products and re-close every version of the keys they touch.
@@ -153,34 +168,39 @@ def merge_product_versions(
     End dates are recomputed only within touched keys; a row is stamped with
     this merge's time when it is new or its silver values changed.  An
     increment already in the merge log is skipped, so replaying it changes
-    nothing, while repeated rows inside increments are kept.  Returns the
-    silver products after the merge.
+    nothing, while repeated rows within and across increments are kept.
+    ``built_from`` is as for customers.  Returns the silver products after the merge.
     """
-    increment_id = increment_id or increment_fingerprint(increment)
     if _already_merged(spark, f"{database}.crm_prd_info_merge_log", increment_id):
         return spark.table(f"{database}.crm_prd_info")
     raw_columns = RAW_SCHEMAS["crm_prd_info"].fieldNames()
     state = _current(spark, f"{database}.crm_prd_info_merge_state", PRODUCT_STATE_SCHEMA)
-    incoming = increment.select(*raw_columns).withColumn("_version_group", version_group("prd_key"))
+    rows = increment.select(*raw_columns, F.lit(increment_id).alias("_increment"))
+    if _needs_first_state(spark, database, "crm_prd_info", built_from):
+        rows = built_from.select(*raw_columns, F.lit("").alias("_increment")).unionByName(rows)
+    incoming = rows.withColumn("_version_group", version_group("prd_key"))
 
     touched = incoming.select(F.col("_version_group").alias("_touched_group")).distinct()
     flagged = flag_matches(state, F.col("_version_group"), touched, "_touched", max_broadcast_rows)
     untouched = flagged.where(~F.col("_touched")).drop("_touched")
-    previous = flagged.where(F.col("_touched")).drop("_touched")
+    # Rows that a stopped merge of the same increment left behind make way for their repetition.
+    previous = flagged.where(F.col("_touched") & (F.col("_increment") != increment_id)).drop("_touched")
 
     new_rows = incoming.select(
         *raw_columns,
+        "_increment",
         "_version_group",
         F.lit(None).cast("timestamp_ntz").alias("_old_stamp"),
         F.lit(None).cast("date").alias("_old_prd_end_dt"),
     )
     old_rows = previous.select(
-        *raw_columns, "_version_group", F.col("dwh_create_date").alias("_old_stamp"),
+        *raw_columns, "_increment", "_version_group", F.col("dwh_create_date").alias("_old_stamp"),
         F.col("prd_end_dt_silver").alias("_old_prd_end_dt"),
     )
     regrouped = old_rows.unionByName(new_rows)
     recomputed = with_rebuilt_end_date(regrouped).select(
         *raw_columns,
+        "_increment",
         "_version_group",
         keys.category_id("prd_key").alias("cat_id"),
         keys.product_number("prd_key").alias("_silver_key"),
@@ -197,6 +217,7 @@ def merge_product_versions(
     )
     reclosed = stamped.select(
         *raw_columns,
+        "_increment",
         "_version_group",
         "cat_id",
         F.col("_silver_key").alias("prd_key_silver"),
@@ -209,6 +230,7 @@ def merge_product_versions(
     )
     new_state = untouched.select(
         *raw_columns,
+        "_increment",
         "_version_group",
         "cat_id",
         F.col("prd_key_silver"),

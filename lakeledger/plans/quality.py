@@ -109,7 +109,7 @@ def sales_value_issues(raw_sales: DataFrame) -> DataFrame:
     counts = {
         "sales_null": s.isNull(),
         "sales_not_positive": s <= 0,
-        "sales_mismatch": s.isNotNull() & q.isNotNull() & p.isNotNull() & (s > 0) & (s != q * F.abs(p)),
+        "sales_mismatch": s.isNotNull() & q.isNotNull() & p.isNotNull() & (s > 0) & (s != q.cast("long") * F.abs(p.cast("long"))),
         "price_null": p.isNull(),
         "price_not_positive": p <= 0,
         "quantity_null": q.isNull(),

@@ -24,9 +24,10 @@ FIELD_SEPARATOR = ","
 REASON_FIELD_COUNT = "field_count"
 REASON_VALUE = "value"
 
-_INTEGER = r"^ *[+-]?[0-9]+ *$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# "\z" is the very end; "$" would also match before a line end.
+_INTEGER = r"^ *[+-]?[0-9]+ *\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def line_text() -> Column:

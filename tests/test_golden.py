@@ -197,8 +197,8 @@ def test_materialized_fact_gives_the_same_reports(star):
         assert report(fact_only).collect() == report(s).collect()
 
 
-def test_salted_joins_give_the_same_star(spark):
-    # Forcing the shuffle path (no broadcast) with every key hot must not change a row.
+def test_shuffled_joins_give_the_same_star(spark):
+    # Forcing the shuffle path (no broadcast) must not change a row.
     raw = RawTables(
         crm_cust_info=spark.createDataFrame(CUSTOMERS, RAW_SCHEMAS["crm_cust_info"]),
         crm_prd_info=spark.createDataFrame(PRODUCTS, RAW_SCHEMAS["crm_prd_info"]),

@@ -6,21 +6,27 @@ order, replay one, and compare with the batch rules' reference SQL.
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakeledger.plans import incremental, silver_sql
+from lakeledger.plans.silver import SilverTables
 from lakeledger.session import RunClock
-from lakeledger.sources.raw import read_raw_table
+from lakeledger.sources.catalog import write_and_publish
+from lakeledger.sources.raw import RawTables, read_raw_table
 
 from support import assert_same_rows, data_set_dir, duckdb_over, rows_of_spark, rows_of_sql
 
 
 def split(df, parts: int, order):
-    part = F.pmod(F.xxhash64(*df.columns), F.lit(parts))
-    return [df.where(part == i) for i in order]
+    """Increments that copies of one row are spread over."""
+    copy = F.row_number().over(Window.partitionBy(*df.columns).orderBy(F.lit(0)))
+    numbered = df.withColumn("_part", F.pmod(F.xxhash64(*df.columns) % parts + copy, F.lit(parts)))
+    return [numbered.where(F.col("_part") == i).drop("_part") for i in order]
 
 
 @pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
@@ -29,10 +35,10 @@ def test_upsert_customers_reaches_batch_result(spark, data_root, scratch_dir, da
     raw = read_raw_table(spark, source, "crm_cust_info")
     root, db = f"{scratch_dir}/merge-{uuid.uuid4().hex}", f"merge_{uuid.uuid4().hex[:12]}"
     increments = split(raw, 3, (2, 0, 1))
-    for inc in increments:
-        out = incremental.upsert_customers(spark, inc, root, RunClock.now(), database=db)
+    for number, inc in enumerate(increments):
+        out = incremental.upsert_customers(spark, inc, root, RunClock.now(), str(number), database=db)
     before = sorted(rows_of_spark(out, drop=())[0], key=repr)
-    replay = incremental.upsert_customers(spark, increments[1], root, RunClock.now(), database=db)
+    replay = incremental.upsert_customers(spark, increments[1], root, RunClock.now(), "1", database=db)
     assert sorted(rows_of_spark(replay, drop=())[0], key=repr) == before
 
     got, cols = rows_of_spark(out)
@@ -46,10 +52,10 @@ def test_merge_product_versions_reaches_batch_result(spark, data_root, scratch_d
     raw = read_raw_table(spark, source, "crm_prd_info")
     root, db = f"{scratch_dir}/merge-{uuid.uuid4().hex}", f"merge_{uuid.uuid4().hex[:12]}"
     increments = split(raw, 3, (1, 2, 0))
-    for inc in increments:
-        out = incremental.merge_product_versions(spark, inc, root, RunClock.now(), database=db)
+    for number, inc in enumerate(increments):
+        out = incremental.merge_product_versions(spark, inc, root, RunClock.now(), str(number), database=db)
     rows_before = out.count()
-    replay = incremental.merge_product_versions(spark, increments[0], root, RunClock.now(), database=db)
+    replay = incremental.merge_product_versions(spark, increments[0], root, RunClock.now(), "0", database=db)
     assert replay.count() == rows_before
 
     got, cols = rows_of_spark(out)
@@ -73,9 +79,35 @@ def test_merge_restamps_only_reclosed_versions(spark, scratch_dir):
     import datetime as dt
 
     t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
-    incremental.merge_product_versions(spark, first, root, RunClock.at(t1), database=db)
-    out = incremental.merge_product_versions(spark, second, root, RunClock.at(t2), database=db)
+    incremental.merge_product_versions(spark, first, root, RunClock.at(t1), "first", database=db)
+    out = incremental.merge_product_versions(spark, second, root, RunClock.at(t2), "second", database=db)
     rows = {r.prd_id: r for r in out.collect()}
     assert rows[1].prd_end_dt == dt.date(2024, 2, 29) and rows[1].dwh_create_date == t2
     assert rows[2].prd_end_dt is None and rows[2].dwh_create_date == t1
     assert rows[3].prd_end_dt is None and rows[3].dwh_create_date == t2
+
+
+@pytest.mark.parametrize(
+    "table, merge, sql",
+    [
+        ("crm_cust_info", incremental.upsert_customers, silver_sql.CLEAN_CUSTOMERS_SQL),
+        ("crm_prd_info", incremental.merge_product_versions, silver_sql.CLEAN_PRODUCTS_SQL),
+    ],
+)
+def test_merge_into_a_table_built_as_a_whole(spark, data_root, scratch_dir, monkeypatch, table, merge, sql):
+    source = data_set_dir(data_root, "sf0.001")
+    raw = RawTables.read(spark, source)
+    first, second = split(raw.as_dict()[table], 2, (0, 1))
+    root, db = f"{scratch_dir}/merge-{uuid.uuid4().hex}", f"merge_{uuid.uuid4().hex[:12]}"
+    built = SilverTables.clean(dataclasses.replace(raw, **{table: first}), RunClock.now()).as_dict()[table]
+    write_and_publish(spark, db, {table: built}, root, "whole")
+    with pytest.raises(incremental.MissingMergeState):
+        merge(spark, second, root, RunClock.now(), "second", database=db)
+
+    # A run that stops before its log is switched merges the same increment again.
+    published = incremental.publish
+    monkeypatch.setattr(incremental, "publish", lambda s, d, paths: published(s, d, dict(list(paths.items())[:2])))
+    merge(spark, second, root, RunClock.now(), "second", database=db, built_from=first)
+    monkeypatch.undo()
+    got, cols = rows_of_spark(merge(spark, second, root, RunClock.now(), "second", database=db))
+    assert_same_rows(got, rows_of_sql(duckdb_over(source), sql, cols))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeledger.operators.dedup import latest_per_key
 from lakeledger.operators.grouping import collated_sums
-from lakeledger.operators.joins import hot_keys, lookup_join, salted_join
+from lakeledger.operators.joins import lookup_join
 from lakeledger.operators.numbering import dense_keys
 from lakeledger.plans.silver import clean_sales, customer_rank_order
 from lakeledger.session import RunClock
@@ -34,19 +34,38 @@ def skewed(spark):
     return base.unionAll(base.where(F.col("key") == "HOT").limit(500))
 
 
-def test_hot_keys_finds_the_hot_key(skewed):
-    found = [r[0] for r in hot_keys(skewed, F.col("key")).collect()]
-    assert found == ["HOT"]
-
-
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_salted_join_equals_plain_join(spark, skewed, how):
+def test_shuffled_lookup_equals_plain_join(spark, skewed, how):
     lookup = spark.createDataFrame(
         [("HOT", 1), ("HOT", 2), ("k1", 3), ("k2", 4), (None, 5), ("absent", 6)], "lkey STRING, payload INT"
     )
-    salted = salted_join(skewed, lookup, F.col("key"), F.col("lkey"), how, salt=8)
+    shuffled = lookup_join(skewed, lookup, F.col("key"), F.col("lkey"), how, max_broadcast_rows=0)
     plain = skewed.join(lookup, F.col("key") == F.col("lkey"), how)
-    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
+    assert Counter(map(tuple, shuffled.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_hot_keys_copies_and_missing_keys_spread_over_tasks(spark):
+    """Half the rows are copies of one row and a third have no key; no task of the join may hold most of them."""
+    rows = spark.range(600_000).select(
+        F.when(F.col("id") % 6 < 3, "HOT").when(F.col("id") % 6 == 3, F.col("id").cast("string")).alias("key")
+    )
+    lookup = spark.range(1000).select(F.col("id").cast("string").alias("lkey")).union(spark.sql("SELECT 'HOT'"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = lookup_join(rows, lookup, F.col("key"), F.col("lkey"), "left", max_broadcast_rows=0)
+        per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(per_task) == 600_000 and max(per_task) < 0.3 * 600_000
 
 
 def test_lookup_join_without_broadcast_equals_broadcast(spark, skewed):
