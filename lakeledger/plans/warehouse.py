@@ -87,31 +87,20 @@ def build_warehouse(
 
 
 def delivery_table_path(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/bronze/{table}"
+    return f"{root.rstrip('/')}/bronze/loads/{table}"
 
 
 def load_log_path(root: str) -> str:
-    return f"{root.rstrip('/')}/bronze/_load_log"
+    return f"{root.rstrip('/')}/bronze/loads/load_log"
 
 
 def rejects_path(root: str) -> str:
-    return f"{root.rstrip('/')}/bronze/extract_rejects"
+    return f"{root.rstrip('/')}/bronze/loads/extract_rejects"
 
 
-def _replace_batches(df: DataFrame, path: str, partitions: tuple[str, ...] = ("batch_id",)) -> None:
-    """Write rows partitioned by delivery, replacing only the partitions present in ``df``.
-
-    Writing a delivery again replaces it, so a load that is repeated after a
-    stop never duplicates rows.  Tables fed by several files of one delivery
-    (the load log, the quarantine) are partitioned by delivery and file, so
-    files of one delivery loaded at different times never replace each other.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
+def _write_load(df: DataFrame, path: str, load_id: str, partitions: tuple[str, ...]) -> None:
+    """Write a load's rows to a folder of its own, which no other load ever changes."""
+    df.write.partitionBy(*partitions).parquet(f"{path}/load_id={load_id}")
 
 
 def _read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -124,27 +113,40 @@ def _read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-LOAD_LOG_SCHEMA = "rows_loaded BIGINT, rows_rejected BIGINT, status STRING, batch_id BIGINT, file_name STRING"
+LOAD_LOG_SCHEMA = (
+    "rows_loaded BIGINT, rows_rejected BIGINT, status STRING, load_id STRING, batch_id BIGINT, file_name STRING"
+)
 REJECTS_SCHEMA = (
-    "line_no BIGINT, line STRING, reason STRING, quarantined_at TIMESTAMP, batch_id BIGINT, file_name STRING"
+    "line_no BIGINT, line STRING, reason STRING, quarantined_at TIMESTAMP, load_id STRING, batch_id BIGINT, file_name STRING"
 )
 BY_DELIVERY_FILE = ("batch_id", "file_name")
 
 
 def delivered_columns_ddl(table: str) -> str:
-    """Columns of a raw table loaded from deliveries: its own, the line number and the delivery."""
+    """Columns of a raw table loaded from deliveries: its own, the line number, the load and the delivery."""
     own = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMAS[table].fields)
-    return f"{own}, line_no BIGINT, batch_id BIGINT"
+    return f"{own}, line_no BIGINT, load_id STRING, batch_id BIGINT"
 
 
 def load_log(spark: SparkSession, root: str) -> DataFrame:
-    """Every file of every delivery loaded so far, with its counts and status."""
-    return _read_if_exists(spark, load_log_path(root), LOAD_LOG_SCHEMA)
+    """Every file of every delivery, with the load that counts for it, its counts and status.
+
+    Loads that overlap may both have loaded a file: the earlier one counts.  A
+    load that succeeded counts before any that failed.
+    """
+    logged = _read_if_exists(spark, load_log_path(root), LOAD_LOG_SCHEMA)
+    rank = F.struct(F.col("status") != "loaded", "load_id")
+    entry = F.struct("rows_loaded", "rows_rejected", "status", "load_id")
+    return logged.groupBy("batch_id", "file_name").agg(F.min_by(entry, rank).alias("entry")).select(
+        "entry.*", "batch_id", "file_name"
+    )
 
 
 def delivered_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
     """All rows loaded from deliveries into the raw table ``table``."""
-    return _read_if_exists(spark, delivery_table_path(root, table), delivered_columns_ddl(table))
+    rows = _read_if_exists(spark, delivery_table_path(root, table), delivered_columns_ddl(table))
+    counting = load_log(spark, root).where((F.col("status") == "loaded") & (F.col("file_name") == SOURCE_FILES[table]))
+    return rows.join(counting.select("load_id", "batch_id"), ["load_id", "batch_id"], "left_semi").drop("load_id")
 
 
 def load_bronze(
@@ -154,6 +156,7 @@ def load_bronze(
     clock: RunClock,
     max_rejects: int = DEFAULT_MAX_REJECTS,
     fail_on_rejected_file: bool = True,
+    retry_failed: bool = False,
 ) -> DataFrame:
     """Load every delivery not loaded before into the six raw tables; counts per delivery and file.
 
@@ -161,47 +164,56 @@ def load_bronze(
     quarantine with their reason.  A file with more than ``max_rejects``
     rejected lines loads none of its rows and is logged as failed; the run
     then raises :class:`ExtractLoadError` after loading everything else.
-    Deliveries already in the load log are skipped, and each delivery is
-    written as a whole partition, so reruns and restarts load it exactly once.
+    With ``retry_failed``, files that failed before are loaded again, as when
+    they were corrected.
+
+    Every load writes to folders of its own and logs its files last, and readers
+    take each file from one logged load.  A load that stops half way is never
+    seen, and loads that overlap neither double a line nor disturb each other.
     """
     create_layers(spark)
-    done = load_log(spark, root).select("batch_id", "file_name")
-    new_lines = lines.join(done, ["batch_id", "file_name"], "left_anti")
+    done = load_log(spark, root)
+    done = done.where("status = 'loaded'") if retry_failed else done
+    new_lines = lines.join(done.select("batch_id", "file_name"), ["batch_id", "file_name"], "left_anti")
 
-    # Checked lines feed seven writes; pin them once instead of re-parsing each time.
+    # Checked lines feed seven writes and their counts two joins; pin both once.
     staged = new_staging_path(spark, "checked-lines")
     checked_lines(new_lines).write.parquet(staged)
     checked = spark.read.parquet(staged)
-
-    counts = load_counts(checked, new_lines)
     status = F.when(F.col("rows_rejected") > max_rejects, "failed").otherwise("loaded")
-    log_rows = counts.withColumn("status", status)
-    loadable = log_rows.where(F.col("status") == "loaded").select("batch_id", "file_name")
-    good = checked.join(F.broadcast(loadable), ["batch_id", "file_name"], "left_semi")
+    staged_counts = new_staging_path(spark, "load-counts")
+    load_counts(checked, new_lines).withColumn("status", status).write.parquet(staged_counts)
+    log_rows = spark.read.parquet(staged_counts)
+    good = checked.join(log_rows.where("status = 'loaded'"), ["batch_id", "file_name"], "left_semi")
 
     for table in SOURCE_FILES:
-        rows = typed_rows(good, table)
-        _replace_batches(rows.select(*RAW_SCHEMAS[table].fieldNames(), "line_no", "batch_id"),
-                         delivery_table_path(root, table))
+        rows = typed_rows(good, table).select(*RAW_SCHEMAS[table].fieldNames(), "line_no", "batch_id")
+        _write_load(rows, delivery_table_path(root, table), clock.build_id, ("batch_id",))
     rejected = checked.where(F.col("reason").isNotNull()).select(
         "line_no", "line", "reason", F.lit(clock.load_ts).alias("quarantined_at"), "batch_id", "file_name"
     )
-    _replace_batches(rejected, rejects_path(root), BY_DELIVERY_FILE)
-    _replace_batches(log_rows.select("rows_loaded", "rows_rejected", "status", "batch_id", "file_name"),
-                     load_log_path(root), BY_DELIVERY_FILE)
-
-    for table in SOURCE_FILES:
+    _write_load(rejected, rejects_path(root), clock.build_id, BY_DELIVERY_FILE)
+    _write_load(log_rows.select("rows_loaded", "rows_rejected", "status", "batch_id", "file_name"),
+                load_log_path(root), clock.build_id, BY_DELIVERY_FILE)
+
+    # One row per file delivered so far.
+    counting = load_log(spark, root).where("status = 'loaded' AND rows_loaded > 0").collect()
+    for table, file_name in SOURCE_FILES.items():
+        shown = {f"load_id={r.load_id}/batch_id={r.batch_id}" for r in counting if r.file_name == file_name}
         register_partitioned(spark, f"bronze.{table}", delivery_table_path(root, table),
-                             delivered_columns_ddl(table), "batch_id")
-    register_partitioned(spark, "bronze.extract_rejects", rejects_path(root), REJECTS_SCHEMA, "batch_id, file_name")
-    register_partitioned(spark, "bronze.load_log", load_log_path(root), LOAD_LOG_SCHEMA, "batch_id, file_name")
+                             delivered_columns_ddl(table), "load_id, batch_id", shown)
+    by_file = "load_id, batch_id, file_name"
+    register_partitioned(spark, "bronze.extract_rejects", rejects_path(root), REJECTS_SCHEMA, by_file)
+    register_partitioned(spark, "bronze.load_log", load_log_path(root), LOAD_LOG_SCHEMA, by_file)
 
     present = lines.select("batch_id", "file_name").distinct()
     result = load_log(spark, root).join(present, ["batch_id", "file_name"], "left_semi")
     failed = result.where(F.col("status") == "failed")
-    if fail_on_rejected_file and failed.limit(1).count() > 0:
-        names = [f"{r.batch_id}:{r.file_name}" for r in failed.limit(20).collect()]
-        raise ExtractLoadError(f"files over {max_rejects} rejected lines, not loaded: {names}")
+    if fail_on_rejected_file and (total := failed.count()):
+        names = [f"{r.batch_id}:{r.file_name}" for r in failed.orderBy("batch_id", "file_name").limit(20).collect()]
+        raise ExtractLoadError(
+            f"{total} files over {max_rejects} rejected lines, not loaded; bronze.load_log lists all, these are the first: {names}"
+        )
     return result.select("batch_id", "file_name", "rows_loaded", "rows_rejected")
 
 

@@ -65,13 +65,15 @@ def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFram
     return spark.createDataFrame(rows, "table_name STRING, row_count BIGINT")
 
 
-def register_partitioned(spark: SparkSession, qualified_name: str, path: str, columns_ddl: str, partition: str) -> None:
+def register_partitioned(
+    spark: SparkSession, qualified_name: str, path: str, columns_ddl: str, partition: str, shown: set[str] | None = None
+) -> None:
     """Make ``qualified_name`` a catalog table over the partitioned Parquet folder ``path``.
 
-    The table is created once (its folder may still be empty) and its
-    partitions are re-read after every load, so new deliveries show up.  A
-    table registered over another folder is re-registered; it is external, so
-    dropping its definition leaves every file in place.
+    The table is created once (its folder may still be empty).  It shows the
+    partitions in ``shown``, given as folder names such as ``a=1/b=2``, or all
+    of the folder.  A table registered over another folder is re-registered; it
+    is external, so dropping its definition leaves every file in place.
     """
     if spark.catalog.tableExists(qualified_name) and not _same_folder(table_location(spark, qualified_name), path):
         spark.sql(f"DROP TABLE {qualified_name}")
@@ -79,7 +81,17 @@ def register_partitioned(spark: SparkSession, qualified_name: str, path: str, co
         f"CREATE TABLE IF NOT EXISTS {qualified_name} ({columns_ddl}) USING parquet "
         f"PARTITIONED BY ({partition}) LOCATION '{path}'"
     )
-    spark.sql(f"ALTER TABLE {qualified_name} RECOVER PARTITIONS")
+    if shown is None:
+        spark.sql(f"ALTER TABLE {qualified_name} RECOVER PARTITIONS")
+    else:
+        now = {row[0] for row in spark.sql(f"SHOW PARTITIONS {qualified_name}").collect()}
+        spec = lambda folder: "(" + ", ".join("{}='{}'".format(*part.split("=", 1)) for part in folder.split("/")) + ")"
+        if shown - now:
+            added = " ".join(f"PARTITION {spec(folder)}" for folder in sorted(shown - now))
+            spark.sql(f"ALTER TABLE {qualified_name} ADD IF NOT EXISTS {added}")
+        if now - shown:
+            dropped = ", ".join(f"PARTITION {spec(folder)}" for folder in sorted(now - shown))
+            spark.sql(f"ALTER TABLE {qualified_name} DROP IF EXISTS {dropped}")
     spark.sql(f"REFRESH TABLE {qualified_name}")
 
 

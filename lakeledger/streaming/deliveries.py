@@ -2,8 +2,8 @@
 
 Delivery lines arrive as rows (one per text line, each delivery and file
 whole within one micro-batch).  Every micro-batch runs the batch load:
-lines are checked, accepted rows replace their delivery's partition of the
-raw tables and rejected lines go to the quarantine.  The load log skips
+lines are checked, accepted rows are added to the raw tables and rejected lines
+go to the quarantine.  The load log skips
 deliveries already loaded and the stream's checkpoint skips micro-batches
 already committed, so each delivery lands exactly once across restarts.
 """

@@ -45,6 +45,46 @@ def test_failed_file_loads_nothing_and_reruns_load_once(spark, scratch_dir):
     assert spark.table("bronze.crm_cust_info").count() == 2
 
 
+def test_corrected_file_loads_after_it_failed(spark, scratch_dir):
+    root, lines = f"{scratch_dir}/load-{uuid.uuid4().hex}", delivery_lines(spark)
+    warehouse.load_bronze(spark, lines, root, RunClock.now(), fail_on_rejected_file=False)
+    corrected = lines.where("NOT line LIKE 'too,many%'")
+    warehouse.load_bronze(spark, corrected, root, RunClock.now(), retry_failed=True)
+    assert spark.table("bronze.erp_loc_a101").count() == warehouse.delivered_rows(spark, root, "erp_loc_a101").count() == 1
+    assert warehouse.delivered_rows(spark, root, "crm_cust_info").count() == 2
+
+
+def test_overlapping_loads_keep_every_line_once(spark, scratch_dir, monkeypatch):
+    """A second load starts and ends while the first has read the log but written nothing yet."""
+    root = f"{scratch_dir}/load-{uuid.uuid4().hex}"
+    lines = delivery_lines(spark).where("file_name = 'source_crm/cust_info.csv'")
+    checked, second = warehouse.checked_lines, []
+
+    def interrupted(new_lines):
+        if not second:
+            second.append(True)
+            warehouse.load_bronze(spark, lines, root, RunClock.now())
+            second.append(warehouse.delivered_rows(spark, root, "crm_cust_info"))
+        return checked(new_lines)
+
+    monkeypatch.setattr(warehouse, "checked_lines", interrupted)
+    warehouse.load_bronze(spark, lines, root, RunClock.now())
+    assert second[1].count() == 2  # what was read before the first load ended is still there
+    assert warehouse.delivered_rows(spark, root, "crm_cust_info").count() == 2
+    assert spark.table("bronze.crm_cust_info").count() == 2
+    assert warehouse.load_log(spark, root).count() == 1
+
+
+@pytest.mark.parametrize(
+    "line", ["70001\r,CU1,A,B,S,F,2024-05-01", "70001,CU1,A,B,S,F,2024-05-01\r\r", "70001,CU1,A,B,S,F,2024-05-01\n"]
+)
+def test_line_ends_inside_fields_are_rejected(spark, line):
+    # Made up: one carriage return at the end of a line belongs to the line, any other to a field.
+    rows = [(1, "source_crm/cust_info.csv", 1, CUST_HEADER), (1, "source_crm/cust_info.csv", 2, line)]
+    lines = spark.createDataFrame(rows, "batch_id BIGINT, file_name STRING, line_no BIGINT, line STRING")
+    assert [r.reason for r in warehouse.checked_lines(lines).collect()] == ["value"]
+
+
 def test_deliveries_reach_the_warehouse(spark, data_root):
     # These deliveries include a well-formed sales line with an impossible date (20230230).
     source = f"{data_root}/sf0.01"
