@@ -161,6 +161,16 @@ def product_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reports.
 
+def sales_by_order_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total sales and quantity by order month and product category."""
+    return reports.sales_by_order_month(_star(spark, source_dir))
+
+
+def customer_lifetime_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last order date, orders and total sales of every customer with sales."""
+    return reports.customer_lifetime_sales(_star(spark, source_dir))
+
+
 def sales_by_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total sales by customer country and product category, largest first."""
     return reports.sales_by_country_category(_star(spark, source_dir))

@@ -147,3 +147,26 @@ SELECT count(*) AS fact_rows,
        CAST(sum(sales_amount) FILTER (WHERE product_key IS NOT NULL) AS BIGINT) AS product_sales_total
 FROM fact_sales
 """
+
+SALES_BY_ORDER_MONTH_SQL = f"""
+WITH {GOLD_CTES},
+lines AS (
+    SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS order_month, f.sales_amount, f.quantity,
+           min(p.category) OVER (PARTITION BY upper(rtrim(p.category, ' '))) AS category
+    FROM fact_sales f
+    JOIN dim_products p ON f.product_key = p.product_key
+)
+SELECT order_month, category, CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity
+FROM lines
+GROUP BY order_month, category
+"""
+
+CUSTOMER_LIFETIME_SALES_SQL = f"""
+WITH {GOLD_CTES}
+SELECT customer_key, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       count(DISTINCT upper(rtrim(order_number, ' '))) AS orders, CAST(sum(sales_amount) AS BIGINT) AS total_sales
+FROM fact_sales
+WHERE customer_key IS NOT NULL
+GROUP BY customer_key
+"""

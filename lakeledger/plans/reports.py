@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeledger.functions.text import match_key
@@ -215,3 +215,29 @@ def report_totals_reconcile(fact: DataFrame) -> DataFrame:
         F.sum(F.when(star, amount)).alias("star_sales_total"),
         F.sum(F.when(product, amount)).alias("product_sales_total"),
     )
+
+
+def sales_by_order_month(star: Star, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Total sales and quantity per order month and product category; lines without a date form a NULL month.
+
+    A category shows the same label in every month: the smallest one it has.
+    """
+    measures = ["sales_amount", "quantity"]
+    lines = star_lines(star, [], ["category"], ["order_date", *measures], with_customers=False, max_broadcast_rows=max_broadcast_rows)
+    month = F.trunc("order_date", "month").alias("order_month")
+    sums = lines.groupBy(month, "category").agg(*(F.sum(m).alias(m) for m in measures))
+    # One row per month and label by now.
+    shown = sums.withColumn("_group", match_key("category")).withColumn("_label", F.min("category").over(Window.partitionBy("_group")))
+    return shown.groupBy("order_month", F.col("_label").alias("category")).agg(
+        F.sum("sales_amount").cast("long").alias("total_sales"), F.sum("quantity").cast("long").alias("total_quantity")
+    )
+
+
+def customer_lifetime_sales(star: Star) -> DataFrame:
+    """Each customer's first and last order date, number of different orders and total sales."""
+    return star.fact_sales.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.count_distinct(match_key("order_number")).alias("orders"),
+        F.sum("sales_amount").cast("long").alias("total_sales"),
+    )
