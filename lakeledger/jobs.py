@@ -41,6 +41,10 @@ def _star(spark: SparkSession, source_dir: str, clock: RunClock | None = None) -
     return Star.build(SilverTables.clean(_raw(spark, source_dir), clock or RunClock.now()))
 
 
+def _report_star(spark: SparkSession, source_dir: str) -> Star:
+    return Star.unnumbered(SilverTables.clean(_raw(spark, source_dir), RunClock.now()))
+
+
 # Column rules, one raw table each.
 
 def parse_sales_dates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,7 +167,7 @@ def product_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_order_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total sales and quantity by order month and product category."""
-    return reports.sales_by_order_month(_star(spark, source_dir))
+    return reports.sales_by_order_month(_report_star(spark, source_dir))
 
 
 def customer_lifetime_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,27 +177,34 @@ def customer_lifetime_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total sales by customer country and product category, largest first."""
-    return reports.sales_by_country_category(_star(spark, source_dir))
+    return reports.sales_by_country_category(_report_star(spark, source_dir))
 
 
 def sales_by_gender_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total sales by customer gender and product line, largest first."""
-    return reports.sales_by_gender_product_line(_star(spark, source_dir))
+    return reports.sales_by_gender_product_line(_report_star(spark, source_dir))
 
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten best-selling product names."""
-    return reports.top_products(_star(spark, source_dir))
+    return reports.top_products(_report_star(spark, source_dir))
 
 
 def sales_star_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each fact line with the customer and product attributes reports use."""
-    return reports.sales_star_lines(_star(spark, source_dir))
+    return reports.sales_star_lines(_report_star(spark, source_dir))
 
 
 def report_totals_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and sales covered by each report join, as one row."""
-    return reports.report_totals_reconcile(_star(spark, source_dir).fact_sales)
+    star = _report_star(spark, source_dir)
+    return reports.report_totals_reconcile(gold.fact_sales(star.sales, star.dim_products, star.dim_customers))
+
+
+def margin_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sales, cost and margin per product line, at the cost valid on each order date."""
+    s = SilverTables.clean(_raw(spark, source_dir), RunClock.now())
+    return reports.margin_by_product_line(s.crm_sales_details, s.crm_prd_info)
 
 
 # Quality checks.
@@ -244,7 +255,7 @@ def silver_range_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned order lines whose product or customer is missing from the dimensions."""
     s = SilverTables.clean(_raw(spark, source_dir), RunClock.now())
-    star = Star.build(s)
+    star = Star.unnumbered(s)
     return quality.fact_orphans(s.crm_sales_details, star)
 
 
@@ -356,7 +367,7 @@ def stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_sales_by_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running sales totals by country and category, republished after every micro-batch."""
     run = _stream_run_folder(spark, source_dir, "sales_by_country_category")
-    star = _star(spark, source_dir)
+    star = _report_star(spark, source_dir)
     totals = streaming_sales.country_category_totals_stream(_sales_stream(spark, source_dir), star)
     streaming_sales.publish_totals(totals, f"{run}/totals", f"{run}/checkpoint").awaitTermination()
     return streaming_sales.latest_totals(spark, f"{run}/totals")

@@ -156,7 +156,7 @@ class Star:
 
     dim_customers: DataFrame
     dim_products: DataFrame
-    fact_sales: DataFrame
+    fact_sales: DataFrame | None
     sales: DataFrame | None = None
 
     @classmethod
@@ -168,6 +168,22 @@ class Star:
         fact = fact_sales(silver.crm_sales_details, products, customers, max_broadcast_rows)
         return cls(dim_customers=customers, dim_products=products, fact_sales=fact, sales=silver.crm_sales_details)
 
+    @classmethod
+    def unnumbered(cls, silver: SilverTables, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> "Star":
+        """The star for reports straight from silver, which join by natural key.
+
+        Numbering the dimensions would sort and write them for keys that no such
+        report reads.  Here a key is 1 in every dimension row, so a fact built from
+        them only tells which lines have a product and a customer.
+        """
+        found = F.lit(1).cast("long")
+        customers = customer_rows(
+            silver.crm_cust_info, silver.erp_cust_az12, silver.erp_loc_a101, max_broadcast_rows
+        ).withColumn("customer_key", found)
+        products = product_rows(silver.crm_prd_info, silver.erp_px_cat_g1v2, max_broadcast_rows)
+        products = products.withColumn("product_key", found)
+        return cls(dim_customers=customers, dim_products=products, fact_sales=None, sales=silver.crm_sales_details)
+
     def as_dict(self) -> dict[str, DataFrame]:
         return {"dim_customers": self.dim_customers, "dim_products": self.dim_products, "fact_sales": self.fact_sales}
 

@@ -170,3 +170,21 @@ FROM fact_sales
 WHERE customer_key IS NOT NULL
 GROUP BY customer_key
 """
+
+MARGIN_BY_PRODUCT_LINE_SQL = f"""
+WITH {GOLD_CTES},
+numbered AS (SELECT *, row_number() OVER () AS line FROM silver_sales),
+valued AS (
+    SELECT s.line, s.sls_order_dt, s.sls_sales, s.sls_quantity, p.prd_cost, p.prd_line,
+           row_number() OVER (PARTITION BY s.line ORDER BY p.prd_start_dt DESC, p.prd_id DESC NULLS LAST,
+                              p.prd_cost DESC, p.prd_line DESC) AS choice
+    FROM numbered s JOIN silver_products p
+      ON upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(p.prd_key, ' ')) AND p.prd_start_dt <= s.sls_order_dt
+)
+SELECT CAST(year(sls_order_dt) AS INTEGER) AS order_year, prd_line AS product_line,
+       CAST(sum(sls_sales) AS BIGINT) AS total_sales,
+       CAST(sum(CAST(sls_quantity AS BIGINT) * prd_cost) AS BIGINT) AS total_cost,
+       CAST(sum(sls_sales) - sum(CAST(sls_quantity AS BIGINT) * prd_cost) AS BIGINT) AS margin
+FROM valued WHERE choice = 1
+GROUP BY ALL
+"""

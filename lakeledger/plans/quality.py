@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from lakeledger.functions import codes, dates, keys
 from lakeledger.functions.text import code, is_padded, match_key
 from lakeledger.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
+from lakeledger.operators.nearest import first_above
 from lakeledger.plans.gold import Star
 from lakeledger.sources.raw import RawTables
 
@@ -250,3 +251,33 @@ def code_value_profile(raw: RawTables) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def late_order_lines(delivered_sales: DataFrame) -> DataFrame:
+    """Sales lines that arrived after a line with a later order number, and how many deliveries late.
+
+    ``delivered_sales`` has the delivery (``batch_id``, ascending in time), line
+    number and order number of every loaded line.  A delivery that raised the
+    highest order number so far overtakes all smaller numbers still to come.
+    Deliveries are ranked in one task, as one row each.
+    """
+    lines = delivered_sales.select(
+        "batch_id", "line_no", F.col("sls_ord_num").alias("order_number"), match_key("sls_ord_num").alias("_order")
+    )
+    arrival = Window.orderBy("batch_id")
+    before = arrival.rowsBetween(Window.unboundedPreceding, -1)
+    deliveries = lines.groupBy("batch_id").agg(F.max("_order").alias("_highest")).select(
+        "batch_id", "_highest", F.row_number().over(arrival).alias("_place"), F.max("_highest").over(before).alias("_reached")
+    )
+    late = lines.join(deliveries.drop("_highest"), "batch_id").where(F.col("_order") < F.col("_reached"))
+    raised = deliveries.where("_highest > _reached OR (_reached IS NULL AND _highest IS NOT NULL)").select(
+        F.col("_highest").alias("_order"), F.struct("batch_id", "_place").alias("_overtaken")
+    )
+    found = first_above(late.select("_order").distinct(), raised, "_order", "_overtaken")
+    return late.join(found, "_order").select(
+        "batch_id",
+        "line_no",
+        "order_number",
+        F.col("_overtaken.batch_id").alias("overtaken_in"),
+        (F.col("_place") - F.col("_overtaken._place")).cast("long").alias("batches_late"),
+    )

@@ -241,3 +241,29 @@ def customer_lifetime_sales(star: Star) -> DataFrame:
         F.count_distinct(match_key("order_number")).alias("orders"),
         F.sum("sales_amount").cast("long").alias("total_sales"),
     )
+
+
+def margin_by_product_line(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales, cost and margin per order year and product line, from silver sales and silver products.
+
+    A line takes the product version with the latest start on or before its order
+    date; versions of one product that start together yield to the highest id,
+    then cost, then line.  Lines without a date or such a version drop out.
+
+    Lines are summed per product and day first, so a best-seller meets its
+    versions as one row per day, not as one per line.
+    """
+    started = products.where(F.col("prd_start_dt").isNotNull()).groupBy(
+        match_key("prd_key").alias("_version_of"), F.col("prd_start_dt").alias("_from")
+    ).agg(F.max(F.struct("prd_id", "prd_cost", "prd_line")).alias("_version"))
+    by_start = Window.partitionBy("_version_of").orderBy("_from")
+    versions = started.withColumn("_until", F.lead("_from").over(by_start))
+    days = sales.where(F.col("sls_order_dt").isNotNull()).groupBy(
+        match_key("sls_prd_key").alias("_product"), F.col("sls_order_dt").alias("_day")
+    ).agg(F.sum("sls_sales").alias("_sales"), F.sum("sls_quantity").alias("_quantity"))
+    valid = (F.col("_day") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("_day") < F.col("_until")))
+    lines = days.join(versions, (F.col("_product") == F.col("_version_of")) & valid)
+    return lines.groupBy(F.year("_day").alias("order_year"), F.col("_version.prd_line").alias("product_line")).agg(
+        F.sum("_sales").alias("total_sales"),
+        F.sum(F.col("_quantity") * F.col("_version.prd_cost")).alias("total_cost"),
+    ).withColumn("margin", F.col("total_sales") - F.col("total_cost"))

@@ -9,7 +9,7 @@ fact are exactly those readers find in the dimensions.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeledger.operators.joins import DEFAULT_BROADCAST_ROWS
@@ -27,7 +27,7 @@ from lakeledger.sources.catalog import (
     write_build,
 )
 from lakeledger.sources.delivery_files import read_delivery_files
-from lakeledger.sources.extracts import checked_lines, load_counts, typed_rows
+from lakeledger.sources.extracts import FILE_ATTEMPT, checked_lines, load_counts, typed_rows
 from lakeledger.sources.raw import RawTables
 from lakeledger.sources.schemas import RAW_SCHEMAS, SOURCE_FILES
 
@@ -114,10 +114,10 @@ def _read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 LOAD_LOG_SCHEMA = (
-    "rows_loaded BIGINT, rows_rejected BIGINT, status STRING, load_id STRING, batch_id BIGINT, file_name STRING"
+    "attempt INT, rows_loaded BIGINT, rows_rejected BIGINT, status STRING, load_id STRING, batch_id BIGINT, file_name STRING"
 )
 REJECTS_SCHEMA = (
-    "line_no BIGINT, line STRING, reason STRING, quarantined_at TIMESTAMP, load_id STRING, batch_id BIGINT, file_name STRING"
+    "attempt INT, line_no BIGINT, line STRING, reason STRING, quarantined_at TIMESTAMP, load_id STRING, batch_id BIGINT, file_name STRING"
 )
 BY_DELIVERY_FILE = ("batch_id", "file_name")
 
@@ -129,17 +129,19 @@ def delivered_columns_ddl(table: str) -> str:
 
 
 def load_log(spark: SparkSession, root: str) -> DataFrame:
-    """Every file of every delivery, with the load that counts for it, its counts and status.
+    """Every file of every delivery, with the load that counts for it, its attempt, counts and status.
 
     Loads that overlap may both have loaded a file: the earlier one counts.  A
-    load that succeeded counts before any that failed.
+    load that succeeded counts before any that failed, and of failed attempts
+    the last counts.  ``failed_attempts`` are those before the loaded one, or all.
     """
     logged = _read_if_exists(spark, load_log_path(root), LOAD_LOG_SCHEMA)
-    rank = F.struct(F.col("status") != "loaded", "load_id")
-    entry = F.struct("rows_loaded", "rows_rejected", "status", "load_id")
-    return logged.groupBy("batch_id", "file_name").agg(F.min_by(entry, rank).alias("entry")).select(
-        "entry.*", "batch_id", "file_name"
-    )
+    failed = F.col("status") != "loaded"
+    rank = F.struct(failed, F.when(failed, -F.col("attempt")), "load_id")
+    entry = F.struct("attempt", "rows_loaded", "rows_rejected", "status", "load_id")
+    return logged.groupBy("batch_id", "file_name").agg(
+        F.min_by(entry, rank).alias("entry"), F.count_distinct(F.when(failed, F.col("attempt"))).alias("failed_attempts")
+    ).select("entry.*", "failed_attempts", "batch_id", "file_name")
 
 
 def delivered_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -170,11 +172,17 @@ def load_bronze(
     Every load writes to folders of its own and logs its files last, and readers
     take each file from one logged load.  A load that stops half way is never
     seen, and loads that overlap neither double a line nor disturb each other.
+
+    ``lines`` may carry an ``attempt`` number per file, as files that land again
+    have.  The first attempt within the limit is loaded and later ones are ignored.
     """
     create_layers(spark)
-    done = load_log(spark, root)
-    done = done.where("status = 'loaded'") if retry_failed else done
-    new_lines = lines.join(done.select("batch_id", "file_name"), ["batch_id", "file_name"], "left_anti")
+    if "attempt" not in lines.columns:
+        lines = lines.withColumn("attempt", F.lit(1))
+    logged = _read_if_exists(spark, load_log_path(root), LOAD_LOG_SCHEMA)
+    new_lines = lines.join(logged.where("status = 'loaded'"), list(BY_DELIVERY_FILE), "left_anti")
+    if not retry_failed:
+        new_lines = new_lines.join(logged.where("status = 'failed'"), list(FILE_ATTEMPT), "left_anti")
 
     # Checked lines feed seven writes and their counts two joins; pin both once.
     staged = new_staging_path(spark, "checked-lines")
@@ -182,18 +190,22 @@ def load_bronze(
     checked = spark.read.parquet(staged)
     status = F.when(F.col("rows_rejected") > max_rejects, "failed").otherwise("loaded")
     staged_counts = new_staging_path(spark, "load-counts")
-    load_counts(checked, new_lines).withColumn("status", status).write.parquet(staged_counts)
+    attempts = load_counts(checked, new_lines).withColumn("status", status)
+    first_good = F.min(F.when(F.col("status") == "loaded", F.col("attempt"))).over(Window.partitionBy(*BY_DELIVERY_FILE))
+    attempts = attempts.withColumn("_first_good", first_good).where("_first_good IS NULL OR attempt <= _first_good")
+    attempts.drop("_first_good").write.parquet(staged_counts)
     log_rows = spark.read.parquet(staged_counts)
-    good = checked.join(log_rows.where("status = 'loaded'"), ["batch_id", "file_name"], "left_semi")
+    good = checked.join(log_rows.where("status = 'loaded'"), list(FILE_ATTEMPT), "left_semi")
 
     for table in SOURCE_FILES:
         rows = typed_rows(good, table).select(*RAW_SCHEMAS[table].fieldNames(), "line_no", "batch_id")
         _write_load(rows, delivery_table_path(root, table), clock.build_id, ("batch_id",))
-    rejected = checked.where(F.col("reason").isNotNull()).select(
-        "line_no", "line", "reason", F.lit(clock.load_ts).alias("quarantined_at"), "batch_id", "file_name"
+    taken = checked.join(log_rows, list(FILE_ATTEMPT), "left_semi")
+    rejected = taken.where(F.col("reason").isNotNull()).select(
+        "attempt", "line_no", "line", "reason", F.lit(clock.load_ts).alias("quarantined_at"), "batch_id", "file_name"
     )
     _write_load(rejected, rejects_path(root), clock.build_id, BY_DELIVERY_FILE)
-    _write_load(log_rows.select("rows_loaded", "rows_rejected", "status", "batch_id", "file_name"),
+    _write_load(log_rows.select("attempt", "rows_loaded", "rows_rejected", "status", "batch_id", "file_name"),
                 load_log_path(root), clock.build_id, BY_DELIVERY_FILE)
 
     # One row per file delivered so far.
@@ -257,6 +269,28 @@ def warehouse_from_deliveries(
     return row_counts(spark, {**silver_written, **star.as_dict(), **written_reports})
 
 
+def load_landing_files(
+    spark: SparkSession, landing_root: str, root: str, clock: RunClock, max_rejects: int = DEFAULT_MAX_REJECTS
+) -> DataFrame:
+    """Load the files that landed as ``landing_root/batch_id=<n>/attempt=<n>/<system>/<FILE>.csv``.
+
+    A corrected file lands as the next attempt, before or after the load that
+    logged the failure.  One row per delivery and file: the attempt loaded (NULL
+    if all failed), the failed ones before it, and the lines loaded and rejected.
+    """
+    lines = read_delivery_files(spark, landing_root, attempts=True)
+    load_bronze(spark, lines, root, clock, max_rejects, fail_on_rejected_file=False)
+    loaded = F.col("status") == "loaded"
+    return load_log(spark, root).select(
+        "batch_id",
+        "file_name",
+        F.when(loaded, F.col("attempt")).alias("loaded_attempt"),
+        "failed_attempts",
+        F.when(loaded, F.col("rows_loaded")).otherwise(0).alias("rows_loaded"),
+        "rows_rejected",
+    )
+
+
 def load_delivery_files(
     spark: SparkSession,
     landing_root: str,

@@ -20,13 +20,20 @@ from pyspark.sql import functions as F
 from lakeledger.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 
 FILE_GLOB = "batch_id=*/*/*.csv"
+# Where a file can land again, corrected.
+ATTEMPT_GLOB = "batch_id=*/attempt=*/*/*.csv"
 
 
 def read_delivery_files(
-    spark: SparkSession, root: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    spark: SparkSession, root: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, attempts: bool = False
 ) -> DataFrame:
-    """Every line of every delivery file under ``root`` with its delivery, file name and line number."""
-    text = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/{FILE_GLOB}")
+    """Every line of every delivery file under ``root`` with its delivery, file name and line number.
+
+    With ``attempts`` files lie one folder deeper, under the number of their
+    attempt, and the lines carry it.  An empty file gives an empty header line.
+    """
+    files = f"{root.rstrip('/')}/{ATTEMPT_GLOB if attempts else FILE_GLOB}"
+    text = spark.read.option("lineSep", "\n").text(files)
     rows = text.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -51,9 +58,17 @@ def read_delivery_files(
         "inner",
         max_broadcast_rows,
     )
-    return numbered.select(
+    line_no = F.col("_lines_before") + F.col("_row") - F.col("_first_row") + 1
+    # Only names and lengths are read here, no contents.
+    empty = spark.read.format("binaryFile").load(files).where("length = 0")
+    lines = numbered.select("_path", line_no.alias("line_no"), "line").unionByName(
+        empty.select(F.col("path").alias("_path"), F.lit(1).cast("long").alias("line_no"), F.lit("").alias("line"))
+    )
+    attempt = [F.regexp_extract("_path", r"/attempt=(\d+)/", 1).cast("int").alias("attempt")] if attempts else []
+    return lines.select(
         F.regexp_extract("_path", r"/batch_id=(\d+)/", 1).cast("long").alias("batch_id"),
         F.regexp_extract("_path", r"([^/]+/[^/]+)$", 1).alias("file_name"),
-        (F.col("_lines_before") + F.col("_row") - F.col("_first_row") + 1).alias("line_no"),
+        *attempt,
+        "line_no",
         "line",
     )

@@ -18,6 +18,9 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Times
 
 from lakeledger.sources.schemas import MAX_TEXT_LENGTH, RAW_SCHEMAS, SOURCE_FILES, TABLE_OF_FILE
 
+# A file of a delivery can land again, corrected: each landing is an attempt, numbered from 1.
+FILE_ATTEMPT = ("batch_id", "file_name", "attempt")
+
 HEADER_LINE = 1
 FIELD_SEPARATOR = ","
 
@@ -78,7 +81,7 @@ def checked_lines(lines: DataFrame) -> DataFrame:
         (F.col("line_no") != HEADER_LINE) & F.col("file_name").isin(list(TABLE_OF_FILE))
     )
     fields = F.split(line_text(), FIELD_SEPARATOR, -1)
-    with_fields = data.select("batch_id", "file_name", "line_no", "line", fields.alias("fields"))
+    with_fields = data.withColumn("fields", fields)
     reason = None
     for file_name, table in TABLE_OF_FILE.items():
         cond = F.col("file_name") == file_name
@@ -112,16 +115,15 @@ def extract_rejects(lines: DataFrame) -> DataFrame:
 
 
 def load_counts(checked: DataFrame, lines: DataFrame) -> DataFrame:
-    """Accepted and rejected data lines per delivery and file; files with only a header count zero."""
-    present = lines.where(F.col("file_name").isin(list(TABLE_OF_FILE))).select("batch_id", "file_name").distinct()
-    counts = checked.groupBy("batch_id", "file_name").agg(
+    """Accepted and rejected data lines per attempt at a file; files with only a header count zero."""
+    present = lines.where(F.col("file_name").isin(list(TABLE_OF_FILE))).select(*FILE_ATTEMPT).distinct()
+    counts = checked.groupBy(*FILE_ATTEMPT).agg(
         F.count(F.when(F.col("reason").isNull(), 1)).alias("rows_loaded"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rows_rejected"),
     )
-    joined = present.join(counts, ["batch_id", "file_name"], "left")
+    joined = present.join(counts, list(FILE_ATTEMPT), "left")
     return joined.select(
-        "batch_id",
-        "file_name",
+        *FILE_ATTEMPT,
         F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
         F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected"),
     )

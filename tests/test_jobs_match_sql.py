@@ -41,6 +41,7 @@ CASES = {
     ),
     "top_products": (jobs.top_products, gold_sql.TOP_PRODUCTS_SQL, True),
     "sales_by_order_month": (jobs.sales_by_order_month, gold_sql.SALES_BY_ORDER_MONTH_SQL, False),
+    "margin_by_product_line": (jobs.margin_by_product_line, gold_sql.MARGIN_BY_PRODUCT_LINE_SQL, False),
     "customer_lifetime_sales": (jobs.customer_lifetime_sales, gold_sql.CUSTOMER_LIFETIME_SALES_SQL, False),
     "sales_star_lines": (jobs.sales_star_lines, gold_sql.SALES_STAR_LINES_SQL, False),
     "report_totals_reconcile": (jobs.report_totals_reconcile, gold_sql.REPORT_TOTALS_RECONCILE_SQL, False),

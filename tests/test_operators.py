@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakeledger.operators.dedup import latest_per_key
 from lakeledger.operators.grouping import collated_sums
 from lakeledger.operators.joins import lookup_join
+from lakeledger.operators.nearest import first_above
 from lakeledger.operators.numbering import dense_keys
 from lakeledger.plans.silver import clean_sales, customer_rank_order
 from lakeledger.session import RunClock
@@ -176,3 +177,11 @@ def test_expand_copies_in_chunks(spark):
     assert sorted((r.k or "", r.i) for r in expanded) == sorted(
         [("a", i) for i in range(2500)] + [("b", i) for i in range(3)] + [("", i) for i in range(2)]
     )
+
+
+def test_first_above_looks_past_partitions_without_marks(spark):
+    keys = [(f"{i:04d}",) for i in range(0, 1000)]
+    marks = [("0000", 1), ("0001", 2), ("0500", 3), ("0990", 4)]
+    frames = spark.createDataFrame(keys, "k STRING"), spark.createDataFrame(marks, "k STRING, m INT")
+    got = {r.k: r.m for r in first_above(*frames, "k", "m").collect()}
+    assert got == {k: next((m for mark, m in marks if mark > k), None) for (k,) in keys}
