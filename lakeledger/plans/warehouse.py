@@ -20,7 +20,7 @@ from lakeledger.session import RunClock, new_staging_path
 from lakeledger.sources.catalog import (
     build_path,
     create_layers,
-    publish,
+    publish_together,
     register_partitioned,
     row_counts,
     write_and_publish,
@@ -66,7 +66,7 @@ def build_star(
     fact = write_build(
         fact_sales(silver.crm_sales_details, products, customers, max_broadcast_rows), paths["fact_sales"]
     )
-    publish(spark, "gold", paths)
+    publish_together(spark, "gold", paths, clock.build_id, "current_star")
     return Star(dim_customers=customers, dim_products=products, fact_sales=fact)
 
 
@@ -78,12 +78,19 @@ def build_warehouse(
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Rebuild silver and gold from the raw tables and publish the star; rows written per table."""
+    silver, star = build_silver_and_star(spark, raw, root, clock, max_broadcast_rows)
+    return row_counts(spark, {**silver.as_dict(), **star.as_dict()})
+
+
+def build_silver_and_star(
+    spark: SparkSession, raw: RawTables, root: str, clock: RunClock, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    strict_dates: bool = True,
+) -> tuple[SilverTables, Star]:
+    """Write and publish the silver tables, then the star built from them."""
     create_layers(spark)
-    silver_written = write_and_publish(
-        spark, "silver", SilverTables.clean(raw, clock).as_dict(), root, clock.build_id
-    )
-    star = build_star(spark, SilverTables(**silver_written), root, clock, max_broadcast_rows)
-    return row_counts(spark, {**silver_written, **star.as_dict()})
+    cleaned = SilverTables.clean(raw, clock, strict_dates).as_dict()
+    silver = SilverTables(**write_and_publish(spark, "silver", cleaned, root, clock.build_id))
+    return silver, build_star(spark, silver, root, clock, max_broadcast_rows)
 
 
 def delivery_table_path(root: str, table: str) -> str:
@@ -230,14 +237,24 @@ def load_bronze(
 
 
 def raw_with_deliveries(spark: SparkSession, raw: RawTables, root: str) -> RawTables:
-    """The raw tables extended with every row loaded from deliveries."""
+    """The raw tables extended with every row loaded from deliveries; categories are replaced by the newest list."""
     frames = {}
     for table, df in raw.as_dict().items():
         delivered = delivered_rows(spark, root, table).select(*RAW_SCHEMAS[table].fieldNames())
         frames[table] = df.unionByName(delivered)
+    frames["erp_px_cat_g1v2"] = newest_categories(spark, root, raw.erp_px_cat_g1v2)
     return RawTables(**frames)
 
 
+def newest_categories(spark: SparkSession, root: str, otherwise: DataFrame) -> DataFrame:
+    """Rows of the newest category file with any, as each is the complete list; ``otherwise`` if none was loaded."""
+    delivered = delivered_rows(spark, root, "erp_px_cat_g1v2")
+    newest = delivered.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return otherwise
+    return delivered.where(F.col("batch_id") == newest).select(*RAW_SCHEMAS["erp_px_cat_g1v2"].fieldNames())
+
+
 def warehouse_from_deliveries(
     spark: SparkSession,
     raw: RawTables,
@@ -256,17 +273,14 @@ def warehouse_from_deliveries(
     """
     load_bronze(spark, lines, root, clock)
     full_raw = raw_with_deliveries(spark, raw, root)
-    silver_written = write_and_publish(
-        spark, "silver", SilverTables.clean(full_raw, clock, strict_dates).as_dict(), root, clock.build_id
-    )
-    star = build_star(spark, SilverTables(**silver_written), root, clock, max_broadcast_rows)
+    silver, star = build_silver_and_star(spark, full_raw, root, clock, max_broadcast_rows, strict_dates)
     report_frames = {
         "sales_by_country_category": reports.sales_by_country_category(star, max_broadcast_rows),
         "sales_by_gender_product_line": reports.sales_by_gender_product_line(star, max_broadcast_rows),
         "top_products": reports.top_products(star, max_broadcast_rows=max_broadcast_rows),
     }
     written_reports = write_and_publish(spark, "gold", report_frames, root, clock.build_id)
-    return row_counts(spark, {**silver_written, **star.as_dict(), **written_reports})
+    return row_counts(spark, {**silver.as_dict(), **star.as_dict(), **written_reports})
 
 
 def load_landing_files(

@@ -2,9 +2,9 @@
 
 Each build of a table is written to a folder of its own and only then is the
 catalog table pointed at it.  A rerun therefore replaces a table instead of
-appending to it, a stopped run leaves the published tables untouched, and
-several tables can be switched together once all of them are written, so
-readers never see a mix of two builds.  Earlier build folders are kept; they
+appending to it, and a stopped run leaves the published tables untouched.
+Tables that readers join are switched in one step, so that nobody sees a mix of
+two builds.  Earlier build folders are kept; they
 belong to whoever runs the warehouse to retire.
 """
 
@@ -49,12 +49,50 @@ def publish(spark: SparkSession, layer: str, paths: Mapping[str, str]) -> None:
         point_table(spark, f"{layer}.{name}", path)
 
 
+def publish_together(spark: SparkSession, layer: str, paths: Mapping[str, str], build_id: str, switch: str) -> None:
+    """Make the tables of ``layer`` read the builds at ``paths``, all in one step.
+
+    Builds lie side by side as partitions of ``<name>_builds``.  The readers'
+    tables are views of the build that the one-row table ``switch`` names, so
+    pointing that at a new row switches all of them, and a stop before it none.
+    """
+    create_layers(spark, (layer,))
+    for name, path in paths.items():
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {layer}.{name}_builds ({columns}, build_id STRING) "
+            f"USING parquet PARTITIONED BY (build_id) LOCATION '{path.rsplit('/', 1)[0]}'"
+        )
+        spark.sql(f"ALTER TABLE {layer}.{name}_builds ADD PARTITION (build_id = '{build_id}') LOCATION '{path}'")
+    row_path = f"{next(iter(paths.values()))}-{switch}"
+    spark.range(1).selectExpr(f"'{build_id}' AS build_id").write.parquet(row_path)
+    point_table(spark, f"{layer}.{switch}", row_path)
+    for name in paths:
+        columns = [c for c in spark.table(f"{layer}.{name}_builds").columns if c != "build_id"]
+        spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {layer}.{name} AS SELECT {', '.join(columns)} FROM {layer}.{name}_builds "
+            f"WHERE build_id = (SELECT build_id FROM {layer}.{switch})"
+        )
+
+
+# Beside a table that increments were merged into: the rows to rank against, and the increments merged.
+MERGE_TABLES = ("merge_state", "merge_log")
+
+
 def write_and_publish(
     spark: SparkSession, layer: str, frames: Mapping[str, DataFrame], root: str, build_id: str
 ) -> dict[str, DataFrame]:
-    """Write every frame as a new build, then publish them together; return the written tables."""
+    """Write every frame as a new build, then publish them; return the written tables.
+
+    What was merged into a table before is not in its new build, so the merge
+    tables beside it are taken out of the catalog (their files stay).
+    """
     paths = {name: build_path(root, layer, name, build_id) for name in frames}
     written = {name: write_build(df, paths[name]) for name, df in frames.items()}
+    create_layers(spark, (layer,))
+    for name in frames:
+        for kind in MERGE_TABLES:
+            spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}_{kind}")
     publish(spark, layer, paths)
     return written
 
