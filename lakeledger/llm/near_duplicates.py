@@ -35,6 +35,9 @@ HUBS = 16
 LEAST_PREFIX = 2
 # Sketches estimate similarity with this standard deviation at most; candidates may fall short by four of them.
 SKETCH_ERROR = 0.5 / np.sqrt(TREES * DEPTH)
+# A sketch keeps the two lowest bits of every value, so values that differ still agree in one of four cases.
+CHANCE = 1 / 4
+_SHIFTS = np.array([0, 2, 4, 6], np.uint8)
 # Bits of the filter that leaves out texts without candidates; a fuller filter only lets more texts pass.
 FILTER_BITS = 1 << 26
 
@@ -49,6 +52,16 @@ def signature(members: np.ndarray) -> np.ndarray:
     return (low >> np.uint64(32)).astype(np.uint32)
 
 
+def packed_sketch(values: np.ndarray) -> bytes:
+    """The two lowest bits of every value, four values in a byte."""
+    return np.bitwise_or.reduce((values & 3).astype(np.uint8).reshape(-1, 4) << _SHIFTS, axis=1).tobytes()
+
+
+def unpacked_sketches(packed: np.ndarray) -> np.ndarray:
+    """One row of values from 0 to 3 for each row of packed bytes."""
+    return (packed[:, :, None] >> _SHIFTS & 3).reshape(len(packed), -1)
+
+
 def _signed(size: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed = HashedWords()
@@ -59,7 +72,7 @@ def _signed(size: int):
                 if len(members):
                     values = signature(members)
                     out.append(
-                        (len(members), xxhash.xxh3_128_digest(members), values.astype(">u4").tobytes(), values.astype(np.uint8).tobytes())
+                        (len(members), xxhash.xxh3_128_digest(members), values.astype(">u4").tobytes(), packed_sketch(values))
                     )
                 else:
                     out.append((0, None, None, None))
@@ -84,7 +97,7 @@ def neighbours(prefixes: np.ndarray, sketches: np.ndarray, sizes: np.ndarray, le
         low, high = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
         fit = low >= least * high - 1e-9
         left, right = left[fit], right[fit]
-        alike = (sketches[left] == sketches[right]).mean(axis=1) >= least - 4 * SKETCH_ERROR
+        alike = (sketches[left] == sketches[right]).mean(axis=1) >= least + (1 - least) * CHANCE - 4 * SKETCH_ERROR
         found.append((left[alike], right[alike]))
 
     for step in range(1, min(WINDOW, len(prefixes) - 1) + 1):
@@ -110,7 +123,7 @@ def _candidates(least: float):
             kept = table.slice(max(0, len(table) - WINDOW))  # neighbours of the next batch's first rows
             joined = lambda name: np.frombuffer(b"".join(table[name].to_pylist()), np.uint8).reshape(len(table), -1)
             prefixes = np.column_stack([table["tree"].to_numpy(), joined("path")[:, : 4 * LEAST_PREFIX]])
-            left, right = neighbours(prefixes, joined("sketch"), table["n_shingles"].to_numpy(), least)
+            left, right = neighbours(prefixes, unpacked_sketches(joined("sketch")), table["n_shingles"].to_numpy(), least)
             ids = table["set_id"].combine_chunks()
             a, b = ids.take(pa.array(left)), ids.take(pa.array(right))
             yield pa.RecordBatch.from_arrays([a, b], ["a", "b"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from plain import made_up_text, near_duplicate_groups, passage_hits, words
 from pyspark.sql import functions as F
@@ -158,3 +159,10 @@ def test_empty_tables(spark, copied_docs):
     assert phrase_index.search_phrases(phrase_index.build_phrase_index(none), none.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
     assert mixing.mix_sources(none).count() == 0
     assert sharding.assign_shards(none, 3).count() == 0
+
+
+def test_sketches_survive_packing():
+    values = np.random.default_rng(1).integers(0, 1 << 32, (3, 120), dtype=np.uint32)
+    packed = np.frombuffer(b"".join(near_duplicates.packed_sketch(row) for row in values), np.uint8).reshape(3, -1)
+    assert packed.shape == (3, 30)
+    assert (near_duplicates.unpacked_sketches(packed) == values % 4).all()
