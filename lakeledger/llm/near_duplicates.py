@@ -35,9 +35,9 @@ HUBS = 16
 LEAST_PREFIX = 2
 # Sketches estimate similarity with this standard deviation at most; candidates may fall short by four of them.
 SKETCH_ERROR = 0.5 / np.sqrt(TREES * DEPTH)
-# A sketch keeps the two lowest bits of every value, so values that differ still agree in one of four cases.
-CHANCE = 1 / 4
-_SHIFTS = np.array([0, 2, 4, 6], np.uint8)
+# A sketch keeps the four lowest bits of every value, so values that differ still agree in one of 16 cases.
+CHANCE = 1 / 16
+_SHIFTS = np.array([0, 4], np.uint8)
 # Bits of the filter that leaves out texts without candidates; a fuller filter only lets more texts pass.
 FILTER_BITS = 1 << 26
 
@@ -53,13 +53,13 @@ def signature(members: np.ndarray) -> np.ndarray:
 
 
 def packed_sketch(values: np.ndarray) -> bytes:
-    """The two lowest bits of every value, four values in a byte."""
-    return np.bitwise_or.reduce((values & 3).astype(np.uint8).reshape(-1, 4) << _SHIFTS, axis=1).tobytes()
+    """The four lowest bits of every value, two values in a byte."""
+    return np.bitwise_or.reduce((values & 15).astype(np.uint8).reshape(-1, 2) << _SHIFTS, axis=1).tobytes()
 
 
 def unpacked_sketches(packed: np.ndarray) -> np.ndarray:
-    """One row of values from 0 to 3 for each row of packed bytes."""
-    return (packed[:, :, None] >> _SHIFTS & 3).reshape(len(packed), -1)
+    """One row of values from 0 to 15 for each row of packed bytes."""
+    return (packed[:, :, None] >> _SHIFTS & 15).reshape(len(packed), -1)
 
 
 def _signed(size: int):

@@ -164,5 +164,5 @@ def test_empty_tables(spark, copied_docs):
 def test_sketches_survive_packing():
     values = np.random.default_rng(1).integers(0, 1 << 32, (3, 120), dtype=np.uint32)
     packed = np.frombuffer(b"".join(near_duplicates.packed_sketch(row) for row in values), np.uint8).reshape(3, -1)
-    assert packed.shape == (3, 30)
-    assert (near_duplicates.unpacked_sketches(packed) == values % 4).all()
+    assert packed.shape == (3, 60)
+    assert (near_duplicates.unpacked_sketches(packed) == values % 16).all()
