@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +19,7 @@ from lakeledger.plans.gold import Star
 from lakeledger.plans.silver import SilverTables
 from lakeledger.session import RunClock, warehouse_root
 from lakeledger.sources import extracts
-from lakeledger.sources.catalog import publish, write_and_publish
+from lakeledger.sources.catalog import publish_growing, write_and_publish
 from lakeledger.sources.raw import RawTables, read_extract_lines, read_raw_table
 from lakeledger.streaming import deliveries as streaming_deliveries
 from lakeledger.streaming import sales as streaming_sales
@@ -334,11 +333,12 @@ def warehouse_from_deliveries(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-# Streams.  Each run streams the source table into fresh output and checkpoint
-# folders, processes everything available, stops and returns what it wrote.
+# Streams.  Each keeps its output and its progress in a folder of its own in the
+# source's warehouse.  A run processes what arrived since the last one, stops and
+# returns all that the stream has written so far.
 
-def _stream_run_folder(spark: SparkSession, source_dir: str, name: str) -> str:
-    return f"{warehouse_for(spark, source_dir)}/streams/{name}/{uuid.uuid4().hex}"
+def _stream_folder(spark: SparkSession, source_dir: str, name: str) -> str:
+    return f"{warehouse_for(spark, source_dir)}/streams/{name}"
 
 
 def _sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -346,38 +346,54 @@ def _sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return streaming_sales.table_stream(spark, path, "crm_sales_details")
 
 
+def _append_stream(spark: SparkSession, stream: DataFrame, folder: str, layer: str, table: str) -> DataFrame:
+    """Append what arrived to ``layer.table``, which shows every micro-batch as soon as it is written."""
+    publish_growing(spark, layer, table, f"{folder}/{table}", stream.schema)
+    streaming_sales.append_to_files(stream, f"{folder}/{table}", f"{folder}/checkpoint").awaitTermination()
+    spark.catalog.refreshTable(f"{layer}.{table}")
+    return spark.read.parquet(f"{folder}/{table}")
+
+
 def stream_clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean order lines as they arrive and append them to silver sales."""
-    run = _stream_run_folder(spark, source_dir, "clean_sales")
+    """Clean order lines as they arrive and append them to silver sales.
+
+    ``silver.crm_sales_details`` then shows the lines of the stream, until a batch build replaces them.
+    """
     cleaned = streaming_sales.clean_sales_stream(_sales_stream(spark, source_dir))
-    streaming_sales.append_to_files(cleaned, f"{run}/crm_sales_details", f"{run}/checkpoint").awaitTermination()
-    publish(spark, "silver", {"crm_sales_details": f"{run}/crm_sales_details"})
-    return spark.read.parquet(f"{run}/crm_sales_details")
+    folder = _stream_folder(spark, source_dir, "clean_sales")
+    return _append_stream(spark, cleaned, folder, "silver", "crm_sales_details")
 
 
 def stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Turn arriving order lines into fact rows against dimensions fixed for the run."""
-    run = _stream_run_folder(spark, source_dir, "fact_sales")
-    star = _star(spark, source_dir)
+    """Turn arriving order lines into fact rows against the dimensions of the stream's first run.
+
+    They are appended to ``gold.arriving_fact_sales``: a batch build numbers its dimensions
+    anew, so its fact table can't take rows with the keys of earlier ones.
+    """
+    folder = _stream_folder(spark, source_dir, "fact_sales")
+    star = streaming_sales.fixed_dimensions(spark, f"{folder}/dimensions", lambda: _star(spark, source_dir))
     facts = streaming_sales.fact_stream(_sales_stream(spark, source_dir), star)
-    streaming_sales.append_to_files(facts, f"{run}/fact_sales", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/fact_sales")
+    return _append_stream(spark, facts, folder, "gold", "arriving_fact_sales")
 
 
 def stream_sales_by_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running sales totals by country and category, republished after every micro-batch."""
-    run = _stream_run_folder(spark, source_dir, "sales_by_country_category")
+    folder = _stream_folder(spark, source_dir, "sales_by_country_category")
     star = _report_star(spark, source_dir)
     totals = streaming_sales.country_category_totals_stream(_sales_stream(spark, source_dir), star)
-    streaming_sales.publish_totals(totals, f"{run}/totals", f"{run}/checkpoint").awaitTermination()
-    return streaming_sales.latest_totals(spark, f"{run}/totals")
+    streaming_sales.publish_totals(totals, f"{folder}/totals", f"{folder}/checkpoint").awaitTermination()
+    return streaming_sales.latest_totals(spark, f"{folder}/totals")
 
 
 def stream_load_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load CSV deliveries into the raw tables as they arrive; counts per delivery and file."""
-    run = _stream_run_folder(spark, source_dir, "load_deliveries")
+    """Load CSV deliveries into the raw tables as they arrive; counts per delivery and file.
+
+    The tables are those of :func:`load_bronze`, and neither job loads what the other did.
+    """
+    root = warehouse_for(spark, source_dir)
     lines = streaming_deliveries.delivery_stream(
         spark, streaming_sales.exact_path_glob(f"{source_dir.rstrip('/')}/extract_lines.parquet")
     )
-    streaming_deliveries.load_deliveries_stream(spark, lines, f"{run}/warehouse", f"{run}/checkpoint").awaitTermination()
-    return warehouse.load_log(spark, f"{run}/warehouse").select("batch_id", "file_name", "rows_loaded", "rows_rejected")
+    checkpoint = f"{_stream_folder(spark, source_dir, 'load_deliveries')}/checkpoint"
+    streaming_deliveries.load_deliveries_stream(spark, lines, root, checkpoint).awaitTermination()
+    return warehouse.load_log(spark, root).select("batch_id", "file_name", "rows_loaded", "rows_rejected")

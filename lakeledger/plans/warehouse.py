@@ -8,7 +8,6 @@ fact are exactly those readers find in the dimensions.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from lakeledger.sources.catalog import (
     build_path,
     create_layers,
     publish_together,
+    read_if_exists,
     register_partitioned,
     row_counts,
     write_and_publish,
@@ -110,16 +110,6 @@ def _write_load(df: DataFrame, path: str, load_id: str, partitions: tuple[str, .
     df.write.partitionBy(*partitions).parquet(f"{path}/load_id={load_id}")
 
 
-def _read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a table folder; before the first load it does not exist yet and reads as empty."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], schema)
-        raise
-
-
 LOAD_LOG_SCHEMA = (
     "attempt INT, rows_loaded BIGINT, rows_rejected BIGINT, status STRING, load_id STRING, batch_id BIGINT, file_name STRING"
 )
@@ -142,7 +132,7 @@ def load_log(spark: SparkSession, root: str) -> DataFrame:
     load that succeeded counts before any that failed, and of failed attempts
     the last counts.  ``failed_attempts`` are those before the loaded one, or all.
     """
-    logged = _read_if_exists(spark, load_log_path(root), LOAD_LOG_SCHEMA)
+    logged = read_if_exists(spark, load_log_path(root), LOAD_LOG_SCHEMA)
     failed = F.col("status") != "loaded"
     rank = F.struct(failed, F.when(failed, -F.col("attempt")), "load_id")
     entry = F.struct("attempt", "rows_loaded", "rows_rejected", "status", "load_id")
@@ -153,7 +143,7 @@ def load_log(spark: SparkSession, root: str) -> DataFrame:
 
 def delivered_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
     """All rows loaded from deliveries into the raw table ``table``."""
-    rows = _read_if_exists(spark, delivery_table_path(root, table), delivered_columns_ddl(table))
+    rows = read_if_exists(spark, delivery_table_path(root, table), delivered_columns_ddl(table))
     counting = load_log(spark, root).where((F.col("status") == "loaded") & (F.col("file_name") == SOURCE_FILES[table]))
     return rows.join(counting.select("load_id", "batch_id"), ["load_id", "batch_id"], "left_semi").drop("load_id")
 
@@ -186,7 +176,7 @@ def load_bronze(
     create_layers(spark)
     if "attempt" not in lines.columns:
         lines = lines.withColumn("attempt", F.lit(1))
-    logged = _read_if_exists(spark, load_log_path(root), LOAD_LOG_SCHEMA)
+    logged = read_if_exists(spark, load_log_path(root), LOAD_LOG_SCHEMA)
     new_lines = lines.join(logged.where("status = 'loaded'"), list(BY_DELIVERY_FILE), "left_anti")
     if not retry_failed:
         new_lines = new_lines.join(logged.where("status = 'failed'"), list(FILE_ATTEMPT), "left_anti")

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -42,6 +44,24 @@ def write_build(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table folder; before the first write it does not exist yet and reads as empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def publish_growing(spark: SparkSession, layer: str, name: str, path: str, schema: StructType) -> None:
+    """Make ``layer.name`` read the folder ``path`` that a stream appends to, which may still be empty."""
+    create_layers(spark, (layer,))
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {layer}.{name} ({columns}) USING parquet LOCATION '{path}'")
+    point_table(spark, f"{layer}.{name}", path)
+
+
 def publish(spark: SparkSession, layer: str, paths: Mapping[str, str]) -> None:
     """Point the catalog tables of ``layer`` at already written builds, all together."""
     create_layers(spark, (layer,))

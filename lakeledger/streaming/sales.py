@@ -10,6 +10,8 @@ micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,8 @@ from lakeledger.functions.text import match_key
 from lakeledger.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from lakeledger.plans.gold import FACT_COLUMNS, Star
 from lakeledger.plans.silver import clean_sales_columns
+from lakeledger.session import RunClock
+from lakeledger.sources.catalog import build_path, read_if_exists, write_build
 from lakeledger.sources.schemas import RAW_SCHEMAS
 
 
@@ -40,6 +44,29 @@ def clean_sales_stream(raw_sales: DataFrame) -> DataFrame:
     return raw_sales.select(*clean_sales_columns(), F.localtimestamp().alias("dwh_create_date"))
 
 
+def fixed_dimensions(spark: SparkSession, folder: str, build: Callable[[], Star]) -> Star:
+    """The dimensions that a fact stream looks its keys up in, kept in ``folder``.
+
+    They are built and written when the stream first runs.  Restarts read them
+    again, so that all its facts carry keys of the same dimensions.  A one-row
+    table written last names them: a first run that stops before has no effect.
+    """
+    def named() -> str | None:
+        return read_if_exists(spark, f"{folder}/current", "build_id STRING").agg(F.min("build_id")).first()[0]
+
+    build_id = named()
+    if build_id is None:
+        star, build_id = build(), RunClock.now().build_id
+        for name in ("dim_customers", "dim_products"):
+            write_build(getattr(star, name), build_path(folder, "gold", name, build_id))
+        spark.range(1).select(F.lit(build_id).alias("build_id")).write.mode("append").parquet(f"{folder}/current")
+        build_id = named()
+    customers, products = (
+        spark.read.parquet(build_path(folder, "gold", name, build_id)) for name in ("dim_customers", "dim_products")
+    )
+    return Star(dim_customers=customers, dim_products=products, fact_sales=None)
+
+
 def fact_stream(
     raw_sales: DataFrame, star: Star, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:

@@ -123,3 +123,26 @@ def test_delivery_stream_loads_each_delivery_once(spark, data_root, scratch_dir)
     loaded = warehouse.delivered_rows(spark, f"{run}/warehouse", "crm_sales_details").count()
     accepted = log.where(F.col("file_name") == "source_crm/sales_details.csv").agg(F.sum("rows_loaded")).first()[0]
     assert loaded == accepted
+
+
+def test_stream_jobs_go_on_where_they_stopped(spark, data_root, scratch_dir):
+    source = f"{scratch_dir}/source-{uuid.uuid4().hex}"
+    os.symlink(f"{data_root}/sf0.001", source)
+    batch_jobs = {
+        jobs.stream_clean_sales: (jobs.clean_sales, "silver.crm_sales_details"),
+        jobs.stream_fact_sales: (jobs.fact_sales, "gold.arriving_fact_sales"),
+        jobs.stream_sales_by_country_category: (jobs.sales_by_country_category, None),
+        jobs.stream_load_deliveries: (jobs.load_bronze, None),
+    }
+    for job, (batch_job, table) in batch_jobs.items():
+        first, cols = rows_of_spark(job(spark, source))
+        again, _ = rows_of_spark(job(spark, source))
+        assert_same_rows(again, first)
+        if table:
+            assert_same_rows(rows_of_spark(spark.table(table).select(*cols))[0], first)
+        own = [c for c in cols if c != "dwh_create_date"]
+        assert_same_rows(
+            rows_of_spark(job(spark, source).select(*own))[0], rows_of_spark(batch_job(spark, source).select(*own))[0]
+        )
+    accepted = warehouse.load_log(spark, jobs.warehouse_for(spark, source)).agg(F.sum("rows_loaded")).first()[0]
+    assert sum(spark.table(f"bronze.{name}").count() for name in RawTables.read(spark, source).as_dict()) == accepted
