@@ -349,7 +349,9 @@ def _sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def _append_stream(spark: SparkSession, stream: DataFrame, folder: str, layer: str, table: str) -> DataFrame:
     """Append what arrived to ``layer.table``, which shows every micro-batch as soon as it is written."""
     publish_growing(spark, layer, table, f"{folder}/{table}", stream.schema)
-    streaming_sales.append_to_files(stream, f"{folder}/{table}", f"{folder}/checkpoint").awaitTermination()
+    streaming_sales.run_to_end(
+        lambda: streaming_sales.append_to_files(stream, f"{folder}/{table}", f"{folder}/checkpoint")
+    )
     spark.catalog.refreshTable(f"{layer}.{table}")
     return spark.read.parquet(f"{folder}/{table}")
 
@@ -381,7 +383,9 @@ def stream_sales_by_country_category(spark: SparkSession, source_dir: str) -> Da
     folder = _stream_folder(spark, source_dir, "sales_by_country_category")
     star = _report_star(spark, source_dir)
     totals = streaming_sales.country_category_totals_stream(_sales_stream(spark, source_dir), star)
-    streaming_sales.publish_totals(totals, f"{folder}/totals", f"{folder}/checkpoint").awaitTermination()
+    streaming_sales.run_to_end(
+        lambda: streaming_sales.publish_totals(totals, f"{folder}/totals", f"{folder}/checkpoint")
+    )
     return streaming_sales.latest_totals(spark, f"{folder}/totals")
 
 
@@ -395,5 +399,5 @@ def stream_load_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, streaming_sales.exact_path_glob(f"{source_dir.rstrip('/')}/extract_lines.parquet")
     )
     checkpoint = f"{_stream_folder(spark, source_dir, 'load_deliveries')}/checkpoint"
-    streaming_deliveries.load_deliveries_stream(spark, lines, root, checkpoint).awaitTermination()
+    streaming_sales.run_to_end(lambda: streaming_deliveries.load_deliveries_stream(spark, lines, root, checkpoint))
     return warehouse.load_log(spark, root).select("batch_id", "file_name", "rows_loaded", "rows_rejected")

@@ -10,8 +10,12 @@ micro-batch.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +29,26 @@ from lakeledger.sources.catalog import build_path, read_if_exists, write_build
 from lakeledger.sources.schemas import RAW_SCHEMAS
 
 
+# What Spark reports where another run of the same stream has taken the same step first.
+TAKEN = ("CONCURRENT_STREAM_LOG_UPDATE", "Race while writing batch", "SparkConcurrentModificationException")
+
+
+def run_to_end(start: Callable[[], StreamingQuery], tries: int = 10) -> None:
+    """Process all the input there is, also while another run of the same stream does.
+
+    Spark lets only one of them commit a micro-batch and stops the other, which
+    starts again here from what is committed.
+    """
+    for left in reversed(range(tries)):
+        try:
+            start().awaitTermination()
+            return
+        except (StreamingQueryException, Py4JJavaError) as err:
+            if not left or not any(sign in str(err) for sign in TAKEN):
+                raise
+            time.sleep(1)
+
+
 def exact_path_glob(path: str) -> str:
     """A glob matching exactly ``path``, so that a single file can feed a stream."""
     path = path.rstrip("/")
@@ -121,14 +145,14 @@ def append_to_files(stream: DataFrame, target: str, checkpoint: str, available_n
 
 
 def publish_totals(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the totals in the state store and rewrite ``target/v<batch>`` after every micro-batch.
+    """Keep the totals in the state store and write them to a new ``target/v<batch>-...`` after every micro-batch.
 
-    Readers take the newest complete version; a replayed micro-batch rewrites
-    its own version with the same totals.
+    Readers take the newest version; a replayed micro-batch writes another
+    version with the same totals.
     """
 
     def write_version(totals: DataFrame, batch_id: int) -> None:
-        totals.write.mode("overwrite").parquet(f"{target}/v{batch_id:012d}")
+        totals.write.parquet(f"{target}/v{batch_id:012d}-{uuid.uuid4().hex}")
 
     writer = stream.writeStream.outputMode("complete").foreachBatch(write_version)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -143,7 +167,7 @@ def latest_totals(spark: SparkSession, target: str) -> DataFrame:
     largest name; finding it reads only file paths.
     """
     paths = spark.read.parquet(f"{target}/v*").select(F.col("_metadata.file_path").alias("_file"))
-    newest = paths.agg(F.max(F.regexp_extract("_file", r"/(v\d+)/", 1)).alias("v")).first()["v"]
+    newest = paths.agg(F.max(F.regexp_extract("_file", r"/(v\d+-\w+)/", 1)).alias("v")).first()["v"]
     if not newest:
         return spark.createDataFrame([], "country STRING, category STRING, total_sales BIGINT")
     return spark.read.parquet(f"{target}/{newest}")

@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lakeledger import jobs
@@ -125,6 +127,20 @@ def test_delivery_stream_loads_each_delivery_once(spark, data_root, scratch_dir)
     assert loaded == accepted
 
 
+def test_a_run_goes_on_after_losing_a_step_to_another_run():
+    errors = [StreamingQueryException("Race while writing batch 0"), None, StreamingQueryException("disk full")]
+
+    class Query:
+        def awaitTermination(self):
+            if error := errors.pop(0):
+                raise error
+
+    sales.run_to_end(Query)
+    assert len(errors) == 1
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        sales.run_to_end(Query)
+
+
 def test_stream_jobs_go_on_where_they_stopped(spark, data_root, scratch_dir):
     source = f"{scratch_dir}/source-{uuid.uuid4().hex}"
     os.symlink(f"{data_root}/sf0.001", source)
