@@ -7,7 +7,7 @@ stand together.  Neighbours in an order are candidates.  In sparse regions they
 share few values and in dense ones many, so the depth adapts to the region.
 Where more sets share a prefix than a window holds, those closest to what most
 of them have in common are candidates for all of them as well: a text from which
-thousands were copied is found by each copy.  Candidates whose sketches are too
+any number were copied is found by each copy.  Candidates whose sketches are too
 far apart are dropped, the rest are confirmed on their full sets.
 """
 
@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ WINDOW = 4
 HUBS = 16
 # Shared leading values that make two sets neighbours.
 LEAST_PREFIX = 2
+# Parts that the rows of a region are dealt to when they meet its hubs.
+SALTS = 16
 # Sketches estimate similarity with this standard deviation at most; candidates may fall short by four of them.
 SKETCH_ERROR = 0.5 / np.sqrt(TREES * DEPTH)
 # A sketch keeps the four lowest bits of every value, so values that differ still agree in one of 16 cases.
@@ -85,6 +88,19 @@ def _signed(size: int):
     return run
 
 
+def hubs(sketches: np.ndarray) -> np.ndarray:
+    """Positions of the sketches closest to what most of them have in common."""
+    common = np.array([np.bincount(column).argmax() for column in sketches.T], np.uint8)
+    return np.argsort(-(sketches == common).sum(axis=1), kind="stable")[:HUBS]
+
+
+def fitting(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], least: float) -> np.ndarray:
+    """Which pairs of (sketch, set size) may be as similar as ``least``."""
+    low, high = np.minimum(left[1], right[1]), np.maximum(left[1], right[1])
+    alike = (left[0] == right[0]).mean(axis=1) >= least + (1 - least) * CHANCE - 4 * SKETCH_ERROR
+    return alike & (low >= least * high - 1e-9)
+
+
 def neighbours(prefixes: np.ndarray, sketches: np.ndarray, sizes: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Positions of candidate pairs among sets sorted by signature; pairs have equal rows in ``prefixes``.
 
@@ -94,11 +110,8 @@ def neighbours(prefixes: np.ndarray, sketches: np.ndarray, sizes: np.ndarray, le
     found: list[tuple[np.ndarray, np.ndarray]] = []
 
     def compare(left: np.ndarray, right: np.ndarray) -> None:
-        low, high = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
-        fit = low >= least * high - 1e-9
-        left, right = left[fit], right[fit]
-        alike = (sketches[left] == sketches[right]).mean(axis=1) >= least + (1 - least) * CHANCE - 4 * SKETCH_ERROR
-        found.append((left[alike], right[alike]))
+        fit = fitting((sketches[left], sizes[left]), (sketches[right], sizes[right]), least)
+        found.append((left[fit], right[fit]))
 
     for step in range(1, min(WINDOW, len(prefixes) - 1) + 1):
         left = np.flatnonzero(region[:-step] == region[step:])
@@ -106,31 +119,98 @@ def neighbours(prefixes: np.ndarray, sketches: np.ndarray, sizes: np.ndarray, le
     starts = np.flatnonzero(np.diff(region, prepend=-1))
     ends = np.append(starts[1:], len(region))
     for start, end in zip(starts[ends - starts > WINDOW + 1], ends[ends - starts > WINDOW + 1], strict=True):
-        own = sketches[start:end]
-        common = np.array([np.bincount(column).argmax() for column in own.T], np.uint8)
         rows = np.arange(start, end)
-        for hub in start + np.argsort(-(own == common).sum(axis=1), kind="stable")[:HUBS]:
+        for hub in start + hubs(sketches[start:end]):
             compare(rows[rows != hub], np.full(end - start - 1, hub))
     return tuple(np.concatenate(side) for side in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 2
 
 
+def _bytes_of(column: pa.ChunkedArray) -> np.ndarray:
+    """One row of bytes for each of the equally long values."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
 def _candidates(least: float):
+    """Candidate pairs (a, b), and hubs ``a`` of those regions that may go on in another batch or partition."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: pa.Table | None = None
+        kept, piece = None, TaskContext.get().partitionId() << 33
         for batch in filter(len, batches):
             table = pa.Table.from_batches([batch])
             table = pa.concat_tables([kept, table]).combine_chunks() if kept is not None else table
+            first, piece = len(table) - len(batch), piece + 1
             kept = table.slice(max(0, len(table) - WINDOW))  # neighbours of the next batch's first rows
-            joined = lambda name: np.frombuffer(b"".join(table[name].to_pylist()), np.uint8).reshape(len(table), -1)
-            prefixes = np.column_stack([table["tree"].to_numpy(), joined("path")[:, : 4 * LEAST_PREFIX]])
-            left, right = neighbours(prefixes, unpacked_sketches(joined("sketch")), table["n_shingles"].to_numpy(), least)
+            prefixes = np.column_stack([table["tree"].to_numpy(), _bytes_of(table["path"])[:, : 4 * LEAST_PREFIX]])
+            sketches = unpacked_sketches(_bytes_of(table["sketch"]))
+            left, right = neighbours(prefixes, sketches, table["n_shingles"].to_numpy(), least)
             ids = table["set_id"].combine_chunks()
-            a, b = ids.take(pa.array(left)), ids.take(pa.array(right))
-            yield pa.RecordBatch.from_arrays([a, b], ["a", "b"])
+            yield pa.RecordBatch.from_pydict({"a": ids.take(pa.array(left)), "b": ids.take(pa.array(right))} | _no_hubs(len(left)))
+            ends = {len(table) - 1} if first and (prefixes[first] != prefixes[first - 1]).any() else {first, len(table) - 1}
+            for region in {prefixes[end].tobytes(): prefixes[end] for end in ends}.values():
+                rows = first + np.flatnonzero((prefixes[first:] == region).all(axis=1))
+                some = table.take(pa.array(rows[hubs(sketches[rows])]))
+                yield pa.RecordBatch.from_pydict({
+                    "a": some["set_id"].combine_chunks(), "b": pa.nulls(len(some), pa.binary()),
+                    "region": pa.array([_region(*row) for row in zip(some["tree"].to_pylist(), some["path"].to_pylist(), strict=True)]),
+                    "piece": pa.array([piece] * len(some), pa.int64()),
+                    "n_shingles": some["n_shingles"].combine_chunks(), "sketch": some["sketch"].combine_chunks(),
+                })
+
+    return run
+
+
+def _region(tree: int, path: bytes) -> bytes:
+    return b"%02d" % tree + path[: 4 * LEAST_PREFIX]
+
+
+def _no_hubs(n: int) -> dict[str, pa.Array]:
+    types = {"region": pa.binary(), "piece": pa.int64(), "n_shingles": pa.int64(), "sketch": pa.binary()}
+    return {name: pa.nulls(n, kind) for name, kind in types.items()}
+
+
+def _hubs_of_region(table: pa.Table) -> pa.Table:
+    """The hubs of all pieces of a region, from those of each; none if it has one piece."""
+    if len(set(table["piece"].to_pylist())) < 2:
+        table = table.slice(0, 0)
+    else:
+        table = table.take(pa.array(hubs(unpacked_sketches(_bytes_of(table["sketch"])))))
+    return table.select(["region", "a", "n_shingles", "sketch"])
+
+
+def _hub_pairs(least: float):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, len(whole), 1024):
+                batch = whole.slice(start, 1024)
+                rows = np.repeat(np.arange(len(batch)), batch["hubs"].value_lengths().to_numpy())
+                b, sizes, sketches = batch["hubs"].flatten().flatten()
+                own = unpacked_sketches(_bytes_of(batch["sketch"]))[rows], batch["n_shingles"].to_numpy()[rows]
+                fit = pa.array(fitting(own, (unpacked_sketches(_bytes_of(sketches)), sizes.to_numpy()), least))
+                yield pa.RecordBatch.from_arrays([batch["a"].take(pa.array(rows)).filter(fit), b.filter(fit)], ["a", "b"])
 
     return run
 
 
+def hub_pairs(orders: DataFrame, found: DataFrame, least: float) -> DataFrame:
+    """Candidate pairs of the sets in regions of several pieces with the hubs of the whole region."""
+    of_regions = staged(
+        found.where("b is null").select("region", "piece", "a", "n_shingles", "sketch").groupBy("region")
+        .applyInArrow(_hubs_of_region, "region binary, a binary, n_shingles long, sketch binary"),
+        "hubs",
+    )
+    of_regions = (
+        of_regions.groupBy("region").agg(F.collect_list(F.struct("a", "n_shingles", "sketch")).alias("hubs"))
+        .select("region", "hubs", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    )
+    rows = orders.select(
+        F.expr(f"concat(cast(lpad(cast(tree as string), 2, '0') as binary), substring(path, 1, {4 * LEAST_PREFIX}))").alias("region"),
+        F.pmod(F.xxhash64("set_id"), F.lit(SALTS)).cast("int").alias("salt"),
+        F.col("set_id").alias("a"), "n_shingles", "sketch",
+    )
+    met = rows.join(of_regions, ["region", "salt"]).select("a", "n_shingles", "sketch", "hubs")
+    return met.mapInArrow(_hub_pairs(least), "a binary, b binary").where("a <> b")
+
+
 def _sets_of(size: int, filter_bytes: bytes):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed, wanted = HashedWords(), np.frombuffer(filter_bytes, np.uint8)
@@ -167,33 +247,38 @@ def _bit_of(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
 
 
-def near_duplicate_links(docs: DataFrame, signed: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of distinct shingle sets that are alike enough; few of those within a crowd of copies."""
-    one_each = signed.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min_by(F.struct("n_shingles", "path", "sketch"), "id").alias("s"), F.min("id").alias("id")
+def _members_of(docs: DataFrame, named: DataFrame, size: int) -> DataFrame:
+    """The full shingle set of every ``set_id`` in ``named``, whose ``id`` is that of a document; some others may come along."""
+    sets = (
+        docs.select(_bit_of("id").alias("bit"), "text")
+        .mapInArrow(_sets_of(size, _filter_of(named)), "set_id binary, members array<long>")
+        .groupBy("set_id")
+        .agg(F.any_value("members").alias("members"))
     )
-    one_each = staged(one_each.select("set_id", "id", "s.*"), "distinct-sets")
+    return staged(sets, "candidate-sets")
+
+
+def near_duplicate_links(docs: DataFrame, one_each: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of distinct shingle sets that are alike enough; few of those within a crowd of copies."""
     width = DEPTH * 4
     orders = one_each.select(
         F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "set_id", "n_shingles", "path", "sketch"
     ).withColumn("path", F.expr(f"substring(path, tree * {width} + 1, {width})"))
     keys = ["tree", "path", "set_id"]
-    pairs = staged(
+    found = staged(
         orders.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
-        .mapInArrow(_candidates(percent / 100), "a binary, b binary")
+        .mapInArrow(_candidates(percent / 100), "a binary, b binary, region binary, piece long, n_shingles long, sketch binary"),
+        "candidates",
+    )
+    pairs = staged(
+        found.where("b is not null").select("a", "b").unionByName(hub_pairs(orders, found, percent / 100))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct(),
         "candidate-pairs",
     )
     named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(one_each.select("set_id", "id"), "set_id")
-    sets = (
-        docs.select(_bit_of("id").alias("bit"), "text")
-        .mapInArrow(_sets_of(size, _filter_of(named)), "set_id binary, members array<long>")
-        .groupBy("set_id")
-        .agg(F.any_value("members").alias("members"))
-    )
-    sets = staged(sets, "candidate-sets")
+    sets = _members_of(docs, named, size)
     left = sets.select(F.col("set_id").alias("a"), F.col("members").alias("of_a"))
     right = sets.select(F.col("set_id").alias("b"), F.col("members").alias("of_b"))
     both = pairs.join(right, "b").join(left, "a").withColumn("shared", F.size(F.array_intersect("of_a", "of_b")).cast("long"))
@@ -216,10 +301,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", shingle_words: i
     signed = staged(
         docs.mapInArrow(_signed(shingle_words), f"id {id_type}, n_shingles long, set_id binary, path binary, sketch binary"), "signatures"
     )
-    groups = connected_components(near_duplicate_links(docs, signed, shingle_words, percent), "a", "b")
-    lowest = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("low"))
-    grouped = lowest.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "set_id", "low", F.coalesce("component", "set_id").alias("component")
+    one_each = signed.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min_by(F.struct("n_shingles", "path", "sketch"), "id").alias("s"), F.min("id").alias("id")
+    )
+    one_each = staged(one_each.select("set_id", "id", "s.*"), "distinct-sets")
+    groups = connected_components(near_duplicate_links(docs, one_each, shingle_words, percent), "a", "b")
+    grouped = one_each.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "set_id", F.col("id").alias("low"), F.coalesce("component", "set_id").alias("component")
     )
     component = grouped.groupBy("component").agg(F.min("low").alias("component_id"))
     found = staged(grouped.join(component, "component").select("set_id", "component_id"), "components")

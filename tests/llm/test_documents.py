@@ -17,6 +17,14 @@ def by_id(df, *columns):
     return {row.doc_id: tuple(row[c] for c in columns) for row in df.collect()}
 
 
+def changed(first, places, rng):
+    """The text with new words at some places not changed before, too far apart to share a run of four words."""
+    own = list(first)
+    for i in rng.sample([i for i in range(4, 196, 8) if not own[i].startswith("changed")], places):
+        own[i] = f"changed{rng.randint(0, 10**9)}"
+    return " ".join(own)
+
+
 @pytest.mark.parametrize("size", [4, 5])
 def test_near_duplicates_match_all_pairs(copied_docs, size):
     found = near_duplicates.near_duplicates(copied_docs, shingle_words=size)
@@ -47,6 +55,20 @@ def test_crowd_around_one_text(spark):
     assert near_duplicates.near_duplicates(docs, shingle_words=4).where("component_id <> 0").count() == 0
 
 
+def test_crowd_larger_than_a_batch(spark):
+    """However the rows are cut into batches and partitions, each copy meets the text it was made from."""
+    rng = random.Random(9)
+    first = made_up_text(rng, 200).split()
+    docs = spark.createDataFrame(list(enumerate([" ".join(first), *(changed(first, 4, rng) for _ in range(600))])), "doc_id long, text string")
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, 10)
+    try:
+        assert near_duplicates.near_duplicates(docs, shingle_words=4).where("component_id <> 0").count() == 0
+    finally:
+        spark.conf.set(batch, before)
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 200), (5, 4), (139, 300)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
