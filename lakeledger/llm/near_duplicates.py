@@ -9,6 +9,10 @@ Where more sets share a prefix than a window holds, those closest to what most
 of them have in common are candidates for all of them as well: a text from which
 any number were copied is found by each copy.  Candidates whose sketches are too
 far apart are dropped, the rest are confirmed on their full sets.
+
+Sets that share a longer prefix with more others than a window holds, and are not
+all in one group by then, are at last compared in full with all of those outside
+their own group, block by block.
 """
 
 from __future__ import annotations
@@ -34,6 +38,12 @@ WINDOW = 4
 HUBS = 16
 # Shared leading values that make two sets neighbours.
 LEAST_PREFIX = 2
+# Shared leading values after which sets of different groups are all compared; sets that are
+# 80 % alike share them in at least one order but for 3 cases in a million.
+FULL_PREFIX = 4
+# Shingles on either side of a block of such comparisons; each set counts as SET_COST more.
+BLOCK_SHINGLES = 1 << 18
+SET_COST = 256
 # Parts that the rows of a region are dealt to when they meet its hubs.
 SALTS = 16
 # Sketches estimate similarity with this standard deviation at most; candidates may fall short by four of them.
@@ -285,6 +295,77 @@ def near_duplicate_links(docs: DataFrame, one_each: DataFrame, size: int, percen
     return both.where(100 * F.col("shared") >= percent * (F.size("of_a") + F.size("of_b") - F.col("shared"))).select("a", "b")
 
 
+def shared_members(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many members each set on the left shares with each on the right."""
+    flat = [np.concatenate(side) for side in (left, right)]
+    owner = [np.repeat(np.arange(len(side)), [len(x) for x in side]) for side in (left, right)]
+    common = np.intersect1d(*map(np.unique, flat), assume_unique=True)
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(common), 2048):
+        part, ones = common[start : start + 2048], []
+        for members, of in zip(flat, owner, strict=True):
+            at = np.minimum(np.searchsorted(part, members), len(part) - 1)
+            held = part[at] == members
+            ones.append(np.zeros((of[-1] + 1, len(part)), np.float32))
+            ones[-1][of[held], at[held]] = 1
+        shared += ones[0] @ ones[1].T
+    return shared.astype(np.int64)
+
+
+def _links_of_block(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        """One link for every two groups that have one in this block."""
+        on_left = table["on_left"].to_numpy()
+        sides = [table.filter(pa.array(on_left)), table.filter(pa.array(~on_left))]
+        pairs = np.zeros((2, 0), int)
+        if all(map(len, sides)):
+            members = [[row.values.to_numpy() for row in side["members"]] for side in sides]
+            sizes = [np.array([len(x) for x in side]) for side in members]
+            shared = shared_members(*members)
+            pairs = np.array(np.nonzero(100 * shared >= percent * (sizes[0][:, None] + sizes[1] - shared)))
+        a, b = (side["component"].take(pa.array(at)).to_pylist() for side, at in zip(sides, pairs, strict=True))
+        links = sorted({(min(x, y), max(x, y)) for x, y in zip(a, b, strict=True) if x != y})
+        return pa.table({"a": pa.array([x for x, _ in links], pa.binary()), "b": pa.array([y for _, y in links], pa.binary())})
+
+    return run
+
+
+def links_between_groups(docs: DataFrame, grouped: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) of components in ``grouped`` whose sets stand in regions too crowded for a window.
+
+    The sets of a region's largest component are compared with all others, but
+    not with each other, so a crowd of copies in one group costs little.
+    """
+    places = grouped.select(
+        F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "set_id", "id", "component", "path",
+        (F.col("n_shingles") + SET_COST).alias("cost"),
+    ).select(F.expr(f"xxhash64(tree, substring(path, tree * {DEPTH * 4} + 1, {4 * FULL_PREFIX}))").alias("region"), "set_id", "id", "component", "cost")
+    group = F.xxhash64("component")
+    crowded = places.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min(group).alias("low"), F.max(group).alias("high"))
+    crowded = staged(crowded.where((F.col("n") > WINDOW + 1) & (F.col("low") != F.col("high"))).select("region"), "crowded-regions")
+    places = staged(places.join(crowded, "region"), "crowded-places")
+    blocks = lambda cost: F.ceil(cost / BLOCK_SHINGLES).cast("int")
+    largest = (
+        places.groupBy("region", "component").agg(F.sum("cost").alias("cost")).groupBy("region")
+        .agg(F.max_by("component", "cost").alias("largest"), F.max("cost").alias("most"), F.sum("cost").alias("all"))
+        .select("region", "largest", blocks(F.col("most")).alias("of_largest"), blocks(F.col("all") - F.col("most")).alias("others"))
+    )
+    dealt = F.xxhash64("set_id")
+    block = F.when(F.col("component") == F.col("largest"), F.col("others") + F.pmod(dealt, "of_largest")).otherwise(F.pmod(dealt, "others"))
+    met = places.join(largest, "region").withColumn("block", block.cast("int")).select(
+        "region", "set_id", "component",
+        F.explode(F.expr("""concat(
+            transform(sequence(0, least(block, others - 1)), i -> struct(i as i, block as j, false as on_left)),
+            if(block < others, transform(sequence(block, others + of_largest - 1), j -> struct(block as i, j as j, true as on_left)), array())
+        )""")).alias("at"),
+    )
+    members = _members_of(docs, places.select("set_id", "id").distinct(), size)
+    return (
+        met.select("region", "set_id", "component", "at.*").join(members, "set_id")
+        .groupBy("region", "i", "j").applyInArrow(_links_of_block(percent), "a binary, b binary")
+    )
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: its id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -306,8 +387,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", shingle_words: i
     )
     one_each = staged(one_each.select("set_id", "id", "s.*"), "distinct-sets")
     groups = connected_components(near_duplicate_links(docs, one_each, shingle_words, percent), "a", "b")
-    grouped = one_each.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "set_id", F.col("id").alias("low"), F.coalesce("component", "set_id").alias("component")
+    grouped = one_each.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id")
+    )
+    joined = connected_components(links_between_groups(docs, grouped, shingle_words, percent), "a", "b")
+    grouped = grouped.join(joined.select(F.col("node").alias("component"), F.col("component").alias("joined")), "component", "left").select(
+        "set_id", F.col("id").alias("low"), F.coalesce("joined", "component").alias("component")
     )
     component = grouped.groupBy("component").agg(F.min("low").alias("component_id"))
     found = staged(grouped.join(component, "component").select("set_id", "component_id"), "components")

@@ -20,7 +20,7 @@ def by_id(df, *columns):
 def changed(first, places, rng):
     """The text with new words at some places not changed before, too far apart to share a run of four words."""
     own = list(first)
-    for i in rng.sample([i for i in range(4, 196, 8) if not own[i].startswith("changed")], places):
+    for i in rng.sample([i for i in range(4, len(own) - 4, 8) if not own[i].startswith("changed")], places):
         own[i] = f"changed{rng.randint(0, 10**9)}"
     return " ".join(own)
 
@@ -69,6 +69,19 @@ def test_crowd_larger_than_a_batch(spark):
         spark.conf.set(batch, before)
 
 
+def test_pairs_among_texts_of_one_template(spark):
+    """Two texts just over 80 % alike are found among hundreds that are each less than 80 % alike."""
+    rng = random.Random(10)
+    template, texts = made_up_text(rng, 400).split(), []
+    for _ in range(300):
+        own = {place: f"changed{rng.randint(0, 10**9)}" for place in rng.sample(range(4, 396, 8), 16)}
+        for places in (list(own)[:11], [*list(own)[:5], *list(own)[11:]]):
+            texts.append(" ".join(own[i] if i in places else word for i, word in enumerate(template)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(near_duplicates.near_duplicates(docs, shingle_words=4), "component_id")
+    assert found == {i: (i // 2 * 2,) for i in range(len(texts))}
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 200), (5, 4), (139, 300)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
