@@ -14,7 +14,9 @@ from lakeledger.llm import (
     phrase_index,
     quality,
     sharding,
+    simhash,
     vector_search,
+    whitening,
 )
 
 
@@ -92,3 +94,33 @@ def score_with_language_model(spark: SparkSession, source: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, source: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     return vector_search.search_vectors(table(spark, source, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def group_by_fingerprint(spark: SparkSession, source: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and its group of documents at most four bits apart."""
+    return simhash.simhash_groups(table(spark, source, "documents"), shingle_words=4)
+
+
+def whiten_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """The four strongest whitened components of every embedding, taken in steps of 1/256.
+
+    ``deviation`` is the squared distance from the mean, times the square of the
+    number ``n`` of distinct vectors; null where that is too large for a long.
+    """
+    embeddings = table(spark, source, "embeddings").where(whitening.is_finite("embedding"))
+    vectors = embeddings.select("vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 256)).alias("x"))
+    models, errors = whitening.fit_whitening(vectors, "x", components=4)
+    about = spark.createDataFrame(
+        [
+            (length, m.count, [int(s) for s in m.sums], (m.variances / m.total_variance).tolist(), errors[length])
+            for length, m in models.items() if len(m.variances)
+        ],
+        "length int, n long, sums array<long>, shares array<double>, identity_error double",
+    )
+    from_mean = F.zip_with("x", "sums", lambda x, s: F.try_subtract(F.try_multiply("n", x), s))
+    deviation = F.aggregate(from_mean, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    return (
+        whitening.whiten(models, vectors, "x").join(F.broadcast(about), F.size("x") == F.col("length"))
+        .select("vec_id", "n", deviation.alias("deviation"), "identity_error", F.posexplode(F.arrays_zip("whitened", "shares")))
+        .select("vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", F.col("col.shares").alias("explained"), "identity_error")
+    )
