@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.llm.components import connected_components
-from lakeledger.llm.staging import staged
+from lakeledger.llm.staging import short_lived_tables, staged
 from lakeledger.llm.text import HashedWords, rows_of, shingles, spaced_words
 
 TREES = 24
@@ -208,6 +208,8 @@ def hub_pairs(orders: DataFrame, found: DataFrame, least: float) -> DataFrame:
         .applyInArrow(_hubs_of_region, "region binary, a binary, n_shingles long, sketch binary"),
         "hubs",
     )
+    # Few regions have hubs.  Their names are short enough to broadcast, so that only their rows are shuffled.
+    names = staged(of_regions.select("region").distinct(), "hub-regions")
     of_regions = (
         of_regions.groupBy("region").agg(F.collect_list(F.struct("a", "n_shingles", "sketch")).alias("hubs"))
         .select("region", "hubs", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
@@ -217,7 +219,7 @@ def hub_pairs(orders: DataFrame, found: DataFrame, least: float) -> DataFrame:
         F.pmod(F.xxhash64("set_id"), F.lit(SALTS)).cast("int").alias("salt"),
         F.col("set_id").alias("a"), "n_shingles", "sketch",
     )
-    met = rows.join(of_regions, ["region", "salt"]).select("a", "n_shingles", "sketch", "hubs")
+    met = rows.join(names, "region", "left_semi").join(of_regions, ["region", "salt"]).select("a", "n_shingles", "sketch", "hubs")
     return met.mapInArrow(_hub_pairs(least), "a binary, b binary").where("a <> b")
 
 
@@ -366,6 +368,24 @@ def links_between_groups(docs: DataFrame, grouped: DataFrame, size: int, percent
     )
 
 
+def _components(docs: DataFrame, signed: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per distinct shingle set, the smallest id that links lead to."""
+    one_each = signed.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min_by(F.struct("n_shingles", "path", "sketch"), "id").alias("s"), F.min("id").alias("id")
+    )
+    one_each = staged(one_each.select("set_id", "id", "s.*"), "distinct-sets")
+    groups = connected_components(near_duplicate_links(docs, one_each, size, percent), "a", "b")
+    grouped = one_each.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id")
+    )
+    joined = connected_components(links_between_groups(docs, grouped, size, percent), "a", "b")
+    grouped = grouped.join(joined.select(F.col("node").alias("component"), F.col("component").alias("joined")), "component", "left").select(
+        "set_id", F.col("id").alias("low"), F.coalesce("joined", "component").alias("component")
+    )
+    component = grouped.groupBy("component").agg(F.min("low").alias("component_id"))
+    return grouped.join(component, "component").select("set_id", "component_id")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: its id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -382,20 +402,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", shingle_words: i
     signed = staged(
         docs.mapInArrow(_signed(shingle_words), f"id {id_type}, n_shingles long, set_id binary, path binary, sketch binary"), "signatures"
     )
-    one_each = signed.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min_by(F.struct("n_shingles", "path", "sketch"), "id").alias("s"), F.min("id").alias("id")
-    )
-    one_each = staged(one_each.select("set_id", "id", "s.*"), "distinct-sets")
-    groups = connected_components(near_duplicate_links(docs, one_each, shingle_words, percent), "a", "b")
-    grouped = one_each.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id")
-    )
-    joined = connected_components(links_between_groups(docs, grouped, shingle_words, percent), "a", "b")
-    grouped = grouped.join(joined.select(F.col("node").alias("component"), F.col("component").alias("joined")), "component", "left").select(
-        "set_id", F.col("id").alias("low"), F.coalesce("joined", "component").alias("component")
-    )
-    component = grouped.groupBy("component").agg(F.min("low").alias("component_id"))
-    found = staged(grouped.join(component, "component").select("set_id", "component_id"), "components")
+    with short_lived_tables(docs.sparkSession):
+        found = staged(_components(docs, signed, shingle_words, percent), "components", keep=True)
     return (
         signed.select("id", "n_shingles", "set_id")
         .join(found, "set_id", "left")
