@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeledger.llm import mixing, near_duplicates, phrase_index, quality, sharding
 from lakeledger.llm.queries import table
-from lakeledger.llm.staging import staged
+from lakeledger.llm.staging import short_lived_tables, staged
 
 SHARDS = 40
 
@@ -59,6 +59,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Runs all stages over the ``documents`` table of ``sf_dir``; each result is written before the next stage reads it."""
     docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), f"stage-{name}")
-    return docs
+    with short_lived_tables(spark):
+        for name, stage in STAGES:
+            with short_lived_tables(spark):
+                docs = staged(stage(spark, docs, sf_dir), f"stage-{name}", keep=True)
+        return staged(docs, "corpus", keep=True)
