@@ -332,20 +332,21 @@ def _links_of_block(percent: int):
     return run
 
 
-def links_between_groups(docs: DataFrame, grouped: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) of components in ``grouped`` whose sets stand in regions too crowded for a window.
+def links_between_groups(docs: DataFrame, one_each: DataFrame, grouped: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) of components whose sets stand in regions too crowded for a window.
 
-    The sets of a region's largest component are compared with all others, but
-    not with each other, so a crowd of copies in one group costs little.
+    ``grouped`` has the ``component`` of each set in ``one_each``.  The sets of a
+    region's largest component are compared with all others, but not with each
+    other, so a crowd of copies in one group costs little.
     """
-    places = grouped.select(
-        F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "set_id", "id", "component", "path",
-        (F.col("n_shingles") + SET_COST).alias("cost"),
-    ).select(F.expr(f"xxhash64(tree, substring(path, tree * {DEPTH * 4} + 1, {4 * FULL_PREFIX}))").alias("region"), "set_id", "id", "component", "cost")
+    spots = one_each.select(
+        F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "set_id", "id", "path", (F.col("n_shingles") + SET_COST).alias("cost")
+    ).select(F.expr(f"xxhash64(tree, substring(path, tree * {DEPTH * 4} + 1, {4 * FULL_PREFIX}))").alias("region"), "set_id", "id", "cost")
+    crowded = spots.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > WINDOW + 1).select("region")
+    places = spots.join(staged(crowded, "crowded-regions"), "region").join(grouped.select("set_id", "component"), "set_id")
     group = F.xxhash64("component")
-    crowded = places.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min(group).alias("low"), F.max(group).alias("high"))
-    crowded = staged(crowded.where((F.col("n") > WINDOW + 1) & (F.col("low") != F.col("high"))).select("region"), "crowded-regions")
-    places = staged(places.join(crowded, "region"), "crowded-places")
+    mixed = places.groupBy("region").agg(F.min(group).alias("low"), F.max(group).alias("high")).where("low <> high").select("region")
+    places = staged(places.join(staged(mixed, "mixed-regions"), "region"), "crowded-places")
     blocks = lambda cost: F.ceil(cost / BLOCK_SHINGLES).cast("int")
     largest = (
         places.groupBy("region", "component").agg(F.sum("cost").alias("cost")).groupBy("region")
@@ -375,12 +376,14 @@ def _components(docs: DataFrame, signed: DataFrame, size: int, percent: int) ->
     )
     one_each = staged(one_each.select("set_id", "id", "s.*"), "distinct-sets")
     groups = connected_components(near_duplicate_links(docs, one_each, size, percent), "a", "b")
-    grouped = one_each.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id")
+    grouped = staged(
+        one_each.select("set_id", F.col("id").alias("low")).join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+        .withColumn("component", F.coalesce("component", "set_id")),
+        "grouped-sets",
     )
-    joined = connected_components(links_between_groups(docs, grouped, size, percent), "a", "b")
+    joined = connected_components(links_between_groups(docs, one_each, grouped, size, percent), "a", "b")
     grouped = grouped.join(joined.select(F.col("node").alias("component"), F.col("component").alias("joined")), "component", "left").select(
-        "set_id", F.col("id").alias("low"), F.coalesce("joined", "component").alias("component")
+        "set_id", "low", F.coalesce("joined", "component").alias("component")
     )
     component = grouped.groupBy("component").agg(F.min("low").alias("component_id"))
     return grouped.join(component, "component").select("set_id", "component_id")
