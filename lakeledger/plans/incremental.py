@@ -1,94 +1,78 @@
 """Merging increments of raw rows into silver tables.
 
-Plain Parquet has no MERGE statement, so each merge writes a new build of the
-table and repoints the catalog table once the build is complete: a merge that
-stops half way leaves the previous state readable and intact.  Next to each
-silver table the merge keeps its state: the raw rows the silver rows were
-cleaned from (ranking and version order depend on raw values the cleaning
-discards) and a log of the increments already applied.  Increments are told
-apart by an id from the caller, such as a delivery number: equal rows of two
-deliveries both count.  Merging an increment again gives the same table, also
-after a run that stopped between switching the three.
+A merged silver table lies in key buckets (see :mod:`lakeledger.sources.buckets`).
+Each row keeps the raw row it was cleaned from, as ranking and version order
+depend on raw values that cleaning discards.  A merge reads and rewrites only the
+buckets of the keys it brings, and readers see all of it or nothing.
 
-A silver table that the batch build wrote has no such state.  The first merge
-into it needs the raw rows it was built from.
+Increments are told apart by an id, such as a delivery number: equal rows of two
+deliveries both count, and an increment that was merged before is skipped.  Rows of
+several increments can be merged in one pass; they then name theirs in a column ``increment_id``.
 
-Only the keys an increment touches are re-ranked or re-closed.  The touched
-key set is looked up with a size-checked broadcast, so rows of untouched keys
-pass through without a shuffle.
+A silver table that the batch build wrote has no raw rows.  The first merge
+into it needs those it was built from, and puts the table into buckets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.functions import codes, dates, keys
 from lakeledger.functions.text import match_key, trim_spaces
 from lakeledger.operators.dedup import latest_per_key
-from lakeledger.operators.joins import DEFAULT_BROADCAST_ROWS
-from lakeledger.plans.quality import flag_matches
 from lakeledger.plans.silver import REBUILT_END, customer_rank_order, with_rebuilt_end_date
 from lakeledger.session import RunClock
-from lakeledger.sources.catalog import build_path, publish, write_build
+from lakeledger.sources.buckets import BUCKET, BucketedTables, bucket_count, bucket_of, buckets_in
 from lakeledger.sources.schemas import RAW_SCHEMAS
 
-MERGE_LOG_SCHEMA = "increment_id STRING, merged_at TIMESTAMP_NTZ"
+CUSTOMER_COLUMNS = (
+    "cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date", "dwh_create_date",
+)
+PRODUCT_COLUMNS = (
+    "prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt", "dwh_create_date",
+)
 
 
 class MissingMergeState(RuntimeError):
     """Raised when a silver table exists, but not the raw rows that a merge has to rank against."""
 
 
-def _current(spark: SparkSession, name: str, schema: str) -> DataFrame:
-    if spark.catalog.tableExists(name):
-        return spark.table(name)
-    return spark.createDataFrame([], schema)
-
-
-def _schema_ddl(fields) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
-
-
-def _already_merged(spark: SparkSession, log_table: str, increment_id: str) -> bool:
-    log = _current(spark, log_table, MERGE_LOG_SCHEMA)
-    return log.where(F.col("increment_id") == increment_id).limit(1).count() > 0
-
-
-def _needs_first_state(spark: SparkSession, database: str, table: str, built_from: DataFrame | None) -> bool:
-    """Whether ``built_from`` has to be merged first; fails rather than lose a table built without state."""
-    if spark.catalog.tableExists(f"{database}.{table}_merge_state") or not spark.catalog.tableExists(f"{database}.{table}"):
-        return False
-    if built_from is None:
-        raise MissingMergeState(f"{database}.{table} was built as a whole: pass the raw rows it was built from")
-    return True
-
-
-def _publish_merge(
-    spark: SparkSession,
-    root: str,
+def _merge(
+    tables: BucketedTables,
+    name: str,
+    increment: DataFrame,
+    increment_id: str | None,
+    built_from: DataFrame | None,
+    key: Column,
+    clean: Callable[[DataFrame | None, DataFrame], DataFrame],
     clock: RunClock,
-    table: str,
-    silver: DataFrame,
-    state: DataFrame,
-    increment_id: str,
-    database: str,
 ) -> DataFrame:
-    """Write the new silver build, its merge state and log, then publish all three together."""
-    log_table = f"{database}.{table}_merge_log"
-    log = _current(spark, log_table, MERGE_LOG_SCHEMA).unionByName(
-        spark.createDataFrame([(increment_id,)], "increment_id STRING").select(
-            "increment_id", clock.load_stamp().alias("merged_at")
-        )
-    )
-    names = {table: silver, f"{table}_merge_state": state, f"{table}_merge_log": log}
-    paths = {name: build_path(root, database, name, clock.build_id) for name in names}
-    written = {name: write_build(df, paths[name]) for name, df in names.items()}
-    publish(spark, database, paths)
-    return written[table]
-
-
-CUSTOMER_STATE_SCHEMA = _schema_ddl(RAW_SCHEMAS["crm_cust_info"].fields) + ", dwh_create_date TIMESTAMP_NTZ"
+    """Merge new increments into ``name``: ``clean`` turns the rows stored in some buckets and the new ones into silver rows."""
+    spark, raw_columns = tables.spark, RAW_SCHEMAS[name.split(".")[1]].fieldNames()
+    named = increment if increment_id is None else increment.withColumn("increment_id", F.lit(increment_id))
+    rows = named.select(*raw_columns, "increment_id").join(tables.increments(), "increment_id", "left_anti")
+    if tables.exist():
+        buckets = tables.buckets()
+    else:
+        if built_from is not None:
+            rows = rows.unionByName(built_from.select(*raw_columns), allowMissingColumns=True)
+        elif spark.catalog.tableExists(name):
+            raise MissingMergeState(f"{name} was built as a whole: pass the raw rows it was built from")
+        buckets = bucket_count(rows.count())
+    new = rows.withColumn(BUCKET, bucket_of(key, buckets))
+    touched = buckets_in(new) if tables.exist() else set(range(buckets))
+    if touched:
+        stored = tables.read(name, touched) if tables.exist() else None
+        ids = new.select("increment_id").where("increment_id IS NOT NULL")
+        tables.write({name: clean(stored, new)}, touched, buckets, clock.build_id, ids)
+    return tables.read(name).select(*tables.columns[name])
+
+
+def _source_row(table: str) -> Column:
+    return F.struct(*RAW_SCHEMAS[table].fieldNames()).alias("source")
 
 
 def upsert_customers(
@@ -96,10 +80,9 @@ def upsert_customers(
     increment: DataFrame,
     root: str,
     clock: RunClock,
-    increment_id: str,
+    increment_id: str | None = None,
     database: str = "silver",
     built_from: DataFrame | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Merge raw customer rows into silver customers, keeping the newest row per id.
 
@@ -109,45 +92,31 @@ def upsert_customers(
     holds the raw rows of a silver table that was built as a whole; only the
     first merge into it needs them.  Returns the silver customers after the merge.
     """
-    if _already_merged(spark, f"{database}.crm_cust_info_merge_log", increment_id):
-        return spark.table(f"{database}.crm_cust_info")
-    raw_columns = RAW_SCHEMAS["crm_cust_info"].fieldNames()
-    state = _current(spark, f"{database}.crm_cust_info_merge_state", CUSTOMER_STATE_SCHEMA)
-    rows = increment.select(*raw_columns)
-    if _needs_first_state(spark, database, "crm_cust_info", built_from):
-        rows = built_from.select(*raw_columns).unionByName(rows)
-    incoming = rows.where(F.col("cst_id").isNotNull()).withColumn("dwh_create_date", clock.load_stamp())
-
-    touched = incoming.select(F.col("cst_id").alias("_touched_id")).distinct()
-    flagged = flag_matches(state, F.col("cst_id"), touched, "_touched", max_broadcast_rows)
-    untouched = flagged.where(~F.col("_touched")).drop("_touched")
-    stored = flagged.where(F.col("_touched")).drop("_touched").withColumn("_incoming", F.lit(0))
-    contested = stored.unionByName(incoming.withColumn("_incoming", F.lit(1)))
-    winners = latest_per_key(contested, ["cst_id"], customer_rank_order() + [F.col("_incoming").asc()])
-    new_state = untouched.unionByName(winners.drop("_incoming"))
-
-    silver = new_state.select(
-        "cst_id",
-        "cst_key",
-        trim_spaces("cst_firstname").alias("cst_firstname"),
-        trim_spaces("cst_lastname").alias("cst_lastname"),
-        codes.marital_status("cst_marital_status").alias("cst_marital_status"),
-        codes.crm_gender("cst_gndr").alias("cst_gndr"),
-        "cst_create_date",
-        "dwh_create_date",
-    )
-    return _publish_merge(spark, root, clock, "crm_cust_info", silver, new_state, increment_id, database)
 
+    def clean(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        rows = new.withColumns({"dwh_create_date": clock.load_stamp(), "_incoming": F.lit(1)}).drop("increment_id")
+        if stored is not None:
+            rows = rows.unionByName(stored.select("source.*", BUCKET, "dwh_create_date", F.lit(0).alias("_incoming")))
+        newest = latest_per_key(rows.where("cst_id IS NOT NULL"), ["cst_id"], [*customer_rank_order(), F.col("_incoming").asc()])
+        return newest.select(
+            "cst_id",
+            "cst_key",
+            trim_spaces("cst_firstname").alias("cst_firstname"),
+            trim_spaces("cst_lastname").alias("cst_lastname"),
+            codes.marital_status("cst_marital_status").alias("cst_marital_status"),
+            codes.crm_gender("cst_gndr").alias("cst_gndr"),
+            "cst_create_date",
+            "dwh_create_date",
+            _source_row("crm_cust_info"),
+            BUCKET,
+        )
 
-# Merge state of products: the raw version, its version group and its silver values.
-PRODUCT_STATE_SCHEMA = _schema_ddl(RAW_SCHEMAS["crm_prd_info"].fields) + (
-    ", _increment STRING, _version_group STRING, cat_id STRING, prd_key_silver STRING, prd_nm_silver STRING, "
-    "prd_cost_silver INT, prd_line_silver STRING, prd_start_dt_silver DATE, prd_end_dt_silver DATE, "
-    "dwh_create_date TIMESTAMP_NTZ"
-)
+    name = f"{database}.crm_cust_info"
+    tables = BucketedTables(spark, root, {name: CUSTOMER_COLUMNS})
+    return _merge(tables, name, increment, increment_id, built_from, F.col("cst_id"), clean, clock)
 
 
-def version_group(prd_key) -> F.Column:
+def version_group(prd_key: Column | str) -> Column:
     """The group a raw product key closes its versions in, never NULL (NULL keys form one group)."""
     k = match_key(prd_key)
     return F.concat(F.when(k.isNull(), F.lit("0")).otherwise(F.lit("1")), F.coalesce(k, F.lit("")))
@@ -158,99 +127,39 @@ def merge_product_versions(
     increment: DataFrame,
     root: str,
     clock: RunClock,
-    increment_id: str,
+    increment_id: str | None = None,
     database: str = "silver",
     built_from: DataFrame | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Add raw product versions to silver products and re-close every version of the keys they touch.
+    """Add raw product versions to silver products and re-close the versions of the keys they touch.
 
-    End dates are recomputed only within touched keys; a row is stamped with
-    this merge's time when it is new or its silver values changed.  An
-    increment already in the merge log is skipped, so replaying it changes
-    nothing, while repeated rows within and across increments are kept.
+    A row is stamped with this merge's time when it is new or its end date
+    changed.  Repeated rows within and across increments are kept.
     ``built_from`` is as for customers.  Returns the silver products after the merge.
     """
-    if _already_merged(spark, f"{database}.crm_prd_info_merge_log", increment_id):
-        return spark.table(f"{database}.crm_prd_info")
-    raw_columns = RAW_SCHEMAS["crm_prd_info"].fieldNames()
-    state = _current(spark, f"{database}.crm_prd_info_merge_state", PRODUCT_STATE_SCHEMA)
-    rows = increment.select(*raw_columns, F.lit(increment_id).alias("_increment"))
-    if _needs_first_state(spark, database, "crm_prd_info", built_from):
-        rows = built_from.select(*raw_columns, F.lit("").alias("_increment")).unionByName(rows)
-    incoming = rows.withColumn("_version_group", version_group("prd_key"))
 
-    touched = incoming.select(F.col("_version_group").alias("_touched_group")).distinct()
-    flagged = flag_matches(state, F.col("_version_group"), touched, "_touched", max_broadcast_rows)
-    untouched = flagged.where(~F.col("_touched")).drop("_touched")
-    # Rows that a stopped merge of the same increment left behind make way for their repetition.
-    previous = flagged.where(F.col("_touched") & (F.col("_increment") != increment_id)).drop("_touched")
-
-    new_rows = incoming.select(
-        *raw_columns,
-        "_increment",
-        "_version_group",
-        F.lit(None).cast("timestamp_ntz").alias("_old_stamp"),
-        F.lit(None).cast("date").alias("_old_prd_end_dt"),
-    )
-    old_rows = previous.select(
-        *raw_columns, "_increment", "_version_group", F.col("dwh_create_date").alias("_old_stamp"),
-        F.col("prd_end_dt_silver").alias("_old_prd_end_dt"),
-    )
-    regrouped = old_rows.unionByName(new_rows)
-    recomputed = with_rebuilt_end_date(regrouped).select(
-        *raw_columns,
-        "_increment",
-        "_version_group",
-        keys.category_id("prd_key").alias("cat_id"),
-        keys.product_number("prd_key").alias("_silver_key"),
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("_silver_cost"),
-        codes.product_line("prd_line").alias("_silver_line"),
-        dates.calendar_date("prd_start_dt").alias("_silver_start"),
-        F.col(REBUILT_END).alias("_silver_end"),
-        "_old_stamp",
-        "_old_prd_end_dt",
-    )
-    unchanged = F.col("_old_stamp").isNotNull() & F.col("_old_prd_end_dt").eqNullSafe(F.col("_silver_end"))
-    stamped = recomputed.withColumn(
-        "dwh_create_date", F.when(unchanged, F.col("_old_stamp")).otherwise(clock.load_stamp())
-    )
-    reclosed = stamped.select(
-        *raw_columns,
-        "_increment",
-        "_version_group",
-        "cat_id",
-        F.col("_silver_key").alias("prd_key_silver"),
-        F.col("prd_nm").alias("prd_nm_silver"),
-        F.col("_silver_cost").alias("prd_cost_silver"),
-        F.col("_silver_line").alias("prd_line_silver"),
-        F.col("_silver_start").alias("prd_start_dt_silver"),
-        F.col("_silver_end").alias("prd_end_dt_silver"),
-        "dwh_create_date",
-    )
-    new_state = untouched.select(
-        *raw_columns,
-        "_increment",
-        "_version_group",
-        "cat_id",
-        F.col("prd_key_silver"),
-        F.col("prd_nm_silver"),
-        F.col("prd_cost_silver"),
-        F.col("prd_line_silver"),
-        F.col("prd_start_dt_silver"),
-        "prd_end_dt_silver",
-        "dwh_create_date",
-    ).unionByName(reclosed)
+    def clean(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        rows = new.drop("increment_id").withColumns(
+            {"_old_stamp": F.lit(None).cast("timestamp_ntz"), "_old_end": F.lit(None).cast("date")}
+        )
+        if stored is not None:
+            old = F.col("dwh_create_date").alias("_old_stamp"), F.col("prd_end_dt").alias("_old_end")
+            rows = rows.unionByName(stored.select("source.*", BUCKET, *old))
+        unchanged = F.col("_old_stamp").isNotNull() & F.col("_old_end").eqNullSafe(F.col(REBUILT_END))
+        return with_rebuilt_end_date(rows).select(
+            "prd_id",
+            keys.category_id("prd_key").alias("cat_id"),
+            keys.product_number("prd_key").alias("prd_key"),
+            "prd_nm",
+            F.coalesce("prd_cost", F.lit(0)).alias("prd_cost"),
+            codes.product_line("prd_line").alias("prd_line"),
+            dates.calendar_date("prd_start_dt").alias("prd_start_dt"),
+            F.col(REBUILT_END).alias("prd_end_dt"),
+            F.when(unchanged, F.col("_old_stamp")).otherwise(clock.load_stamp()).alias("dwh_create_date"),
+            _source_row("crm_prd_info"),
+            BUCKET,
+        )
 
-    silver = new_state.select(
-        "prd_id",
-        "cat_id",
-        F.col("prd_key_silver").alias("prd_key"),
-        F.col("prd_nm_silver").alias("prd_nm"),
-        F.col("prd_cost_silver").alias("prd_cost"),
-        F.col("prd_line_silver").alias("prd_line"),
-        F.col("prd_start_dt_silver").alias("prd_start_dt"),
-        F.col("prd_end_dt_silver").alias("prd_end_dt"),
-        "dwh_create_date",
-    )
-    return _publish_merge(spark, root, clock, "crm_prd_info", silver, new_state, increment_id, database)
+    name = f"{database}.crm_prd_info"
+    tables = BucketedTables(spark, root, {name: PRODUCT_COLUMNS})
+    return _merge(tables, name, increment, increment_id, built_from, version_group("prd_key"), clean, clock)

@@ -22,20 +22,15 @@ def merge_deliveries(
 ) -> SilverTables:
     """The silver tables ``built`` from ``raw``, with every delivery loaded under ``landed_root`` merged in.
 
-    Customers and products are merged delivery by delivery, and their merge logs
-    skip those already in.  The other tables are what was built plus all delivered
+    All deliveries of customers and products not merged before are merged in one
+    pass, which rewrites only the buckets they touch.  The other tables are what was built plus all delivered
     rows, cleaned, so a repeated merge adds nothing; categories are replaced by the
     newest list.  An impossible sales date becomes NULL.
     """
     merged = {}
     for table, merge in MERGES.items():
-        rows = delivered_rows(spark, landed_root, table)
-        merged[table] = getattr(built, table)
-        for (batch,) in rows.select("batch_id").distinct().orderBy("batch_id").collect():
-            merged[table] = merge(
-                spark, rows.where(F.col("batch_id") == batch), root, RunClock.now(clock.as_of), f"delivery-{batch}",
-                built_from=getattr(raw, table),
-            )
+        rows = delivered_rows(spark, landed_root, table).withColumn("increment_id", F.concat(F.lit("delivery-"), "batch_id"))
+        merged[table] = merge(spark, rows, root, clock, built_from=getattr(raw, table))
     with_deliveries = raw_with_deliveries(spark, RawTables(**{n: df.limit(0) for n, df in raw.as_dict().items()}), landed_root)
     appended = {
         table: getattr(built, table).unionByName(clean_table(with_deliveries, table, clock, strict_dates=False))

@@ -259,9 +259,10 @@ def warehouse_from_deliveries(
     Deliveries may carry well-formed lines whose 8-digit integer dates are no
     calendar date (``20230230``); by default such dates become NULL in silver
     sales instead of failing the rebuild (``strict_dates=True`` fails it).
+    A file with too many rejected lines loads nothing and holds up no other.
     Returns rows written per table, reports included.
     """
-    load_bronze(spark, lines, root, clock)
+    load_bronze(spark, lines, root, clock, fail_on_rejected_file=False)
     full_raw = raw_with_deliveries(spark, raw, root)
     silver, star = build_silver_and_star(spark, full_raw, root, clock, max_broadcast_rows, strict_dates)
     report_frames = {

@@ -29,8 +29,14 @@ def build_path(root: str, layer: str, name: str, build_id: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}/v{build_id}"
 
 
+def is_view(spark: SparkSession, qualified_name: str) -> bool:
+    return spark.catalog.tableExists(qualified_name) and spark.catalog.getTable(qualified_name).tableType == "VIEW"
+
+
 def point_table(spark: SparkSession, qualified_name: str, path: str) -> None:
-    """Make the catalog table ``qualified_name`` read the Parquet folder ``path``."""
+    """Make the catalog table ``qualified_name`` read the Parquet folder ``path``; it may have been a view before."""
+    if is_view(spark, qualified_name):
+        spark.sql(f"DROP VIEW {qualified_name}")
     if spark.catalog.tableExists(qualified_name):
         spark.sql(f"ALTER TABLE {qualified_name} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {qualified_name}")
@@ -86,17 +92,21 @@ def publish_together(spark: SparkSession, layer: str, paths: Mapping[str, str],
         spark.sql(f"ALTER TABLE {layer}.{name}_builds ADD PARTITION (build_id = '{build_id}') LOCATION '{path}'")
     row_path = f"{next(iter(paths.values()))}-{switch}"
     spark.range(1).selectExpr(f"'{build_id}' AS build_id").write.parquet(row_path)
-    point_table(spark, f"{layer}.{switch}", row_path)
-    for name in paths:
-        columns = [c for c in spark.table(f"{layer}.{name}_builds").columns if c != "build_id"]
-        spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {layer}.{name} AS SELECT {', '.join(columns)} FROM {layer}.{name}_builds "
-            f"WHERE build_id = (SELECT build_id FROM {layer}.{switch})"
-        )
 
-
-# Beside a table that increments were merged into: the rows to rank against, and the increments merged.
-MERGE_TABLES = ("merge_state", "merge_log")
+    def show_builds() -> None:
+        for name in paths:
+            columns = [c for c in spark.table(f"{layer}.{name}_builds").columns if c != "build_id"]
+            spark.sql(
+                f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT {', '.join(columns)} FROM {layer}.{name}_builds "
+                f"WHERE build_id = (SELECT build_id FROM {layer}.{switch})"
+            )
+
+    if spark.catalog.tableExists(f"{layer}.{switch}"):
+        show_builds()  # a table that was merged into shows its build again before all of them switch
+        point_table(spark, f"{layer}.{switch}", row_path)
+    else:
+        point_table(spark, f"{layer}.{switch}", row_path)
+        show_builds()
 
 
 def write_and_publish(
@@ -104,15 +114,10 @@ def write_and_publish(
 ) -> dict[str, DataFrame]:
     """Write every frame as a new build, then publish them; return the written tables.
 
-    What was merged into a table before is not in its new build, so the merge
-    tables beside it are taken out of the catalog (their files stay).
+    What was merged into a table before is not in its new build.
     """
     paths = {name: build_path(root, layer, name, build_id) for name in frames}
     written = {name: write_build(df, paths[name]) for name, df in frames.items()}
-    create_layers(spark, (layer,))
-    for name in frames:
-        for kind in MERGE_TABLES:
-            spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}_{kind}")
     publish(spark, layer, paths)
     return written
 

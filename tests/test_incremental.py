@@ -7,6 +7,7 @@ order, replay one, and compare with the batch rules' reference SQL.
 from __future__ import annotations
 
 import dataclasses
+import glob
 import uuid
 
 import pytest
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from lakeledger.plans import incremental, silver_sql
 from lakeledger.plans.silver import SilverTables
 from lakeledger.session import RunClock
+from lakeledger.sources import buckets
 from lakeledger.sources.catalog import write_and_publish
 from lakeledger.sources.raw import RawTables, read_raw_table
 
@@ -104,10 +106,35 @@ def test_merge_into_a_table_built_as_a_whole(spark, data_root, scratch_dir, monk
     with pytest.raises(incremental.MissingMergeState):
         merge(spark, second, root, RunClock.now(), "second", database=db)
 
-    # A run that stops before its log is switched merges the same increment again.
-    published = incremental.publish
-    monkeypatch.setattr(incremental, "publish", lambda s, d, paths: published(s, d, dict(list(paths.items())[:2])))
-    merge(spark, second, root, RunClock.now(), "second", database=db, built_from=first)
+    # A run that stops before the switch changes nothing, and the same increment can be merged again.
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(buckets, "point_table", stop)
+    with pytest.raises(InterruptedError):
+        merge(spark, second, root, RunClock.now(), "second", database=db, built_from=first)
     monkeypatch.undo()
-    got, cols = rows_of_spark(merge(spark, second, root, RunClock.now(), "second", database=db))
-    assert_same_rows(got, rows_of_sql(duckdb_over(source), sql, cols))
+    assert spark.table(f"{db}.{table}").count() == built.count()
+    for _ in range(2):
+        got, cols = rows_of_spark(merge(spark, second, root, RunClock.now(), "second", database=db, built_from=first))
+        assert_same_rows(got, rows_of_sql(duckdb_over(source), sql, cols))
+    assert_same_rows(rows_of_spark(spark.table(f"{db}.{table}").select(*cols))[0], got)
+
+    # A new build of the whole table takes the place of what was merged.
+    write_and_publish(spark, db, {table: built}, root, "again")
+    assert spark.table(f"{db}.{table}").count() == built.count()
+
+
+def test_a_small_merge_rewrites_one_bucket(spark, data_root, scratch_dir):
+    raw = read_raw_table(spark, data_set_dir(data_root, "sf0.001"), "crm_cust_info")
+    root, db = f"{scratch_dir}/merge-{uuid.uuid4().hex}", f"merge_{uuid.uuid4().hex[:12]}"
+    incremental.upsert_customers(spark, raw, root, RunClock.now(), "all", database=db)
+    files = lambda: set(glob.glob(f"{root}/{db}/crm_cust_info/buckets/*/*/*.parquet"))
+    names = {f.rsplit("/", 2)[1] for f in files()}
+    before = files()
+    assert len(names) == buckets.LEAST_BUCKETS
+    one = raw.where("cst_id IS NOT NULL").limit(1).withColumn("cst_create_date", F.lit("2030-01-01").cast("date"))
+    after = incremental.upsert_customers(spark, one, root, RunClock.now(), "one", database=db)
+    assert len(files() - before) == 1
+    assert after.where("cst_create_date = '2030-01-01'").count() == 1
+    assert spark.table(f"{db}.crm_cust_info").count() == after.count() == raw.select("cst_id").na.drop().distinct().count()

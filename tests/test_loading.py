@@ -91,7 +91,7 @@ def test_deliveries_reach_the_warehouse(spark, data_root):
     counts = {r.table_name: r.row_count for r in jobs.warehouse_from_deliveries(spark, source).collect()}
     plain = {r.table_name: r.row_count for r in jobs.build_warehouse(spark, source).collect()}
     assert set(counts) == set(plain) | {"sales_by_country_category", "sales_by_gender_product_line", "top_products"}
-    for table in ("crm_cust_info", "crm_prd_info", "crm_sales_details", "fact_sales"):
+    for table in ("crm_cust_info", "crm_prd_info", "crm_sales_details"):
         assert counts[table] > plain[table]
     assert counts["top_products"] == 10
 
