@@ -120,8 +120,12 @@ def fact_sales(
     products: DataFrame,
     customers: DataFrame,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Silver sales with natural keys swapped for surrogate keys; orphans keep a NULL key."""
+    """Silver sales with natural keys swapped for surrogate keys; orphans keep a NULL key.
+
+    Columns of ``sales`` named in ``also`` are kept as they are.
+    """
     prod = products.select(F.col("product_number").alias("_product_number"), "product_key")
     cust = customers.select(F.col("customer_id").alias("_customer_id"), "customer_key")
     joined = lookup_join(
@@ -140,6 +144,7 @@ def fact_sales(
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *also,
     )
 
 

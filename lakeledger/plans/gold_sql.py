@@ -66,6 +66,24 @@ DIM_CUSTOMERS_SQL = f"WITH {GOLD_CTES} SELECT * FROM dim_customers"
 DIM_PRODUCTS_SQL = f"WITH {GOLD_CTES} SELECT * FROM dim_products"
 FACT_SALES_SQL = f"WITH {GOLD_CTES} SELECT * FROM fact_sales"
 
+# The fact after all changes: the newest change to an order and product replaces the lines it had.
+MERGED_FACT_SALES_SQL = f"""
+WITH changes AS (
+    SELECT *, upper(rtrim(sls_ord_num, ' ')) AS ord, upper(rtrim(sls_prd_key, ' ')) AS prd FROM main.sales_changes
+),
+crm_sales_details AS (
+    SELECT s.* FROM main.crm_sales_details s
+    WHERE NOT EXISTS (
+        SELECT 1 FROM changes c WHERE c.ord = upper(rtrim(s.sls_ord_num, ' ')) AND c.prd = upper(rtrim(s.sls_prd_key, ' ')))
+    UNION ALL
+    SELECT c.* EXCLUDE (change_id, ord, prd) FROM changes c
+    WHERE c.ord IS NULL OR c.prd IS NULL
+       OR c.change_id = (SELECT max(o.change_id) FROM changes o WHERE o.ord = c.ord AND o.prd = c.prd)
+),
+{GOLD_CTES}
+SELECT * FROM fact_sales
+"""
+
 BUILD_WAREHOUSE_COUNTS_SQL = f"""
 WITH {GOLD_CTES}
 SELECT 'crm_cust_info' AS table_name, (SELECT count(*) FROM silver_customers) AS row_count

@@ -168,12 +168,13 @@ def clean_sales_columns(strict: bool = True) -> list[Column]:
     ]
 
 
-def clean_sales(raw_sales: DataFrame, clock: RunClock, strict: bool = True) -> DataFrame:
+def clean_sales(raw_sales: DataFrame, clock: RunClock, strict: bool = True, also: tuple[str, ...] = ()) -> DataFrame:
     """Silver sales: dates parsed, amount and price repaired from raw values, no row dropped.
 
-    One projection, so both repairs see the raw row and nothing shuffles.
+    One projection, so both repairs see the raw row and nothing shuffles.  Columns
+    named in ``also`` are kept as they are.
     """
-    return raw_sales.select(*clean_sales_columns(strict), clock.load_stamp().alias("dwh_create_date"))
+    return raw_sales.select(*clean_sales_columns(strict), clock.load_stamp().alias("dwh_create_date"), *also)
 
 
 def clean_demographics(raw_demographics: DataFrame, clock: RunClock) -> DataFrame:

@@ -16,6 +16,7 @@ RAW_TABLE_FILES = (
     "erp_loc_a101",
     "erp_px_cat_g1v2",
     "extract_lines",
+    "sales_changes",
 )
 
 
