@@ -316,9 +316,9 @@ def parse_px_cat_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load every delivery not loaded before into the raw tables; counts per delivery and file."""
+    """Load every delivery not loaded before into the raw tables; counts per delivery and file, failed ones too."""
     return warehouse.load_bronze(
-        spark, read_extract_lines(spark, source_dir), warehouse_for(spark, source_dir), RunClock.now()
+        spark, read_extract_lines(spark, source_dir), warehouse_for(spark, source_dir), RunClock.now(), fail_on_rejected_file=False
     )
 
 

@@ -21,8 +21,9 @@ from lakeledger.sources.catalog import (
     create_layers,
     publish_together,
     read_if_exists,
-    register_partitioned,
+    register_load,
     row_counts,
+    show_as_view,
     write_and_publish,
     write_build,
 )
@@ -105,49 +106,68 @@ def rejects_path(root: str) -> str:
     return f"{root.rstrip('/')}/bronze/loads/extract_rejects"
 
 
-def _write_load(df: DataFrame, path: str, load_id: str, partitions: tuple[str, ...]) -> None:
+def _write_load(df: DataFrame, path: str, load_id: str) -> None:
     """Write a load's rows to a folder of its own, which no other load ever changes."""
-    df.write.partitionBy(*partitions).parquet(f"{path}/load_id={load_id}")
+    df.write.parquet(f"{path}/load_id={load_id}")
 
 
-LOAD_LOG_SCHEMA = (
-    "attempt INT, rows_loaded BIGINT, rows_rejected BIGINT, status STRING, load_id STRING, batch_id BIGINT, file_name STRING"
-)
+LOAD_LOG_SCHEMA = "batch_id BIGINT, file_name STRING, attempt INT, rows_loaded BIGINT, rows_rejected BIGINT, status STRING"
 REJECTS_SCHEMA = (
-    "attempt INT, line_no BIGINT, line STRING, reason STRING, quarantined_at TIMESTAMP, load_id STRING, batch_id BIGINT, file_name STRING"
+    "batch_id BIGINT, file_name STRING, attempt INT, line_no BIGINT, line STRING, reason STRING, quarantined_at TIMESTAMP"
 )
 BY_DELIVERY_FILE = ("batch_id", "file_name")
 
+# Loads that overlap may both have loaded a file: the earlier one counts.  A load that succeeded
+# counts before any that failed, and of failed attempts the last counts.
+LOAD_LOG_SQL = """
+SELECT batch_id, file_name, entry.*, failed_attempts FROM (
+    SELECT batch_id, file_name,
+           min_by(struct(attempt, rows_loaded, rows_rejected, status, load_id),
+                  struct(status <> 'loaded', if(status <> 'loaded', -attempt, NULL), load_id)) AS entry,
+           count(DISTINCT if(status <> 'loaded', attempt, NULL)) AS failed_attempts
+    FROM {entries} GROUP BY batch_id, file_name)
+"""
+
 
 def delivered_columns_ddl(table: str) -> str:
-    """Columns of a raw table loaded from deliveries: its own, the line number, the load and the delivery."""
+    """Columns of a raw table loaded from deliveries: its own, the line number and the delivery."""
     own = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMAS[table].fields)
-    return f"{own}, line_no BIGINT, load_id STRING, batch_id BIGINT"
+    return f"{own}, line_no BIGINT, batch_id BIGINT"
 
 
 def load_log(spark: SparkSession, root: str) -> DataFrame:
     """Every file of every delivery, with the load that counts for it, its attempt, counts and status.
 
-    Loads that overlap may both have loaded a file: the earlier one counts.  A
-    load that succeeded counts before any that failed, and of failed attempts
-    the last counts.  ``failed_attempts`` are those before the loaded one, or all.
+    ``failed_attempts`` are those before the loaded one, or all.
     """
-    logged = read_if_exists(spark, load_log_path(root), LOAD_LOG_SCHEMA)
-    failed = F.col("status") != "loaded"
-    rank = F.struct(failed, F.when(failed, -F.col("attempt")), "load_id")
-    entry = F.struct("attempt", "rows_loaded", "rows_rejected", "status", "load_id")
-    return logged.groupBy("batch_id", "file_name").agg(
-        F.min_by(entry, rank).alias("entry"), F.count_distinct(F.when(failed, F.col("attempt"))).alias("failed_attempts")
-    ).select("entry.*", "failed_attempts", "batch_id", "file_name")
+    return spark.sql(LOAD_LOG_SQL, entries=read_if_exists(spark, load_log_path(root), f"{LOAD_LOG_SCHEMA}, load_id STRING"))
 
 
 def delivered_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
     """All rows loaded from deliveries into the raw table ``table``."""
-    rows = read_if_exists(spark, delivery_table_path(root, table), delivered_columns_ddl(table))
+    rows = read_if_exists(spark, delivery_table_path(root, table), f"{delivered_columns_ddl(table)}, load_id STRING")
     counting = load_log(spark, root).where((F.col("status") == "loaded") & (F.col("file_name") == SOURCE_FILES[table]))
     return rows.join(counting.select("load_id", "batch_id"), ["load_id", "batch_id"], "left_semi").drop("load_id")
 
 
+def _show_load(spark: SparkSession, root: str, load_id: str) -> None:
+    """Add a load to the catalog: one partition in each table, however many loads and files there were before.
+
+    The raw tables are views of all loads that keep to what the log counts.
+    """
+    register_load(spark, "bronze.load_log_entries", load_log_path(root), LOAD_LOG_SCHEMA, load_id)
+    register_load(spark, "bronze.extract_rejects", rejects_path(root), REJECTS_SCHEMA, load_id)
+    show_as_view(spark, "bronze.load_log", LOAD_LOG_SQL.format(entries="bronze.load_log_entries"))
+    for table, file_name in SOURCE_FILES.items():
+        register_load(spark, f"bronze.{table}_loads", delivery_table_path(root, table), delivered_columns_ddl(table), load_id)
+        columns = ", ".join([*RAW_SCHEMAS[table].fieldNames(), "line_no", "batch_id"])
+        show_as_view(
+            spark, f"bronze.{table}",
+            f"SELECT {columns} FROM bronze.{table}_loads AS r LEFT SEMI JOIN bronze.load_log AS l "
+            f"ON l.load_id = r.load_id AND l.batch_id = r.batch_id AND l.file_name = '{file_name}' AND l.status = 'loaded'",
+        )
+
+
 def load_bronze(
     spark: SparkSession,
     lines: DataFrame,
@@ -196,24 +216,15 @@ def load_bronze(
 
     for table in SOURCE_FILES:
         rows = typed_rows(good, table).select(*RAW_SCHEMAS[table].fieldNames(), "line_no", "batch_id")
-        _write_load(rows, delivery_table_path(root, table), clock.build_id, ("batch_id",))
+        _write_load(rows, delivery_table_path(root, table), clock.build_id)
     taken = checked.join(log_rows, list(FILE_ATTEMPT), "left_semi")
     rejected = taken.where(F.col("reason").isNotNull()).select(
         "attempt", "line_no", "line", "reason", F.lit(clock.load_ts).alias("quarantined_at"), "batch_id", "file_name"
     )
-    _write_load(rejected, rejects_path(root), clock.build_id, BY_DELIVERY_FILE)
-    _write_load(log_rows.select("attempt", "rows_loaded", "rows_rejected", "status", "batch_id", "file_name"),
-                load_log_path(root), clock.build_id, BY_DELIVERY_FILE)
-
-    # One row per file delivered so far.
-    counting = load_log(spark, root).where("status = 'loaded' AND rows_loaded > 0").collect()
-    for table, file_name in SOURCE_FILES.items():
-        shown = {f"load_id={r.load_id}/batch_id={r.batch_id}" for r in counting if r.file_name == file_name}
-        register_partitioned(spark, f"bronze.{table}", delivery_table_path(root, table),
-                             delivered_columns_ddl(table), "load_id, batch_id", shown)
-    by_file = "load_id, batch_id, file_name"
-    register_partitioned(spark, "bronze.extract_rejects", rejects_path(root), REJECTS_SCHEMA, by_file)
-    register_partitioned(spark, "bronze.load_log", load_log_path(root), LOAD_LOG_SCHEMA, by_file)
+    _write_load(rejected, rejects_path(root), clock.build_id)
+    entries = log_rows.select("batch_id", "file_name", "attempt", "rows_loaded", "rows_rejected", "status")
+    _write_load(entries.coalesce(1), load_log_path(root), clock.build_id)
+    _show_load(spark, root, clock.build_id)
 
     present = lines.select("batch_id", "file_name").distinct()
     result = load_log(spark, root).join(present, ["batch_id", "file_name"], "left_semi")

@@ -128,14 +128,37 @@ def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFram
     return spark.createDataFrame(rows, "table_name STRING, row_count BIGINT")
 
 
+def show_as_view(spark: SparkSession, qualified_name: str, query: str) -> None:
+    """Make ``qualified_name`` the view of ``query``, unless it is a view already."""
+    if not is_view(spark, qualified_name):
+        spark.sql(f"DROP TABLE IF EXISTS {qualified_name}")
+        spark.sql(f"CREATE VIEW {qualified_name} AS {query}")
+
+
+def register_load(spark: SparkSession, qualified_name: str, path: str, columns_ddl: str, load_id: str) -> None:
+    """Add one load to a catalog table over ``path``, which has a folder ``load_id=<id>`` for each.
+
+    A table that is new in the catalog, or lay over another folder, takes in all loads of the folder.
+    """
+    known = spark.catalog.tableExists(qualified_name)
+    if known and not _same_folder(table_location(spark, qualified_name), path):
+        spark.sql(f"DROP TABLE {qualified_name}")
+        known = False
+    if known:
+        spark.sql(f"ALTER TABLE {qualified_name} ADD IF NOT EXISTS PARTITION (load_id = '{load_id}')")
+    else:
+        spark.sql(f"CREATE TABLE {qualified_name} ({columns_ddl}, load_id STRING) USING parquet PARTITIONED BY (load_id) LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {qualified_name} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {qualified_name}")
+
+
 def register_partitioned(
-    spark: SparkSession, qualified_name: str, path: str, columns_ddl: str, partition: str, shown: set[str] | None = None
+    spark: SparkSession, qualified_name: str, path: str, columns_ddl: str, partition: str, shown: set[str]
 ) -> None:
     """Make ``qualified_name`` a catalog table over the partitioned Parquet folder ``path``.
 
     The table is created once (its folder may still be empty).  It shows the
-    partitions in ``shown``, given as folder names such as ``a=1/b=2``, or all
-    of the folder.  A table registered over another folder is re-registered; it
+    partitions in ``shown``, given as folder names such as ``a=1/b=2``.  A table registered over another folder is re-registered; it
     is external, so dropping its definition leaves every file in place.
     """
     if spark.catalog.tableExists(qualified_name) and not _same_folder(table_location(spark, qualified_name), path):
@@ -144,17 +167,14 @@ def register_partitioned(
         f"CREATE TABLE IF NOT EXISTS {qualified_name} ({columns_ddl}) USING parquet "
         f"PARTITIONED BY ({partition}) LOCATION '{path}'"
     )
-    if shown is None:
-        spark.sql(f"ALTER TABLE {qualified_name} RECOVER PARTITIONS")
-    else:
-        now = {row[0] for row in spark.sql(f"SHOW PARTITIONS {qualified_name}").collect()}
-        spec = lambda folder: "(" + ", ".join("{}='{}'".format(*part.split("=", 1)) for part in folder.split("/")) + ")"
-        if shown - now:
-            added = " ".join(f"PARTITION {spec(folder)}" for folder in sorted(shown - now))
-            spark.sql(f"ALTER TABLE {qualified_name} ADD IF NOT EXISTS {added}")
-        if now - shown:
-            dropped = ", ".join(f"PARTITION {spec(folder)}" for folder in sorted(now - shown))
-            spark.sql(f"ALTER TABLE {qualified_name} DROP IF EXISTS {dropped}")
+    now = {row[0] for row in spark.sql(f"SHOW PARTITIONS {qualified_name}").collect()}
+    spec = lambda folder: "(" + ", ".join("{}='{}'".format(*part.split("=", 1)) for part in folder.split("/")) + ")"
+    if shown - now:
+        added = " ".join(f"PARTITION {spec(folder)}" for folder in sorted(shown - now))
+        spark.sql(f"ALTER TABLE {qualified_name} ADD IF NOT EXISTS {added}")
+    if now - shown:
+        dropped = ", ".join(f"PARTITION {spec(folder)}" for folder in sorted(now - shown))
+        spark.sql(f"ALTER TABLE {qualified_name} DROP IF EXISTS {dropped}")
     spark.sql(f"REFRESH TABLE {qualified_name}")
 
 

@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
+import glob
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeledger import jobs
-from lakeledger.plans import warehouse
+from lakeledger.plans import gold_sql, warehouse
 from lakeledger.session import RunClock
+from lakeledger.sources import extracts_sql
+from lakeledger.sources.raw import RawTables
+from lakeledger.sources.schemas import RAW_SCHEMAS
+
+from support import duckdb_over
+
+PARSED_SQL = {
+    "crm_cust_info": extracts_sql.PARSE_CUST_INFO_EXTRACT_SQL,
+    "crm_prd_info": extracts_sql.PARSE_PRD_INFO_EXTRACT_SQL,
+    "crm_sales_details": extracts_sql.PARSE_SALES_DETAILS_EXTRACT_SQL,
+    "erp_cust_az12": extracts_sql.PARSE_CUST_AZ12_EXTRACT_SQL,
+    "erp_loc_a101": extracts_sql.PARSE_LOC_EXTRACT_SQL,
+    "erp_px_cat_g1v2": extracts_sql.PARSE_PX_CAT_EXTRACT_SQL,
+}
 
 CUST_HEADER = "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date"
 
@@ -91,11 +106,43 @@ def test_deliveries_reach_the_warehouse(spark, data_root):
     counts = {r.table_name: r.row_count for r in jobs.warehouse_from_deliveries(spark, source).collect()}
     plain = {r.table_name: r.row_count for r in jobs.build_warehouse(spark, source).collect()}
     assert set(counts) == set(plain) | {"sales_by_country_category", "sales_by_gender_product_line", "top_products"}
+    con = duckdb_over(source)
+    for table, parsed in PARSED_SQL.items():
+        columns = ", ".join(RAW_SCHEMAS[table].fieldNames())
+        con.execute(f"CREATE TABLE delivered_{table} AS SELECT batch_id, {columns} FROM ({parsed})")
+        kept = "" if table != "erp_px_cat_g1v2" else f"WHERE NOT EXISTS (FROM delivered_{table})"
+        newest = "" if not kept else f"WHERE batch_id = (SELECT max(batch_id) FROM delivered_{table})"
+        con.execute(
+            f"CREATE OR REPLACE VIEW {table} AS SELECT {columns} FROM read_parquet('{source}/{table}.parquet') {kept} "
+            f"UNION ALL SELECT {columns} FROM delivered_{table} {newest}"
+        )
     for table in ("crm_cust_info", "crm_prd_info", "crm_sales_details"):
         assert counts[table] > plain[table]
+    for table in ("dim_customers", "dim_products", "fact_sales"):
+        assert counts[table] == con.sql(f"WITH {gold_sql.GOLD_CTES} SELECT count(*) FROM {table}").fetchall()[0][0]
     assert counts["top_products"] == 10
 
 
+def test_a_failed_file_holds_up_no_warehouse(spark, data_root, scratch_dir):
+    raw, root = RawTables.read(spark, f"{data_root}/sf0.001"), f"{scratch_dir}/load-{uuid.uuid4().hex}"
+    for _ in range(2):
+        found = warehouse.warehouse_from_deliveries(spark, raw, delivery_lines(spark), root, RunClock.now())
+        counts = {r.table_name: r.row_count for r in found.collect()}
+        assert len(counts) == 12
+        assert counts["erp_loc_a101"] == raw.erp_loc_a101.count()
+        assert counts["crm_cust_info"] == 1 + raw.crm_cust_info.select("cst_id").na.drop().distinct().count()
+
+
+def test_a_load_adds_one_partition_and_log_file(spark, scratch_dir):
+    root, lines = f"{scratch_dir}/load-{uuid.uuid4().hex}", delivery_lines(spark).where("file_name = 'source_crm/cust_info.csv'")
+    for batch in range(3):
+        warehouse.load_bronze(spark, lines.withColumn("batch_id", F.lit(batch).cast("long")), root, RunClock.now())
+        assert spark.sql("SHOW PARTITIONS bronze.crm_cust_info_loads").count() == batch + 1
+        assert len(glob.glob(f"{warehouse.load_log_path(root)}/*/*.parquet")) == batch + 1
+    assert spark.table("bronze.crm_cust_info").count() == 6
+    assert spark.table("bronze.load_log").count() == 3
+
+
 def test_delivery_files_load_like_lines(spark, scratch_dir):
     import os
 
@@ -116,6 +163,6 @@ def test_loads_into_another_warehouse_repoint_the_catalog(spark, scratch_dir):
     first, second = (f"{scratch_dir}/load-{uuid.uuid4().hex}" for _ in range(2))
     warehouse.load_bronze(spark, lines, first, RunClock.now())
     warehouse.load_bronze(spark, lines, second, RunClock.now())
-    location = spark.sql("DESCRIBE TABLE EXTENDED bronze.crm_cust_info").where("col_name = 'Location'").first()[1]
+    location = spark.sql("DESCRIBE TABLE EXTENDED bronze.crm_cust_info_loads").where("col_name = 'Location'").first()[1]
     assert location.rstrip("/").endswith(warehouse.delivery_table_path(second, "crm_cust_info"))
     assert spark.table("bronze.crm_cust_info").count() == 2
