@@ -401,3 +401,17 @@ def stream_load_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpoint = f"{_stream_folder(spark, source_dir, 'load_deliveries')}/checkpoint"
     streaming_sales.run_to_end(lambda: streaming_deliveries.load_deliveries_stream(spark, lines, root, checkpoint))
     return warehouse.load_log(spark, root).select("batch_id", "file_name", "rows_loaded", "rows_rejected")
+
+
+def stream_landed_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse, then add landed order lines to its published fact as they arrive; returns the fact.
+
+    The warehouse is one of its own.  Lines that arrived in earlier runs are in the new build.
+    """
+    root = f"{warehouse_for(spark, source_dir)}/streamed"
+    warehouse.build_silver_and_star(spark, _raw(spark, source_dir), root, RunClock.now())
+    path = streaming_sales.exact_path_glob(f"{source_dir.rstrip('/')}/landing_files.parquet")
+    files = streaming_deliveries.landed_file_stream(spark, path)
+    checkpoint = f"{_stream_folder(spark, source_dir, 'landed_sales')}/checkpoint"
+    streaming_sales.run_to_end(lambda: streaming_deliveries.add_landed_sales_stream(spark, files, root, checkpoint))
+    return spark.table("gold.fact_sales")

@@ -31,6 +31,8 @@ def _bucket(order: str, *otherwise: str, buckets: int):
 
 def put_in_buckets(tables: BucketedTables, version: str) -> None:
     """Lay out the silver sales and the fact that a build wrote in buckets; readers see the same rows as before."""
+    if tables.spark.catalog.tableExists(f"{SILVER}_built"):
+        raise ValueError(f"a stream adds lines to {SILVER}: changes can't be merged into it")
     sales, facts = tables.spark.table(SILVER), tables.spark.table(FACT)
     buckets = bucket_count(sales.count())
     frames = {

@@ -8,11 +8,14 @@ fact are exactly those readers find in the dimensions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeledger.operators.joins import DEFAULT_BROADCAST_ROWS
 from lakeledger.plans import reports
+from lakeledger.plans.arrivals import LATE_FACTS_SQL, arrived_sales, register_arrivals, show_arrivals
 from lakeledger.plans.gold import Star, dim_customers, dim_products, fact_sales
 from lakeledger.plans.silver import SilverTables
 from lakeledger.session import RunClock, new_staging_path
@@ -21,14 +24,23 @@ from lakeledger.sources.catalog import (
     create_layers,
     publish_together,
     read_if_exists,
-    register_load,
     row_counts,
-    show_as_view,
     write_and_publish,
     write_build,
 )
 from lakeledger.sources.delivery_files import read_delivery_files
 from lakeledger.sources.extracts import FILE_ATTEMPT, checked_lines, load_counts, typed_rows
+from lakeledger.sources.loads import (
+    BY_DELIVERY_FILE,
+    LOAD_LOG_SCHEMA,
+    delivered_rows,
+    delivery_table_path,
+    load_log,
+    load_log_path,
+    rejects_path,
+    show_load,
+    write_load,
+)
 from lakeledger.sources.raw import RawTables
 from lakeledger.sources.schemas import RAW_SCHEMAS, SOURCE_FILES
 
@@ -55,7 +67,10 @@ def build_star(
     clock: RunClock,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> Star:
-    """Write both dimensions, then the fact from the written dimensions, then publish all three."""
+    """Write both dimensions, then the fact from the written dimensions, then publish all three.
+
+    The fact also holds the order lines that a stream added to the warehouse (see :mod:`lakeledger.plans.arrivals`).
+    """
     paths = {name: build_path(root, "gold", name, clock.build_id) for name in GOLD_TABLES}
     customers = write_build(
         dim_customers(silver.crm_cust_info, silver.erp_cust_az12, silver.erp_loc_a101, max_broadcast_rows),
@@ -64,10 +79,18 @@ def build_star(
     products = write_build(
         dim_products(silver.crm_prd_info, silver.erp_px_cat_g1v2, max_broadcast_rows), paths["dim_products"]
     )
-    fact = write_build(
-        fact_sales(silver.crm_sales_details, products, customers, max_broadcast_rows), paths["fact_sales"]
-    )
-    publish_together(spark, "gold", paths, clock.build_id, "current_star")
+    sales, arrived, taken, late = silver.crm_sales_details, arrived_sales(spark, root), None, {}
+    if arrived is not None:
+        # Lines that arrive from here on are not in this build; readers see them beside it.
+        batches = new_staging_path(spark, "arrived-batches")
+        taken = write_build(arrived.select("batch_id").distinct(), batches)
+        sales = sales.unionByName(arrived.join(taken, "batch_id", "left_semi").drop("batch_id"))
+        register_arrivals(spark, root)
+        late = {"fact_sales": LATE_FACTS_SQL}
+    fact = write_build(fact_sales(sales, products, customers, max_broadcast_rows), paths["fact_sales"])
+    publish_together(spark, "gold", paths, clock.build_id, "current_star", taken, late)
+    if arrived is not None:
+        show_arrivals(spark)
     return Star(dim_customers=customers, dim_products=products, fact_sales=fact)
 
 
@@ -94,80 +117,6 @@ def build_silver_and_star(
     return silver, build_star(spark, silver, root, clock, max_broadcast_rows)
 
 
-def delivery_table_path(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/bronze/loads/{table}"
-
-
-def load_log_path(root: str) -> str:
-    return f"{root.rstrip('/')}/bronze/loads/load_log"
-
-
-def rejects_path(root: str) -> str:
-    return f"{root.rstrip('/')}/bronze/loads/extract_rejects"
-
-
-def _write_load(df: DataFrame, path: str, load_id: str) -> None:
-    """Write a load's rows to a folder of its own, which no other load ever changes."""
-    df.write.parquet(f"{path}/load_id={load_id}")
-
-
-LOAD_LOG_SCHEMA = "batch_id BIGINT, file_name STRING, attempt INT, rows_loaded BIGINT, rows_rejected BIGINT, status STRING"
-REJECTS_SCHEMA = (
-    "batch_id BIGINT, file_name STRING, attempt INT, line_no BIGINT, line STRING, reason STRING, quarantined_at TIMESTAMP"
-)
-BY_DELIVERY_FILE = ("batch_id", "file_name")
-
-# Loads that overlap may both have loaded a file: the earlier one counts.  A load that succeeded
-# counts before any that failed, and of failed attempts the last counts.
-LOAD_LOG_SQL = """
-SELECT batch_id, file_name, entry.*, failed_attempts FROM (
-    SELECT batch_id, file_name,
-           min_by(struct(attempt, rows_loaded, rows_rejected, status, load_id),
-                  struct(status <> 'loaded', if(status <> 'loaded', -attempt, NULL), load_id)) AS entry,
-           count(DISTINCT if(status <> 'loaded', attempt, NULL)) AS failed_attempts
-    FROM {entries} GROUP BY batch_id, file_name)
-"""
-
-
-def delivered_columns_ddl(table: str) -> str:
-    """Columns of a raw table loaded from deliveries: its own, the line number and the delivery."""
-    own = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMAS[table].fields)
-    return f"{own}, line_no BIGINT, batch_id BIGINT"
-
-
-def load_log(spark: SparkSession, root: str) -> DataFrame:
-    """Every file of every delivery, with the load that counts for it, its attempt, counts and status.
-
-    ``failed_attempts`` are those before the loaded one, or all.
-    """
-    return spark.sql(LOAD_LOG_SQL, entries=read_if_exists(spark, load_log_path(root), f"{LOAD_LOG_SCHEMA}, load_id STRING"))
-
-
-def delivered_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """All rows loaded from deliveries into the raw table ``table``."""
-    rows = read_if_exists(spark, delivery_table_path(root, table), f"{delivered_columns_ddl(table)}, load_id STRING")
-    counting = load_log(spark, root).where((F.col("status") == "loaded") & (F.col("file_name") == SOURCE_FILES[table]))
-    return rows.join(counting.select("load_id", "batch_id"), ["load_id", "batch_id"], "left_semi").drop("load_id")
-
-
-def _show_load(spark: SparkSession, root: str, load_id: str) -> None:
-    """Add a load to the catalog: one partition in each table, however many loads and files there were before.
-
-    The raw tables are views of all loads that keep to what the log counts.
-    """
-    register_load(spark, "bronze.load_log_entries", load_log_path(root), LOAD_LOG_SCHEMA, load_id)
-    register_load(spark, "bronze.extract_rejects", rejects_path(root), REJECTS_SCHEMA, load_id)
-    show_as_view(spark, "bronze.load_log", LOAD_LOG_SQL.format(entries="bronze.load_log_entries"))
-    for table, file_name in SOURCE_FILES.items():
-        register_load(spark, f"bronze.{table}_loads", delivery_table_path(root, table), delivered_columns_ddl(table), load_id)
-        columns = ", ".join([*RAW_SCHEMAS[table].fieldNames(), "line_no", "batch_id"])
-        show_as_view(
-            spark, f"bronze.{table}",
-            f"SELECT {columns} FROM bronze.{table}_loads AS r LEFT SEMI JOIN bronze.load_log AS l "
-            f"ON l.load_id = r.load_id AND l.batch_id = r.batch_id AND l.file_name = '{file_name}' AND l.status = 'loaded'",
-        )
-
-
 def load_bronze(
     spark: SparkSession,
     lines: DataFrame,
@@ -176,6 +125,7 @@ def load_bronze(
     max_rejects: int = DEFAULT_MAX_REJECTS,
     fail_on_rejected_file: bool = True,
     retry_failed: bool = False,
+    also_load: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Load every delivery not loaded before into the six raw tables; counts per delivery and file.
 
@@ -192,6 +142,9 @@ def load_bronze(
 
     ``lines`` may carry an ``attempt`` number per file, as files that land again
     have.  The first attempt within the limit is loaded and later ones are ignored.
+
+    ``also_load`` gets the checked lines of all files that are loaded, and can write
+    further tables from them that count with this load, as the log is written after it.
     """
     create_layers(spark)
     if "attempt" not in lines.columns:
@@ -216,15 +169,18 @@ def load_bronze(
 
     for table in SOURCE_FILES:
         rows = typed_rows(good, table).select(*RAW_SCHEMAS[table].fieldNames(), "line_no", "batch_id")
-        _write_load(rows, delivery_table_path(root, table), clock.build_id)
+        write_load(rows, delivery_table_path(root, table), clock.build_id)
     taken = checked.join(log_rows, list(FILE_ATTEMPT), "left_semi")
     rejected = taken.where(F.col("reason").isNotNull()).select(
         "attempt", "line_no", "line", "reason", F.lit(clock.load_ts).alias("quarantined_at"), "batch_id", "file_name"
     )
-    _write_load(rejected, rejects_path(root), clock.build_id)
+    write_load(rejected, rejects_path(root), clock.build_id)
     entries = log_rows.select("batch_id", "file_name", "attempt", "rows_loaded", "rows_rejected", "status")
-    _write_load(entries.coalesce(1), load_log_path(root), clock.build_id)
-    _show_load(spark, root, clock.build_id)
+    if also_load is not None:
+        also_load(good)
+    show_load(spark, root, clock.build_id)
+    write_load(entries.coalesce(1), load_log_path(root), clock.build_id)
+    spark.sql("REFRESH TABLE bronze.load_log_entries")
 
     present = lines.select("batch_id", "file_name").distinct()
     result = load_log(spark, root).join(present, ["batch_id", "file_name"], "left_semi")

@@ -52,7 +52,8 @@ class BucketedTables:
 
     def exist(self) -> bool:
         """Whether the tables are in buckets; one that was built anew as a whole is not."""
-        return is_view(self.spark, next(iter(self.columns))) and self.spark.catalog.tableExists(self.list_name)
+        first, exists = next(iter(self.columns)), self.spark.catalog.tableExists
+        return is_view(self.spark, first) and exists(self.list_name) and not exists(f"{first}_built")
 
     def increments(self) -> DataFrame:
         """``increment_id`` of all increments merged so far."""

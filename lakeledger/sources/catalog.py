@@ -50,6 +50,11 @@ def write_build(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table folder; before the first write it does not exist yet and reads as empty."""
     try:
@@ -72,15 +77,33 @@ def publish(spark: SparkSession, layer: str, paths: Mapping[str, str]) -> None:
     """Point the catalog tables of ``layer`` at already written builds, all together."""
     create_layers(spark, (layer,))
     for name, path in paths.items():
+        built = f"{layer}.{name}_built"
+        if spark.catalog.tableExists(built):
+            if _same_folder(table_location(spark, built).rsplit("/", 1)[0], path.rsplit("/", 1)[0]):
+                point_table(spark, built, path)
+                continue
+            spark.sql(f"DROP TABLE {built}")  # of another warehouse
         point_table(spark, f"{layer}.{name}", path)
 
 
-def publish_together(spark: SparkSession, layer: str, paths: Mapping[str, str], build_id: str, switch: str) -> None:
+def build_query(spark: SparkSession, layer: str, name: str, switch: str) -> str:
+    """The rows of ``name`` in the build that ``switch`` names."""
+    columns = [c for c in spark.table(f"{layer}.{name}_builds").columns if c != "build_id"]
+    return f"SELECT {', '.join(columns)} FROM {layer}.{name}_builds WHERE build_id = (SELECT max(build_id) FROM {layer}.{switch})"
+
+
+def publish_together(
+    spark: SparkSession, layer: str, paths: Mapping[str, str], build_id: str, switch: str,
+    taken: DataFrame | None = None, late: Mapping[str, str] = {},
+) -> None:
     """Make the tables of ``layer`` read the builds at ``paths``, all in one step.
 
     Builds lie side by side as partitions of ``<name>_builds``.  The readers'
-    tables are views of the build that the one-row table ``switch`` names, so
-    pointing that at a new row switches all of them, and a stop before it none.
+    tables are views of the build that the small table ``switch`` names, so
+    pointing that at a new one switches all of them, and a stop before it none.
+
+    ``late`` has queries for rows that a table shows beside its build.  ``taken`` lists the
+    ``batch_id`` of rows that came late before, but are in this build; ``switch`` names them too.
     """
     create_layers(spark, (layer,))
     for name, path in paths.items():
@@ -91,15 +114,15 @@ def publish_together(spark: SparkSession, layer: str, paths: Mapping[str, str],
         )
         spark.sql(f"ALTER TABLE {layer}.{name}_builds ADD PARTITION (build_id = '{build_id}') LOCATION '{path}'")
     row_path = f"{next(iter(paths.values()))}-{switch}"
-    spark.range(1).selectExpr(f"'{build_id}' AS build_id").write.parquet(row_path)
+    rows = spark.range(1).selectExpr(f"'{build_id}' AS build_id", "CAST(NULL AS BIGINT) AS batch_id")
+    if taken is not None:
+        rows = rows.unionByName(taken.selectExpr(f"'{build_id}' AS build_id", "batch_id"))
+    rows.write.parquet(row_path)
 
     def show_builds() -> None:
         for name in paths:
-            columns = [c for c in spark.table(f"{layer}.{name}_builds").columns if c != "build_id"]
-            spark.sql(
-                f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT {', '.join(columns)} FROM {layer}.{name}_builds "
-                f"WHERE build_id = (SELECT build_id FROM {layer}.{switch})"
-            )
+            also = f" UNION ALL {late[name]}" if name in late else ""
+            spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {build_query(spark, layer, name, switch)}{also}")
 
     if spark.catalog.tableExists(f"{layer}.{switch}"):
         show_builds()  # a table that was merged into shows its build again before all of them switch
@@ -135,20 +158,21 @@ def show_as_view(spark: SparkSession, qualified_name: str, query: str) -> None:
         spark.sql(f"CREATE VIEW {qualified_name} AS {query}")
 
 
-def register_load(spark: SparkSession, qualified_name: str, path: str, columns_ddl: str, load_id: str) -> None:
+def register_load(spark: SparkSession, qualified_name: str, path: str, columns_ddl: str, load_id: str | None) -> None:
     """Add one load to a catalog table over ``path``, which has a folder ``load_id=<id>`` for each.
 
-    A table that is new in the catalog, or lay over another folder, takes in all loads of the folder.
+    A table that is new in the catalog, or lay over another folder, takes in all loads written so far.
     """
     known = spark.catalog.tableExists(qualified_name)
     if known and not _same_folder(table_location(spark, qualified_name), path):
         spark.sql(f"DROP TABLE {qualified_name}")
         known = False
-    if known:
-        spark.sql(f"ALTER TABLE {qualified_name} ADD IF NOT EXISTS PARTITION (load_id = '{load_id}')")
-    else:
+    if not known:
         spark.sql(f"CREATE TABLE {qualified_name} ({columns_ddl}, load_id STRING) USING parquet PARTITIONED BY (load_id) LOCATION '{path}'")
-        spark.sql(f"ALTER TABLE {qualified_name} RECOVER PARTITIONS")
+        if folder_exists(spark, path):
+            spark.sql(f"ALTER TABLE {qualified_name} RECOVER PARTITIONS")
+    if load_id is not None:
+        spark.sql(f"ALTER TABLE {qualified_name} ADD IF NOT EXISTS PARTITION (load_id = '{load_id}')")
     spark.sql(f"REFRESH TABLE {qualified_name}")
 
 

@@ -72,3 +72,11 @@ def read_delivery_files(
         "line_no",
         "line",
     )
+
+
+def lines_of_contents(files: DataFrame) -> DataFrame:
+    """Every line of files that came as one row each, with the whole text in ``content``; other columns stay."""
+    lines = F.split(F.regexp_replace("content", r"\n\z", ""), "\n")
+    return files.select(*[c for c in files.columns if c != "content"], F.posexplode(lines).alias("line_no", "line")).withColumn(
+        "line_no", (F.col("line_no") + 1).cast("long")
+    )

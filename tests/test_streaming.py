@@ -162,3 +162,46 @@ def test_stream_jobs_go_on_where_they_stopped(spark, data_root, scratch_dir):
         )
     accepted = warehouse.load_log(spark, jobs.warehouse_for(spark, source)).agg(F.sum("rows_loaded")).first()[0]
     assert sum(spark.table(f"bronze.{name}").count() for name in RawTables.read(spark, source).as_dict()) == accepted
+
+
+def test_landed_sales_join_the_published_fact(spark, data_root, scratch_dir):
+    source, run = f"{data_root}/sf0.001", f"{scratch_dir}/landed-{uuid.uuid4().hex}"
+    raw, header = RawTables.read(spark, source), ",".join(RawTables.read(spark, source).crm_sales_details.columns)
+    known = raw.crm_sales_details.join(raw.crm_cust_info, F.expr("sls_cust_id = cst_id")).first()
+    line = f"SO1,{known.sls_prd_key},{known.sls_cust_id},20240105,20240106,20240230,20,2,10"
+    other = line.replace("SO1", "SO2")
+    # Made-up files: the first attempt at batch 2 has too many bad lines; a later attempt at batch 1 is not needed.
+    files = [
+        [(1, "source_crm/sales_details.csv", 1, f"{header}\n{line}\n{line}\nbad")],
+        [(2, "source_crm/sales_details.csv", 1, "\n".join([header, other, *["bad"] * 11])), (1, "source_crm/cust_info.csv", 1, "x\n")],
+        [(2, "source_crm/sales_details.csv", 2, f"{header}\n{other}"), (1, "source_crm/sales_details.csv", 2, f"{header}\n{other}")],
+    ]
+
+    def land(i):
+        spark.createDataFrame(files[i], deliveries.LANDED_FILES_SCHEMA).write.parquet(f"{run}/landing/part-{i}")
+        stream = deliveries.landed_file_stream(spark, f"{run}/landing/*", 1)
+        deliveries.add_landed_sales_stream(spark, stream, run, f"{run}/checkpoint").awaitTermination()
+
+    def added():
+        facts = spark.table("gold.fact_sales")
+        assert facts.count() == built + facts.where("order_number IN ('SO1', 'SO2')").count()
+        assert spark.table("silver.crm_sales_details").where("sls_ord_num IN ('SO1', 'SO2')").count() == facts.count() - built
+        return sorted(tuple(r) for r in facts.where("order_number IN ('SO1', 'SO2')").select("order_number", "due_date").collect())
+
+    _, star = warehouse.build_silver_and_star(spark, raw, run, RunClock.now())
+    built = star.fact_sales.count()
+    keys = star.dim_customers.where(F.col("customer_id") == known.sls_cust_id).count()
+    land(0)
+    first = added()
+    assert first and set(first) == {("SO1", None)}
+    land(1)
+    assert added() == first
+    warehouse.build_silver_and_star(spark, raw, run, RunClock.now())  # a rebuild takes them in, once
+    assert added() == first
+    land(2)
+    assert added() == sorted([*first, *[("SO2", None)] * (len(first) // 2)])
+    warehouse.build_silver_and_star(spark, raw, run, RunClock.now())
+    assert len(added()) == 3 * len(first) // 2
+    facts = spark.table("gold.fact_sales").where("order_number = 'SO2'")
+    assert keys and facts.where("customer_key IS NULL").count() == 0
+    assert spark.table("bronze.extract_rejects").where("batch_id = 1").count() == 1
