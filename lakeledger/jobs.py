@@ -13,6 +13,7 @@ import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeledger.plans import gold, quality, reports, silver, warehouse
 from lakeledger.plans.gold import Star
@@ -206,6 +207,20 @@ def margin_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.margin_by_product_line(s.crm_sales_details, s.crm_prd_info)
 
 
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of each month's new customers order again in later months, and for how much."""
+    raw = _raw(spark, source_dir)
+    return reports.customer_retention(silver.clean_sales(raw.crm_sales_details, RunClock.now()), raw.crm_cust_info)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each product the ten others most often in the same order."""
+    raw = _raw(spark, source_dir)
+    return reports.products_bought_together(raw.crm_sales_details, silver.split_product_keys(raw.crm_prd_info).select(
+        F.col("product_number").alias("prd_key")
+    ))
+
+
 # Quality checks.
 
 def duplicate_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:

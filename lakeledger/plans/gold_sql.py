@@ -189,6 +189,39 @@ WHERE customer_key IS NOT NULL
 GROUP BY customer_key
 """
 
+CUSTOMER_RETENTION_SQL = f"""
+WITH {SILVER_CTES},
+dated AS (
+    SELECT sls_cust_id, CAST(date_trunc('month', sls_order_dt) AS DATE) AS month, sls_sales FROM silver_sales
+    WHERE sls_order_dt IS NOT NULL AND sls_cust_id IN (SELECT cst_id FROM crm_cust_info WHERE cst_id IS NOT NULL)
+),
+cohorts AS (SELECT sls_cust_id, min(month) AS cohort_month FROM dated GROUP BY sls_cust_id)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INT) AS months_later,
+       count(DISTINCT sls_cust_id) AS customers, CAST(sum(sls_sales) AS BIGINT) AS total_sales
+FROM dated JOIN cohorts USING (sls_cust_id)
+GROUP BY ALL
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH {SILVER_CTES},
+held AS (
+    SELECT DISTINCT upper(rtrim(sls_ord_num, ' ')) AS ord, upper(rtrim(sls_prd_key, ' ')) AS product_number
+    FROM crm_sales_details
+    WHERE sls_ord_num IS NOT NULL AND upper(rtrim(sls_prd_key, ' ')) IN (
+        SELECT upper(rtrim(prd_key, ' ')) FROM silver_products WHERE prd_key IS NOT NULL)
+),
+pairs AS (
+    SELECT a.product_number, b.product_number AS companion_number, count(*) AS orders_together
+    FROM held a JOIN held b USING (ord) WHERE a.product_number <> b.product_number GROUP BY ALL
+),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY product_number ORDER BY orders_together DESC, companion_number) AS place FROM pairs
+)
+SELECT product_number, CAST(place AS INT) AS place, companion_number, orders_together,
+       (SELECT count(*) FROM held h WHERE h.product_number = placed.product_number) AS product_orders
+FROM placed WHERE place <= 10
+"""
+
 MARGIN_BY_PRODUCT_LINE_SQL = f"""
 WITH {GOLD_CTES},
 numbered AS (SELECT *, row_number() OVER () AS line FROM silver_sales),

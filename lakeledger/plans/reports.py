@@ -267,3 +267,41 @@ def margin_by_product_line(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("_sales").alias("total_sales"),
         F.sum(F.col("_quantity") * F.col("_version.prd_cost")).alias("total_cost"),
     ).withColumn("margin", F.col("total_sales") - F.col("total_cost"))
+
+
+def customer_retention(sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """How many of each month's new customers order in that and later months, and for how much.
+
+    A customer belongs to the month of their first order.  Lines without an order
+    date or of unknown customers drop out.  Lines are summed per customer and month
+    first, so a customer with very many lines is a few rows from there on.
+    """
+    customers = raw_customers.select(F.col("cst_id").alias("sls_cust_id")).distinct()
+    dated = sales.where("sls_order_dt IS NOT NULL AND sls_cust_id IS NOT NULL")
+    month = F.trunc("sls_order_dt", "month").alias("month")
+    months = dated.groupBy("sls_cust_id", month).agg(F.sum("sls_sales").alias("sales")).join(customers, "sls_cust_id", "left_semi")
+    begun = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("sls_cust_id")))
+    later = F.expr("(year(month) - year(cohort_month)) * 12 + month(month) - month(cohort_month)").cast("int")
+    return begun.groupBy("cohort_month", later.alias("months_later")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("sales").cast("long").alias("total_sales")
+    )
+
+
+def products_bought_together(raw_sales: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """For each product the ``k`` others that share most orders with it, ties by product number.
+
+    An order counts once, however many lines it has of a product.  Lines without an
+    order number or of products not in silver ``products`` drop out.
+    """
+    known = products.select(match_key("prd_key").alias("product_number")).distinct()
+    held = raw_sales.select(match_key("sls_ord_num").alias("_order"), match_key("sls_prd_key").alias("product_number"))
+    held = held.where("_order IS NOT NULL").join(known, "product_number", "left_semi").distinct()
+    other = held.withColumnRenamed("product_number", "companion_number")
+    pairs = held.join(other, "_order").where("product_number <> companion_number")
+    together = pairs.groupBy("product_number", "companion_number").agg(F.count(F.lit(1)).alias("orders_together"))
+    order = Window.partitionBy("product_number").orderBy(F.desc("orders_together"), "companion_number")
+    best = together.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    totals = held.groupBy("product_number").agg(F.count(F.lit(1)).alias("product_orders"))
+    return best.join(totals, "product_number").select(
+        "product_number", "place", "companion_number", "orders_together", "product_orders"
+    )

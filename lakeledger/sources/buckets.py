@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.sources.catalog import create_layers, is_view, point_table, register_partitioned
+from lakeledger.sources.catalog import create_layers, is_view, point_table, register_partitioned, table_location
 
 BUCKET = "key_bucket"
 LIST_SCHEMA = f"table_name STRING, version STRING, {BUCKET} INT, buckets INT, increment_id STRING"
@@ -51,9 +51,11 @@ class BucketedTables:
         return f"{next(iter(self.columns))}_versions"
 
     def exist(self) -> bool:
-        """Whether the tables are in buckets; one that was built anew as a whole is not."""
+        """Whether the tables are in buckets under ``root``; one that was built anew as a whole is not."""
         first, exists = next(iter(self.columns)), self.spark.catalog.tableExists
-        return is_view(self.spark, first) and exists(self.list_name) and not exists(f"{first}_built")
+        if not (is_view(self.spark, first) and exists(self.list_name)) or exists(f"{first}_built"):
+            return False
+        return f"{self._folder(first)}-versions/" in table_location(self.spark, self.list_name)
 
     def increments(self) -> DataFrame:
         """``increment_id`` of all increments merged so far."""

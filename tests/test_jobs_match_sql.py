@@ -43,6 +43,8 @@ CASES = {
     "sales_by_order_month": (jobs.sales_by_order_month, gold_sql.SALES_BY_ORDER_MONTH_SQL, False),
     "margin_by_product_line": (jobs.margin_by_product_line, gold_sql.MARGIN_BY_PRODUCT_LINE_SQL, False),
     "customer_lifetime_sales": (jobs.customer_lifetime_sales, gold_sql.CUSTOMER_LIFETIME_SALES_SQL, False),
+    "customer_retention": (jobs.customer_retention, gold_sql.CUSTOMER_RETENTION_SQL, False),
+    "products_bought_together": (jobs.products_bought_together, gold_sql.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
     "sales_star_lines": (jobs.sales_star_lines, gold_sql.SALES_STAR_LINES_SQL, False),
     "report_totals_reconcile": (jobs.report_totals_reconcile, gold_sql.REPORT_TOTALS_RECONCILE_SQL, False),
     "duplicate_customer_ids": (jobs.duplicate_customer_ids, quality_sql.DUPLICATE_CUSTOMER_IDS_SQL, False),
