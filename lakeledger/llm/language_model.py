@@ -1,10 +1,18 @@
 """A log-bilinear language model of words, and the log probability it gives whole texts.
 
-The model predicts a word from the ``CONTEXT`` words before it.  It knows the
-most frequent words one by one and all others by their last two letters; within
-such an ending, a word's share is that of its count in the training texts.  The
-vectors are fitted with noise-contrastive estimation; scores are normalised over
-all words.  Counts of all training words are kept in a table: those of the most
+The model predicts a word from the ``CONTEXT`` words before it.  The most
+frequent words have vectors of their own, the more the longer the training texts
+are: about half the square root of the number of their words.  All others are known
+by their last two letters; within such an ending, a word's share is that of its
+count in the training texts.
+
+Words with similar vectors form classes.  A word's probability is that of its
+class, normalised over all classes, times its own, normalised over the words of
+the class, so a score costs two short matrix products however many words there are.
+
+The vectors are fitted with noise-contrastive estimation on all training texts:
+each task learns from its texts, and a Spark aggregation averages what the tasks
+have learnt.  Counts of all training words are kept in a table: those of the most
 frequent words travel with the code, all others are joined to the texts.
 """
 
@@ -25,19 +33,21 @@ from lakeledger.llm.text import HashedWords, rows_of, spaced_words
 
 CONTEXT = 5
 SIZE = 16
-# Words with a place of their own in the model, and endings shared by all others.
-FREQUENT = 96
+# Endings shared by all words without vectors of their own.
 ENDINGS = 64
 # Most frequent words whose counts are sent to all tasks (8 MB); those of all others are joined.
 CARRIED_COUNTS = 1 << 18
-# Texts, and positions in each, that the vectors are fitted on at most.
-FIT_TEXTS = 2000
-FIT_POSITIONS = 256
+# The texts are dealt into this many parts; what is learnt from one is averaged before the next.
+ROUNDS = 2
+# Short training texts are gone through several times, up to about this many words in all.
+LEAST_LEARNT = 2_000_000
+# Words handled at once when learning, and when scoring.
+STEP_WORDS, SCORED_WORDS = 1024, 32_768
+# Words held by a task that learns.
+HELD_WORDS = 1_000_000
 # Added to every word's count, so that unseen words have a probability.
 UNSEEN = 0.1
 
-START = FREQUENT + ENDINGS
-
 
 class WordCodes(HashedWords):
     """64-bit codes of words whose lowest bits name the ending."""
@@ -77,7 +87,14 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 @dataclasses.dataclass(frozen=True)
 class LanguageModel:
-    """The model's vectors, the counts it carries and the table of all counts."""
+    """The model's vectors, the counts it carries and the size of the training texts.
+
+    Outputs are numbered: words with vectors of their own in order of their
+    codes, then the endings; one more number stands for what is before a text.
+    ``weights`` has a row for each number as a preceding word, for each output as
+    a prediction, for each class, and for each place before the predicted word.
+    A prediction's last column is its bias.
+    """
 
     total: int
     distinct: int
@@ -85,106 +102,236 @@ class LanguageModel:
     carried_n: np.ndarray
     frequent: np.ndarray  # codes, sorted
     log_share: np.ndarray  # per ending, the log10 of what its words' counts are divided by
-    before: np.ndarray  # (CONTEXT, START + 1, SIZE): what each preceding word adds to the prediction
-    after: np.ndarray  # (START, SIZE)
-    bias: np.ndarray
+    share: np.ndarray  # per output, its share of all training words
+    classes: np.ndarray  # per output, its class
+    weights: np.ndarray
+
+    @property
+    def start(self) -> int:
+        """The number that stands before a text's first word."""
+        return len(self.share)
+
+    @property
+    def first_class(self) -> int:
+        return 2 * self.start + 1
 
     def outputs(self, codes: np.ndarray) -> np.ndarray:
-        """Each word's place in the model: its own, or that of its ending."""
+        """Each word's number: its own, or that of its ending."""
+        endings = len(self.frequent) + (codes % np.uint64(ENDINGS)).astype(np.int64)
+        if not len(self.frequent):
+            return endings
         at = np.minimum(np.searchsorted(self.frequent, codes), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == codes, at, FREQUENT + (codes % np.uint64(ENDINGS)).astype(np.int64))
-
-    def log_probabilities(self, contexts: np.ndarray) -> np.ndarray:
-        """log10 of the probability of every output after each row of preceding outputs, nearest first."""
-        predicted = self.before[0, contexts[:, 0]].copy()
-        for i in range(1, CONTEXT):
-            predicted += self.before[i, contexts[:, i]]
-        logits = predicted @ self.after.T + self.bias
-        return (logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))) / np.float32(np.log(10))
-
-    def sequence_score(self, outputs: np.ndarray) -> float:
-        """The sum of log10 probabilities of a text's outputs."""
-        padded, total = np.concatenate([np.full(CONTEXT, START), outputs]), 0.0
-        for start in range(0, len(outputs), 8192):
-            own = outputs[start : start + 8192]
-            found = self.log_probabilities(_contexts(padded, np.arange(start, start + len(own))))
-            total += float(found[np.arange(len(own)), own].sum(dtype=np.float64))
-        return total
-
-
-def _contexts(padded: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return np.column_stack([padded[places + CONTEXT - 1 - i] for i in range(CONTEXT)])
-
-
-def _fit_vectors(examples: np.ndarray, share: np.ndarray, batch: int = 1024, noise: int = 12):
-    """Noise-contrastive estimation: tells each true next word from ``noise`` words drawn by ``share``."""
-    rng = np.random.default_rng(11)
-    steps = min(2500, 100 + 20 * len(examples) // batch)  # few examples are soon learnt by heart
-    weights = [rng.normal(0, 0.1, (START + 1, SIZE)), np.ones((CONTEXT, SIZE)) / CONTEXT, rng.normal(0, 0.1, (START, SIZE)), np.log(share)]
-    moment, spread = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    for step in range(1, steps + 1 if len(examples) else 0):
-        word, place, after, bias = weights
-        rows = examples[rng.integers(0, len(examples), batch)]
-        drawn = rng.choice(START, noise, p=share)  # the batch shares its noise words
-        vectors = word[rows[:, 1:]]
-        predicted = (vectors * place).sum(axis=1)
-        target = rows[:, 0]
-        chance = np.log(noise * share)
-        true = 1 / (1 + np.exp(-((predicted * after[target]).sum(axis=1) + bias[target] - chance[target]))) - 1
-        false = 1 / (1 + np.exp(-(predicted @ after[drawn].T + bias[drawn] - chance[drawn])))
-        back = true[:, None] * after[target] + false @ after[drawn]
-        slopes = [np.zeros_like(w) for w in weights]
+        return np.where(self.frequent[at] == codes, at, endings)
+
+    def joined(self, texts: list[np.ndarray]) -> np.ndarray:
+        """The outputs of several texts in one row, each text behind its start."""
+        start = np.full(CONTEXT, self.start)
+        return np.concatenate([part for text in texts for part in (start, text)])
+
+    def predicted(self, numbers: np.ndarray) -> np.ndarray:
+        """What stands before each number but the first ``CONTEXT`` ones predicts, with a 1 for the bias."""
+        words, places = self.weights.take(numbers, axis=0), self.weights[-CONTEXT:]
+        n = len(numbers) - CONTEXT
+        found = sum(words[CONTEXT - 1 - i : CONTEXT - 1 - i + n] * places[i] for i in range(CONTEXT))
+        found[:, -1] = 1
+        return found
+
+    def log_probabilities(self, numbers: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each number but the first ``CONTEXT`` ones; 0 for starts of texts."""
+        found = np.zeros(len(numbers) - CONTEXT)
+        of_classes = self.weights[self.first_class : -CONTEXT]
+        members = np.split(np.argsort(self.classes, kind="stable"), np.cumsum(np.bincount(self.classes, minlength=len(of_classes)))[:-1])
+        for begin in range(0, len(found), SCORED_WORDS):
+            own = numbers[begin + CONTEXT : begin + CONTEXT + SCORED_WORDS]
+            words = np.flatnonzero(own != self.start)
+            predicted = self.predicted(numbers[begin : begin + CONTEXT + SCORED_WORDS])[words]
+            own = own[words]
+            classes = self.classes[own]
+            order = np.argsort(classes, kind="stable")
+            words, predicted, own, classes = words[order], predicted[order], own[order], classes[order]
+            logs = _products(predicted, self.weights[self.start + 1 + own] + of_classes[classes])
+            logs -= _log_sums(predicted, of_classes)
+            edges = np.searchsorted(classes, np.arange(len(of_classes) + 1))
+            for c in np.flatnonzero(np.diff(edges)):
+                part = slice(edges[c], edges[c + 1])
+                logs[part] -= _log_sums(predicted[part], self.weights[self.start + 1 + members[c]])
+            found[begin + words] = logs
+        return found / np.log(10)
+
+    def text_scores(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Per text, the sum of its outputs' log10 probabilities."""
+        # The first start has no words before it; each text's sum also takes in the start behind which it stands.
+        logs = np.concatenate([np.zeros(CONTEXT), self.log_probabilities(self.joined(texts))])
+        lengths = np.array([CONTEXT + len(text) for text in texts])
+        return np.add.reduceat(logs, np.cumsum(lengths) - lengths)
+
+
+def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", a, b)
+
+
+def _log_sums(predicted: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The log of the sum of exponentials of all ``rows``' predictions, in blocks that fit a processor's cache."""
+    ones, found = np.ones(len(rows), np.float32), np.empty(len(predicted), np.float32)
+    for begin in range(0, len(predicted), 1024):
+        logits = predicted[begin : begin + 1024] @ rows.T
+        most = logits.max()
+        if most > 40:  # large enough to overflow when summed
+            most = logits.max(axis=1)
+            logits -= most[:, None]
+        else:
+            most = 0
+        found[begin : begin + 1024] = np.log(np.exp(logits, out=logits) @ ones) + most
+    return found
+
+
+def _alike(vectors: np.ndarray, classes: int) -> np.ndarray:
+    """Deals rows into classes of equal size: halves them again and again along their main direction."""
+    found, parts = np.zeros(len(vectors), np.int64), [(np.arange(len(vectors)), 0, classes)]
+    while parts:
+        rows, first, n = parts.pop()
+        if n == 1:
+            found[rows] = first
+            continue
+        centred = vectors[rows] - vectors[rows].mean(axis=0)
+        direction = np.linalg.eigh(centred.T @ centred)[1][:, -1]
+        rows = rows[np.argsort(centred @ direction, kind="stable")]
+        half = n // 2
+        cut = len(rows) * half // n
+        parts += [(rows[:cut], first, half), (rows[cut:], first + half, n - half)]
+    return found
+
+
+def _with_classes(model: LanguageModel, classes: np.ndarray, n: int) -> LanguageModel:
+    """The model with new classes, each of which starts as the mean of its words."""
+    shares = np.bincount(classes, model.share, n)
+    own = model.weights[model.start + 1 : 2 * model.start + 1]
+    means = np.column_stack([np.bincount(classes, model.share * own[:, i], n) / shares for i in range(SIZE)] + [np.log(shares)])
+    weights = np.concatenate([model.weights[: 2 * model.start + 1], means, model.weights[-CONTEXT:]])
+    return dataclasses.replace(model, classes=classes, weights=weights.astype(np.float32))
+
+
+class _Learner:
+    """Fits a copy of a model's weights to the texts of one task."""
+
+    def __init__(self, model: LanguageModel, noise: int = 32):
+        self.model = dataclasses.replace(model, weights=model.weights.copy())
+        self.spread = np.full(model.weights.shape, 1e-3, np.float32)
+        self.used = np.zeros(len(model.weights))
+        self.place = np.zeros(len(model.weights), np.int64)
+        self.noise = noise
+        self.drawn_by = np.cumsum(model.share)
+        chance = np.concatenate([model.share, np.bincount(model.classes, model.share, len(model.weights) - model.first_class - CONTEXT)])
+        self.chance = np.log(noise * chance).astype(np.float32)
+        self.random = np.random.default_rng(11)
+
+    def learn(self, numbers: np.ndarray, passes: int) -> None:
+        starts = np.arange(0, len(numbers) - CONTEXT, STEP_WORDS)
+        for _ in range(passes):
+            for begin in self.random.permutation(starts):
+                self.step(numbers[begin : begin + CONTEXT + STEP_WORDS])
+
+    def step(self, numbers: np.ndarray) -> None:
+        """Tells each true word, and its class, from noise drawn by the words' shares for all of them together."""
+        model, weights, first = self.model, self.model.weights, self.model.start + 1
+        words = (numbers[CONTEXT:] != model.start).astype(np.float32)  # starts of texts are not predicted
+        own = np.minimum(numbers[CONTEXT:], model.start - 1)
+        predicted = model.predicted(numbers) * words[:, None]
+        drawn = np.minimum(np.searchsorted(self.drawn_by, self.random.random(self.noise) * self.drawn_by[-1]), model.start - 1)
+        rows, slopes, back = [], [], np.zeros_like(predicted)
+        for true, false in ((own, drawn), (model.start + model.classes[own], model.start + model.classes[drawn])):
+            true_rows, false_rows = weights.take(first + true, axis=0), weights[first + false]
+            missed = (1 / (1 + np.exp(self.chance[true] - _products(predicted, true_rows))) - 1)[:, None]
+            taken = 1 / (1 + np.exp(self.chance[false] - predicted @ false_rows.T))
+            back += missed * true_rows + taken @ false_rows
+            rows += [first + true, first + false]
+            slopes += [missed * predicted, taken.T @ predicted]
+        back *= words[:, None]
+        back[:, -1] = 0
+        before, places = weights.take(numbers[:-1], axis=0), weights[-CONTEXT:]
+        to_words, to_places = np.zeros_like(before), np.empty_like(places)
         for i in range(CONTEXT):
-            np.add.at(slopes[0], rows[:, 1 + i], back * place[i])
-        slopes[1] = (vectors * back[:, None]).sum(axis=0)
-        np.add.at(slopes[2], target, true[:, None] * predicted)
-        np.add.at(slopes[2], drawn, false.T @ predicted)
-        np.add.at(slopes[3], target, true)
-        np.add.at(slopes[3], drawn, false.sum(axis=0))
-        for w, slope, m, v in zip(weights, slopes, moment, spread, strict=True):
-            m += 0.1 * (slope / batch - m)
-            v += 0.001 * ((slope / batch) ** 2 - v)
-            w -= 0.02 * (1 - step / (steps + 1)) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    word, place, after, bias = weights
-    return (place[:, None] * word).astype(np.float32), after.astype(np.float32), bias.astype(np.float32)
-
-
-def fit_language_model(docs: DataFrame, id_column: str = "doc_id") -> tuple[LanguageModel, DataFrame]:
-    """Learns from all ``docs``: the model and the table of word counts, written to the shared folder."""
+            part = slice(CONTEXT - 1 - i, CONTEXT - 1 - i + len(back))
+            to_words[part] += back * places[i]
+            to_places[i] = np.einsum("ij,ij->j", before[part], back)
+        rows += [numbers[:-1], np.arange(len(weights) - CONTEXT, len(weights))]
+        self.change(np.concatenate(rows), np.concatenate([*slopes, to_words, to_places]))
+
+    def change(self, rows: np.ndarray, slopes: np.ndarray, rate: float = 0.05) -> None:
+        """Moves each row against the sum of its slopes, less the more it has been moved."""
+        self.place[rows] = -1
+        found = np.flatnonzero(self.place)
+        self.place[found] = np.arange(len(found))
+        cells = self.place[rows][:, None] * (SIZE + 1) + np.arange(SIZE + 1)
+        self.place[found] = 0
+        sums = np.bincount(cells.ravel(), slopes.ravel(), len(found) * (SIZE + 1)).reshape(-1, SIZE + 1).astype(np.float32)
+        spread = self.spread[found] + sums * sums / STEP_WORDS
+        self.spread[found] = spread
+        self.model.weights[found] -= rate * sums / np.sqrt(STEP_WORDS * spread)
+        self.used[found] += 1
+
+
+def _learnt(docs: DataFrame, model: LanguageModel, passes: int) -> LanguageModel:
+    """The model after each task has learnt from its texts: the mean of the tasks' rows, by how often each was used."""
+    names = [f"w{i}" for i in range(SIZE + 1)]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, learner, held, size = WordCodes(), _Learner(model), [], 0
+        for (text,) in rows_of(batches):
+            outputs = model.outputs(codes.of_text(text))
+            # A text longer than what is held is learnt from in parts.
+            for begin in range(0, len(outputs), HELD_WORDS):
+                held.append(outputs[begin : begin + HELD_WORDS])
+                size += len(held[-1]) + CONTEXT
+                if size >= HELD_WORDS:
+                    learner.learn(model.joined(held), passes)
+                    held, size = [], 0
+        if held:
+            learner.learn(model.joined(held), passes)
+        rows = np.flatnonzero(learner.used)
+        columns = [pa.array(rows), pa.array(learner.used[rows]), *(pa.array(c.astype(np.float64)) for c in learner.model.weights[rows].T)]
+        yield pa.RecordBatch.from_arrays(columns, ["row", "used", *names])
+
+    parts = docs.select("text").mapInArrow(run, "row long, used double, " + ", ".join(f"{n} double" for n in names))
+    means = parts.groupBy("row").agg(*((F.sum(F.col(n) * F.col("used")) / F.sum("used")).alias(n) for n in names)).toArrow()
+    weights = model.weights.copy()
+    weights[means["row"].to_numpy()] = np.column_stack([means[n].to_numpy() for n in names])
+    return dataclasses.replace(model, weights=weights)
+
+
+def fit_language_model(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
+    """Learns from all words of all ``docs``: the model and the table of word counts, written to the shared folder."""
     counts = staged(count_words(docs), "word-counts")
-    frequent_first = counts.orderBy(F.desc("n"), "code").limit(CARRIED_COUNTS).toArrow()
-    codes, n = (frequent_first[c].to_numpy() for c in ("code", "n"))
-    codes, top = codes.view(np.uint64), min(FREQUENT, len(codes))
-    frequent = np.sort(codes[:top]) if top else np.array([np.iinfo(np.uint64).max], np.uint64)
     ending = F.pmod("code", F.lit(ENDINGS))
     of_endings = np.zeros((ENDINGS, 2))
     for row in counts.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("n").alias("words")).collect():
         of_endings[row.ending] = row.n, row.words
     total, distinct = (int(x) for x in of_endings.sum(axis=0))
+    n_classes = 1 + int(0.7 * total**0.25)
+    top = min(n_classes**2, distinct)
+    frequent_first = counts.orderBy(F.desc("n"), "code").limit(max(CARRIED_COUNTS, top)).toArrow()
+    codes, n = (frequent_first[c].to_numpy() for c in ("code", "n"))
+    codes = codes.view(np.uint64)
     np.subtract.at(of_endings, (codes[:top] % np.uint64(ENDINGS)).astype(int), np.column_stack([n[:top], np.ones(top)]))
-    order = np.argsort(codes)
-    share = np.full(START, 1.0)
-    share[np.searchsorted(frequent, codes[:top])] += n[:top]
-    share[FREQUENT:] += of_endings[:, 0]
+    order, own = np.argsort(codes), np.argsort(codes[:top])
+    share = np.concatenate([n[:top][own], of_endings[:, 0]]) + 1.0
+    share /= share.sum()
+    outputs, random = len(share), np.random.default_rng(7)
+    weights = np.zeros((2 * outputs + 1 + CONTEXT, SIZE + 1), np.float32)
+    weights[: outputs + 1, :SIZE] = random.normal(0, 0.3, (outputs + 1, SIZE))
+    weights[outputs + 1 : 2 * outputs + 1, -1] = np.log(share)
+    weights[-CONTEXT:] = 1 / CONTEXT
     model = LanguageModel(
-        total, distinct, codes[order], n[order], frequent,
-        np.log10(of_endings[:, 0] + UNSEEN * (of_endings[:, 1] + 1)),
-        np.zeros(0), np.zeros(0), np.zeros(0),
+        total, distinct, codes[order], n[order], codes[:top][own],
+        np.log10(of_endings[:, 0] + UNSEEN * (of_endings[:, 1] + 1)), share, np.zeros(outputs, np.int64), weights,
     )
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordCodes()
-        for (text,) in rows_of(batches):
-            outputs = model.outputs(words.of_text(text))
-            places = np.random.default_rng(len(outputs)).permutation(len(outputs))[:FIT_POSITIONS]
-            rows = np.column_stack([outputs[places], _contexts(np.concatenate([np.full(CONTEXT, START), outputs]), places)])
-            yield pa.RecordBatch.from_arrays([pa.array([rows.astype(np.int16).tobytes()])], ["examples"])
-
-    some = staged(docs.select(id_column).orderBy(F.xxhash64(id_column), id_column).limit(FIT_TEXTS).distinct(), "fit-texts")
-    texts = docs.join(F.broadcast(some), id_column).select("text").limit(2 * FIT_TEXTS)
-    examples = b"".join(sorted(row.examples for row in texts.mapInArrow(run, "examples binary").collect()))
-    fitted = _fit_vectors(np.frombuffer(examples, np.int16).reshape(-1, CONTEXT + 1).astype(np.int64), share / share.sum())
-    return dataclasses.replace(model, before=fitted[0], after=fitted[1], bias=fitted[2]), counts
+    model = _with_classes(model, np.arange(outputs) % n_classes, n_classes)
+    passes = max(1, min(50, LEAST_LEARNT // max(1, total)))
+    for part in range(ROUNDS if total else 0):
+        model = _learnt(docs.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == part), model, passes)
+        if part == 0:
+            model = _with_classes(model, _alike(model.weights[outputs + 1 : 2 * outputs + 1, :SIZE], n_classes), n_classes)
+    return model, counts
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -201,17 +348,25 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame, id_col
         words, row = WordCodes(), TaskContext.get().partitionId() << 33
         names = ["row", "id", "n_tokens", "carried_known", "carried_sum", "frequent_sum", "score", "rest"]
         for batch in batches:
-            out = []
+            out, held, size, scores = [], [], 0, []
             for _, text in rows_of([batch]):
                 codes = words.of_text(text)
                 outputs = model.outputs(codes)
                 at = np.minimum(np.searchsorted(model.carried, codes), max(0, len(model.carried) - 1))
                 known = model.carried[at] == codes if len(model.carried) else np.zeros(len(codes), bool)
                 logs = np.log10(model.carried_n[at[known]] + UNSEEN)
-                own = outputs[known] < FREQUENT
-                score = model.sequence_score(outputs) - model.log_share[outputs[outputs >= FREQUENT] - FREQUENT].sum()
-                out.append((row, len(codes), int(known.sum()), logs.sum(), logs[own].sum(), score, codes[~known].view(np.int64)))
+                own = outputs[known] < len(model.frequent)
+                shared = model.log_share[outputs[outputs >= len(model.frequent)] - len(model.frequent)].sum()
+                out.append((row, len(codes), int(known.sum()), logs.sum(), logs[own].sum(), -shared, codes[~known].view(np.int64)))
                 row += 1
+                held.append(outputs)
+                size += len(outputs)
+                if size >= SCORED_WORDS:
+                    scores.append(model.text_scores(held))
+                    held, size = [], 0
+            if held:
+                scores.append(model.text_scores(held))
+            out = [(*o[:5], o[5] + s, o[6]) for o, s in zip(out, np.concatenate(scores or [[]]), strict=True)]
             columns = list(zip(*out, strict=True)) or [()] * 7
             types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
             arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]

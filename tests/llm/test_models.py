@@ -61,8 +61,24 @@ def test_base_scores_match_counts(spark, copied_docs, monkeypatch, carried):
 
 def test_probabilities_are_normalised(copied_docs):
     model, _ = language_model.fit_language_model(copied_docs)
-    contexts = np.random.default_rng(1).integers(0, language_model.START + 1, (50, language_model.CONTEXT))
-    assert (10.0 ** model.log_probabilities(contexts)).sum(axis=1) == pytest.approx(np.ones(50), abs=1e-4)
+    assert len(set(model.classes)) > 1
+    for before in np.random.default_rng(1).integers(0, model.start + 1, (20, language_model.CONTEXT)):
+        numbers = np.concatenate([[*before, output] for output in range(model.start)])
+        logs = model.log_probabilities(numbers)[:: language_model.CONTEXT + 1]
+        assert (10.0**logs).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_scores_do_not_depend_on_other_texts(copied_docs):
+    model, _ = language_model.fit_language_model(copied_docs)
+    texts = [np.random.default_rng(n).integers(0, model.start, n) for n in (1, 40_000, 3, 700)]
+    assert model.text_scores(texts) == pytest.approx([model.text_scores([text])[0] for text in texts], rel=1e-5)
+
+
+def test_more_text_gives_more_words_vectors_of_their_own(spark):
+    """Made-up texts of 3,000 words in all, and ten times as many."""
+    texts = spark.range(1000).select(F.concat_ws(" ", *(F.concat(F.lit(f"w{i}x"), F.col("id") % 50) for i in range(30))).alias("text"))
+    few, many = (language_model.fit_language_model(texts.limit(n))[0] for n in (100, 1000))
+    assert len(few.frequent) < len(many.frequent)
 
 
 def test_model_uses_what_stands_before(two_languages):
