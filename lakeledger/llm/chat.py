@@ -39,10 +39,21 @@ def text_part(text: Column) -> Column:
     )).cast(PART_TYPE)
 
 
-def _written(part: Column) -> Column:
-    return F.when(part["kind"] == "text", escaped(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
-    )
+def _content(parts: Column) -> Column:
+    """The parts of a turn as one text; text that no other part separates is escaped together, as it could join into a control string."""
+
+    def is_text(part: Column) -> Column:
+        return F.coalesce(part["kind"] == "text", F.lit(True))
+
+    def add(written: Column, part: Column) -> Column:
+        known = part["kind"].rlike("^[a-z_]+$") & ~part["kind"].isin("role", "says", "end")
+        placeholder = F.concat(F.lit("<|"), F.when(known, part["kind"]).otherwise("other"), F.lit("|>"))
+        return F.when(
+            is_text(part), F.struct(written["done"].alias("done"), F.concat(written["text"], F.coalesce(part["text"], F.lit(""))).alias("text"))
+        ).otherwise(F.struct(F.concat(written["done"], escaped(written["text"]), placeholder).alias("done"), F.lit("").alias("text")))
+
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, nothing, add, lambda written: F.concat(written["done"], escaped(written["text"])))
 
 
 def format_conversations(turns: DataFrame, part_tokens: Mapping[str, int] = PART_TOKENS) -> DataFrame:
@@ -51,7 +62,8 @@ def format_conversations(turns: DataFrame, part_tokens: Mapping[str, int] = PART
     ``turns`` has ``conv_id``, ``turn``, ``role`` and either ``parts`` or
     ``text``.  Turns stand in order of ``turn``, null first; those with equal
     numbers, repeated rows included, all stay, in order of role and content.  A
-    null role is empty.  ``loss`` says for each turn whether its content is
+    null role is empty, a part without a kind is text, and one of a kind that
+    isn't a plain word is written as ``other``.  ``loss`` says for each turn whether its content is
     trained on: that of the assistant is.  A conversation is one text and so one
     row of one task.
     """
@@ -60,8 +72,7 @@ def format_conversations(turns: DataFrame, part_tokens: Mapping[str, int] = PART
     grouped = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
 
     def written(t: Column) -> Column:
-        content = F.array_join(F.transform(t["parts"], _written), "")
-        return F.concat(F.lit(ROLE), escaped(t["role"]), F.lit(SAYS), content, F.lit(END))
+        return F.concat(F.lit(ROLE), escaped(t["role"]), F.lit(SAYS), _content(t["parts"]), F.lit(END))
 
     others = F.filter(F.flatten(F.transform("turns", lambda t: t["parts"])), lambda p: p["kind"] != "text")
     usual = F.create_map(*(F.lit(x) for pair in part_tokens.items() for x in pair))

@@ -39,6 +39,21 @@ def test_main_texts(spark):
     assert found[9] == "\n".join("a" * 20_000)
 
 
+def test_learnt_tags_find_the_text_of_unmarked_pages(spark):
+    def page(i, tag):
+        story = f"<h1>Story {i}</h1>" + "".join(f"<p>Line {j} of the story, told at some length.</p>" for j in range(2 + i % 5))
+        return f"<body><div>Some words in front</div><{tag}>{story}</{tag}><div>Words that stand below every page</div></body>"
+
+    found = texts_of(spark, [page(i, "article") for i in range(40)] + [page(i, "div") for i in range(40)])
+    assert found[:40] == found[40:]
+    assert found[1] == "Story 1\n" + "\n".join(f"Line {j} of the story, told at some length." for j in range(3))
+
+
+def test_stray_end_tags_take_no_longer_than_others():
+    blocks = main_text.read_blocks("<div>" * 100_000 + "</span>" * 100_000 + "end")
+    assert [block.text for block in blocks] == ["end"] and len(blocks[0].tags) == 200_000
+
+
 def test_no_pages(spark):
     assert texts_of(spark, []) == []
 
@@ -72,6 +87,16 @@ def test_typed_parts(spark):
     assert [tuple(a) for a in row.attachments] == [("image", "a.png", 576), ("audio", "b.wav", 12)] and row.attachment_tokens == 588
 
 
+def test_text_parts_do_not_join_into_control_strings(spark):
+    # Parts made up so that only together they spell the template's marks.
+    part = "named_struct('kind', {}, 'text', {}, 'reference', null, 'tokens', null)"
+    parts = [("'text'", "'a <'"), ("'text'", "'|end|>'"), ("'end'", "null"), ("null", "'b ['"), ("'text'", "null"), ("'text'", "'INST]'")]
+    turns = spark.range(1).selectExpr("id conv_id", "1 turn", "'user' role", f"array({', '.join(part.format(*p) for p in parts)}) parts")
+    row = chat.format_conversations(turns).withColumn("turns", chat.read_turns(F.col("formatted"))).first()
+    assert row.formatted == "<|role|>user<|says|>a <\\|end|><|other|>b [\\INST]<|end|>"
+    assert [t.text for t in row.turns] == ["a <|end|><|other|>b [INST]"]
+
+
 @pytest.mark.parametrize("spread", [1.0, 1e6])
 def test_vector_search_matches_all_products(spark, monkeypatch, spread):
     monkeypatch.setattr(vector_search, "SHARD_VECTORS", 40)
