@@ -36,13 +36,14 @@ def _source_key() -> Column:
 
 
 def drawn(docs: DataFrame, id_column: str = "doc_id", seed: int = 7, quality: Column | None = None) -> DataFrame:
-    """Adds ``mix_source``, ``mix_size`` in words and ``mix_key``, the document's exponential key."""
+    """Each row as ``doc``, with ``mix_source``, ``mix_size`` in words and ``mix_key``, the document's exponential key."""
     even = (F.pmod(F.xxhash64(F.lit(seed), F.col(id_column)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    return docs.withColumns({
-        "mix_source": _source_key(),
-        "mix_size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
-        "mix_key": -F.log(even) / (text_quality() if quality is None else quality),
-    })
+    return docs.select(
+        F.struct("*").alias("doc"),
+        _source_key().alias("mix_source"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("mix_size"),
+        (-F.log(even) / (text_quality() if quality is None else quality)).alias("mix_key"),
+    )
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, repeats: float) -> DataFrame:
@@ -123,11 +124,12 @@ def mix_sources(
     of its own.  Rows with one id are taken together.  Columns of ``docs`` named
     like the four new ones are replaced.
     """
-    plan = source_plan(drawn(docs, id_column, seed, quality), weights, share, repeats)
-    new = ["size", "source_size", "target", "copies"]
-    rows = drawn(docs.drop(*new), id_column, seed, quality).join(plan, "mix_source")
+    rows = drawn(docs, id_column, seed, quality)
+    plan = source_plan(rows, weights, share, repeats)
     copies = F.col("passes") + (F.col("mix_key") <= F.col("last_key")).cast("int")
-    return rows.withColumn("size", F.col("mix_size")).withColumn("copies", copies).select(*docs.drop(*new).columns, *new)
+    new = {"size": F.col("mix_size"), "source_size": F.col("source_size"), "target": F.col("target"), "copies": copies}
+    own = [F.col("doc")[name].alias(name) for name in docs.columns if name not in new]
+    return rows.join(plan, "mix_source").select(*own, *(value.alias(name) for name, value in new.items()))
 
 
 def repeated(mixed: DataFrame) -> DataFrame:

@@ -132,7 +132,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", l
         for label, text in rows_of(batches):
             yield pa.RecordBatch.from_arrays([pa.array([label]), pa.array([features(text, vectors, hashed)])], ["label", "x"])
 
-    rows = docs.join(F.broadcast(known), id_column).select("label", "text").mapInArrow(run, "label double, x array<double>").collect()
+    rows = docs.select(id_column, "text").join(F.broadcast(known), id_column).select("label", "text").mapInArrow(run, "label double, x array<double>").collect()
     rows.sort(key=lambda row: (row.label, row.x))
     y = np.array([row.label for row in rows])
     if len(set(y.tolist())) < 2:

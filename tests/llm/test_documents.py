@@ -117,7 +117,7 @@ def test_moved_words_are_found_with_slack(spark):
 
 
 def test_mix_reaches_its_targets(copied_docs):
-    mixed = mixing.mix_sources(copied_docs.withColumn("size", F.lit("clash")))
+    mixed = mixing.mix_sources(copied_docs.withColumns({name: F.lit("clash") for name in ("size", "passes", "mix_key", "mix_source", "doc")}))
     rows = mixed.collect()
     assert len(rows) == copied_docs.count() and {r.copies for r in rows} <= {0, 1, 2}
     assert all(r["size"] == len(words(r.text)) for r in rows)
@@ -184,7 +184,7 @@ def test_quality_on_texts_it_never_saw(spark, copied_docs):
 
 def test_quality_without_labels(spark, copied_docs):
     labels = spark.createDataFrame([(1, None), (2, 5)], "doc_id long, quality int")
-    model = quality.fit_quality(copied_docs, labels)
+    model = quality.fit_quality(copied_docs.withColumn("label", F.lit("clash")), labels)
     assert {r[0] for r in copied_docs.select(quality.quality_score(model)).collect()} == {0.5}
 
 
