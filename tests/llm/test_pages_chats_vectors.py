@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +115,21 @@ def test_vector_search_matches_all_products(spark, monkeypatch, spread):
     assert set(got) == want and len(got) == len(want)
 
 
+def test_score_bounds_leave_most_vectors_out():
+    rng = np.random.default_rng(3)
+    values = rng.normal(size=(4000, 64))
+    values = np.floor(256 * values / np.linalg.norm(values, axis=1, keepdims=True))
+    shard, in_full = vector_search.Shard(np.arange(4000), values), 0
+    for own in range(0, 4000, 100):
+        scores = values @ values[own]
+        want = [i for i in np.lexsort((np.arange(4000), -scores)) if i != own][:5]
+        for floor in (-np.inf, scores[want[-1]]):
+            ids, found, scored = shard.best(values[own], own, 5, floor)
+            assert ids.tolist() == want and found.tolist() == scores[want].tolist()
+            in_full += scored
+    assert in_full < 0.05 * 80 * 4000
+
+
 def test_few_vectors(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in vector_search.search_vectors(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 256 * 512)]
