@@ -43,6 +43,8 @@ class LanguageProfiles:
     weights: np.ndarray
     centroids: np.ndarray
     languages: tuple[str, ...]
+    # Per centroid, the least similarity of a text that its language takes.
+    least: tuple[float, ...] = ()
 
     def vectors(self, texts: Iterable[str | None]) -> np.ndarray:
         rows = np.array([np.log1p(trigram_counts(text)) for text in texts]).reshape(-1, TRIGRAMS) * self.weights
@@ -61,6 +63,12 @@ def _clustered(rows: np.ndarray, rounds: int = 12) -> np.ndarray:
     return centres
 
 
+def _least_similarity(vectors: np.ndarray, centres: np.ndarray) -> float:
+    """Half the similarity that all but the farthest hundredth of a language's own texts reach; texts without trigrams don't count."""
+    nearest = (vectors @ centres.T).max(axis=1)[vectors.any(axis=1)]
+    return float(np.quantile(nearest, 0.01)) / 2 if len(nearest) else 0.0
+
+
 def fit_languages(docs: DataFrame, id_column: str = "doc_id", language_column: str = "lang") -> LanguageProfiles:
     """Learns from all rows of ``docs`` that have a language; without any, every text is unknown.
 
@@ -97,14 +105,18 @@ def fit_languages(docs: DataFrame, id_column: str = "doc_id", language_column: s
     centres = {lang: _clustered(np.frombuffer(b"".join(x), np.float32).reshape(len(x), -1)) for lang, x in by_language.items()}
     if not centres:
         return profiles
-    return LanguageProfiles(weights, np.vstack(list(centres.values())), tuple(lang for lang, c in centres.items() for _ in c))
+    least = {lang: _least_similarity(np.frombuffer(b"".join(by_language[lang]), np.float32).reshape(len(by_language[lang]), -1), c) for lang, c in centres.items()}
+    of_centroid = [lang for lang, c in centres.items() for _ in c]
+    return LanguageProfiles(weights, np.vstack(list(centres.values())), tuple(of_centroid), tuple(least[lang] for lang in of_centroid))
 
 
-def predicted_language(profiles: LanguageProfiles, text: Column | str = "text", least_similarity: float = 0.0) -> Column:
+def predicted_language(profiles: LanguageProfiles, text: Column | str = "text", least_similarity: float | None = None) -> Column:
     """A struct of ``lang`` and ``similarity``, the cosine to the nearest centroid (0 to 1).
 
     The language is ``und`` for null texts, texts without a letter, and those
-    whose similarity is below ``least_similarity``.
+    too far from every language: those whose similarity is below
+    ``least_similarity``, or by default below what the nearest language's own
+    texts have taught.  With 0 every text with letters gets a learnt language.
     """
 
     @F.arrow_udf("struct<lang:string,similarity:double>")
@@ -117,7 +129,8 @@ def predicted_language(profiles: LanguageProfiles, text: Column | str = "text",
                 for text, row in zip(texts, near, strict=True):
                     best, lettered = int(row.argmax()), text is not None and any(map(str.isalpha, text))
                     score = min(1.0, max(0.0, float(row[best]))) if lettered else 0.0
-                    langs.append(profiles.languages[best] if lettered and profiles.languages and score >= least_similarity else UNKNOWN)
+                    known = lettered and profiles.languages and score >= (profiles.least[best] if least_similarity is None else least_similarity)
+                    langs.append(profiles.languages[best] if known else UNKNOWN)
                     scores.append(score)
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "similarity"])
 

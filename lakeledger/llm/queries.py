@@ -71,7 +71,7 @@ def identify_languages(spark: SparkSession, source: str) -> DataFrame:
     """The language of every document, learnt from two thirds of the ids."""
     docs, held_out = table(spark, source, "documents"), id_remainder(3) == 1
     profiles = language.fit_languages(docs.where(~held_out))
-    found = docs.select("doc_id", held_out.alias("held_out"), language.predicted_language(profiles).alias("found"))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.predicted_language(profiles, least_similarity=0.0).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.similarity").alias("score"))
 
 

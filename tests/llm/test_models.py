@@ -30,12 +30,19 @@ def test_language_of_new_texts(two_languages, copied_docs):
     profiles = language.fit_languages(two_languages.where("doc_id < 200"))
     found = two_languages.where("doc_id >= 200").select("lang", language.predicted_language(profiles).alias("p")).collect()
     assert all(r.lang == r.p.lang and 0 < r.p.similarity <= 1 for r in found)
-    odd = copied_docs.select("text", language.predicted_language(profiles).alias("p")).collect()
+    odd = copied_docs.select("text", language.predicted_language(profiles, least_similarity=0.0).alias("p")).collect()
     assert all((r.p.lang == "und") == (r.text is None or not any(c.isalpha() for c in r.text)) for r in odd)
     far = two_languages.select(language.predicted_language(profiles, least_similarity=1.01).alias("p")).collect()
     assert {r.p.lang for r in far} == {"und"}
 
 
+def test_texts_of_an_unlearnt_language_are_rejected(two_languages):
+    profiles = language.fit_languages(two_languages.where("lang = 'a'"))
+    found = two_languages.select("lang", language.predicted_language(profiles).alias("p")).collect()
+    assert all(r.p.lang == "und" for r in found if r.lang == "b")
+    assert sum(r.p.lang == "a" for r in found if r.lang == "a") >= 148
+
+
 def test_nothing_to_learn_a_language_from(two_languages):
     profiles = language.fit_languages(two_languages.withColumn("lang", F.lit(None).cast("string")))
     assert {r[0].lang for r in two_languages.select(language.predicted_language(profiles)).collect()} == {"und"}
