@@ -11,7 +11,7 @@ the increments merged so far, so that none is merged twice.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +40,15 @@ def buckets_in(df: DataFrame) -> set[int]:
 
 @dataclass(frozen=True)
 class BucketedTables:
-    """Tables that are merged into together, by qualified name, with the columns that readers see."""
+    """Tables that are merged into together, by qualified name, with the columns that readers see.
+
+    ``beside`` has queries for rows that a table shows beside those in its buckets.
+    """
 
     spark: SparkSession
     root: str
     columns: Mapping[str, Sequence[str]]
+    beside: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def list_name(self) -> str:
@@ -116,7 +120,8 @@ class BucketedTables:
         """Make ``table`` the view of its current buckets, in place of a table that was built as a whole."""
         if self.spark.catalog.tableExists(table) and not is_view(self.spark, table):
             self.spark.sql(f"DROP TABLE {table}")  # external: its files stay
+        also = f"{self.beside[table]} UNION ALL " if table in self.beside else ""
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {table} AS SELECT {', '.join(self.columns[table])} FROM {table}_buckets AS b "
+            f"CREATE OR REPLACE VIEW {table} AS {also}SELECT {', '.join(self.columns[table])} FROM {table}_buckets AS b "
             f"LEFT SEMI JOIN {self.list_name} AS v ON v.table_name = '{table}' AND v.version = b.version AND v.{BUCKET} = b.{BUCKET}"
         )

@@ -23,6 +23,7 @@ def test_changes_replace_lines_of_a_built_fact(spark, data_root, scratch_dir, da
     _, star = build_silver_and_star(spark, raw, root, RunClock.now())
     changes = spark.read.parquet(f"{source}/sales_changes.parquet")
     built = star.fact_sales.count()
+    built_files = set(glob.glob(f"{root}/*/*/v*/*.parquet"))
     newest_first = [changes.where(F.col("change_id") % 2 == part) for part in (1, 0, 1)]
     for increment in newest_first:
         facts = merge_sales_changes(spark, increment, star, root, RunClock.now())
@@ -32,6 +33,12 @@ def test_changes_replace_lines_of_a_built_fact(spark, data_root, scratch_dir, da
     assert_same_rows(rows_of_spark(spark.table("gold.fact_sales"))[0], got)
     assert spark.table("silver.crm_sales_details").columns == list(SALES_COLUMNS)
 
+    # Merges write only the orders that they change; the other built lines are read where they are.
+    assert set(glob.glob(f"{root}/*/*/v*/*.parquet")) == built_files
+    changed = {str(order).rstrip(" ").upper() for (order,) in changes.select("sls_ord_num").distinct().collect()}
+    stored = spark.table("gold.fact_sales_buckets").select("order_number").distinct().collect()
+    assert {str(order).rstrip(" ").upper() for (order,) in stored} <= changed
+
     # One changed line rewrites one bucket of each table, and a new build starts from the raw tables again.
     files = lambda: set(glob.glob(f"{root}/*/*/buckets/*/*/*.parquet"))
     before = files()
