@@ -19,6 +19,9 @@ from lakeledger.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, l
 from lakeledger.plans.gold import Star
 
 
+# Lines that one task groups by customer.
+LINES_PER_TASK = 500_000
+
 # Fact columns as they are named in silver sales.
 SALES_COLUMN_OF_FACT = {
     "order_number": "sls_ord_num",
@@ -269,7 +272,7 @@ def margin_by_product_line(sales: DataFrame, products: DataFrame) -> DataFrame:
     ).withColumn("margin", F.col("total_sales") - F.col("total_cost"))
 
 
-def customer_retention(sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
+def customer_retention(sales: DataFrame, raw_customers: DataFrame, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
     """How many of each month's new customers order in that and later months, and for how much.
 
     A customer belongs to the month of their first order.  Lines without an order
@@ -278,8 +281,11 @@ def customer_retention(sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """
     customers = raw_customers.select(F.col("cst_id").alias("sls_cust_id")).distinct()
     dated = sales.where("sls_order_dt IS NOT NULL AND sls_cust_id IS NOT NULL")
-    month = F.trunc("sls_order_dt", "month").alias("month")
-    months = dated.groupBy("sls_cust_id", month).agg(F.sum("sls_sales").alias("sales")).join(customers, "sls_cust_id", "left_semi")
+    dated = dated.select("sls_cust_id", F.trunc("sls_order_dt", "month").alias("month"), "sls_sales")
+    # As many tasks as the lines need: what one of them holds doesn't grow with the table.
+    tasks = -(-sales.count() // lines_per_task) or 1
+    months = dated.repartition(tasks, "sls_cust_id", "month").groupBy("sls_cust_id", "month").agg(F.sum("sls_sales").alias("sales"))
+    months = months.repartition(tasks, "sls_cust_id").join(customers, "sls_cust_id", "left_semi")
     begun = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("sls_cust_id")))
     later = F.expr("(year(month) - year(cohort_month)) * 12 + month(month) - month(cohort_month)").cast("int")
     return begun.groupBy("cohort_month", later.alias("months_later")).agg(
