@@ -197,8 +197,7 @@ def sales_star_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_totals_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and sales covered by each report join, as one row."""
-    star = _report_star(spark, source_dir)
-    return reports.report_totals_reconcile(gold.fact_sales(star.sales, star.dim_products, star.dim_customers))
+    return reports.report_totals_reconcile(_report_star(spark, source_dir))
 
 
 def margin_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -202,21 +202,33 @@ def top_products(star: Star, k: int = 10, max_broadcast_rows: int = DEFAULT_BROA
     return top_k(totals, "total_sales", ["product_name"], k)
 
 
-def report_totals_reconcile(fact: DataFrame) -> DataFrame:
-    """Rows and sales covered by each report join, as one row.
+def report_totals_reconcile(star: Star, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Rows and sales of the fact that each report join covers, as one row, from the star's sales.
 
     ``star_sales_total`` equals the grand total of both two-label reports.
+
+    Lines are summed per customer id first, so that what meets the customer
+    dimension is one narrow row per id, not every fact row.
     """
-    star = F.col("product_key").isNotNull() & F.col("customer_key").isNotNull()
-    product = F.col("product_key").isNotNull()
-    amount = F.col("sales_amount").cast("long")
-    return fact.agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.count(F.when(star, 1)).alias("star_rows"),
-        F.count(F.when(product, 1)).alias("product_rows"),
-        F.sum(amount).alias("fact_sales_total"),
-        F.sum(F.when(star, amount)).alias("star_sales_total"),
-        F.sum(F.when(product, amount)).alias("product_sales_total"),
+    products = star.dim_products.select(F.col("product_number").alias("_product_number"), F.lit(True).alias("_sold"))
+    sales = star.sales.select("sls_prd_key", "sls_cust_id", F.col("sls_sales").cast("long").alias("_amount"))
+    lines = lookup_join(sales, products, match_key("sls_prd_key"), match_key("_product_number"), "left", max_broadcast_rows)
+    per_customer = lines.groupBy("sls_cust_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count("_sold").alias("_product_rows"),
+        F.sum("_amount").alias("_total"),
+        F.sum(F.when(F.col("_sold"), F.col("_amount"))).alias("_product_total"),
+    )
+    customers = star.dim_customers.select(F.col("customer_id").alias("_customer_id"), F.lit(True).alias("_known"))
+    joined = lookup_join(per_customer, customers, F.col("sls_cust_id"), F.col("_customer_id"), "left", max_broadcast_rows)
+    count = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    return joined.agg(
+        count(F.col("_rows")).alias("fact_rows"),
+        count(F.when(F.col("_known"), F.col("_product_rows"))).alias("star_rows"),
+        count(F.col("_product_rows")).alias("product_rows"),
+        F.sum("_total").alias("fact_sales_total"),
+        F.sum(F.when(F.col("_known"), F.col("_product_total"))).alias("star_sales_total"),
+        F.sum("_product_total").alias("product_sales_total"),
     )
 
 

@@ -45,3 +45,9 @@ def test_retention_uses_more_tasks_for_more_lines(spark, star):
     report = reports.customer_retention(star.sales, customers, lines_per_task=2)
     assert [tuple(r) for r in report.collect()] == [(dt.date(2024, 1, 1), 0, 4, 60)]
     assert "RepartitionByExpression [sls_cust_id" in _plan(report, "optimizedPlan")
+
+
+def test_reconciliation_joins_customers_to_sums(star):
+    report = reports.report_totals_reconcile(star, max_broadcast_rows=BROADCAST)
+    assert tuple(report.first()) == (10, 5, 7, 100, 50, 70)
+    assert "Aggregate [sls_cust_id" in _plan(report, "optimizedPlan")
