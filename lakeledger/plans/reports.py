@@ -80,9 +80,9 @@ def _lines_from_sales(
     lines = lookup_join(
         sales, products, match_key("sls_prd_key"), match_key("_product_number"), "inner", max_broadcast_rows
     )
-    # Without customer columns the lookup still runs as a left join: a customer id
-    # on several dimension rows repeats its sales in the fact, and so here.
     customers = star.dim_customers.select(F.col("customer_id").alias("_customer_id"), *customer_columns)
+    if not (with_customers or customer_columns):
+        customers = _repeated(customers, "_customer_id")
     lines = lookup_join(
         lines, customers, F.col("sls_cust_id"), F.col("_customer_id"),
         "inner" if with_customers else "left", max_broadcast_rows,
@@ -90,6 +90,16 @@ def _lines_from_sales(
     return lines.select(*fact_columns, *customer_columns, *product_columns)
 
 
+def _repeated(customers: DataFrame, key: str) -> DataFrame:
+    """Only the customer ids on several dimension rows, as often as they occur.
+
+    These repeat their sales in the fact.  A left join leaves the lines of all others as
+    they are, so reports that show no customer need no larger lookup.
+    """
+    several = customers.groupBy(key).agg(F.count(F.lit(1)).cast("int").alias("_times")).where(F.col(key).isNotNull() & (F.col("_times") > 1))
+    return several.select(key, F.explode(F.array_repeat(F.lit(True), F.col("_times"))).alias("_row")).select(key)
+
+
 def sales_star_lines(star: Star, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Each fact line with the customer and product attributes the reports use."""
     lines = star_lines(

@@ -51,3 +51,9 @@ def test_reconciliation_joins_customers_to_sums(star):
     report = reports.report_totals_reconcile(star, max_broadcast_rows=BROADCAST)
     assert tuple(report.first()) == (10, 5, 7, 100, 50, 70)
     assert "Aggregate [sls_cust_id" in _plan(report, "optimizedPlan")
+
+
+def test_reports_without_customers_look_up_repeated_ones_only(star):
+    by_month = reports.sales_by_order_month(star, max_broadcast_rows=BROADCAST)
+    assert [tuple(r) for r in by_month.collect()] == [(dt.date(2024, 1, 1), "Parts", 70, 7)]
+    assert all("strategy=broadcast" in join for join in _joins(by_month))
