@@ -163,6 +163,8 @@ def label_totals(
     """
     labels = [*customer_labels, *product_labels]
     customers, line_key, lookup_key = _customer_lookup(star, customer_labels)
+    if not (with_customers or customer_labels):
+        customers = _repeated(customers, lookup_key)
     if fits_broadcast(customers, max_broadcast_rows):
         lines = star_lines(star, customer_labels, product_labels, list(measures.values()),
                            with_customers=with_customers, max_broadcast_rows=max_broadcast_rows)

@@ -57,3 +57,9 @@ def test_reports_without_customers_look_up_repeated_ones_only(star):
     by_month = reports.sales_by_order_month(star, max_broadcast_rows=BROADCAST)
     assert [tuple(r) for r in by_month.collect()] == [(dt.date(2024, 1, 1), "Parts", 70, 7)]
     assert all("strategy=broadcast" in join for join in _joins(by_month))
+
+
+def test_top_products_look_up_repeated_customers_only(star):
+    top = reports.top_products(star, max_broadcast_rows=BROADCAST)
+    assert [tuple(r) for r in top.collect()] == [("Bell", 70, 7)]
+    assert all("strategy=broadcast" in join for join in _joins(top))
