@@ -76,17 +76,18 @@ def _lines_from_sales(
     """The same lines joined straight from silver sales by natural key."""
     sales = star.sales.select(*[F.col(SALES_COLUMN_OF_FACT[c]).alias(c) for c in fact_columns],
                               "sls_prd_key", "sls_cust_id")
-    products = star.dim_products.select(F.col("product_number").alias("_product_number"), *product_columns)
-    lines = lookup_join(
-        sales, products, match_key("sls_prd_key"), match_key("_product_number"), "inner", max_broadcast_rows
-    )
     customers = star.dim_customers.select(F.col("customer_id").alias("_customer_id"), *customer_columns)
     if not (with_customers or customer_columns):
         customers = _repeated(customers, "_customer_id")
+    # Customers are the larger dimension.  Where their join shuffles the lines, these don't carry product texts yet.
     lines = lookup_join(
-        lines, customers, F.col("sls_cust_id"), F.col("_customer_id"),
+        sales, customers, F.col("sls_cust_id"), F.col("_customer_id"),
         "inner" if with_customers else "left", max_broadcast_rows,
     )
+    products = star.dim_products.select(F.col("product_number").alias("_product_number"), *product_columns)
+    lines = lookup_join(
+        lines, products, match_key("sls_prd_key"), match_key("_product_number"), "inner", max_broadcast_rows
+    )
     return lines.select(*fact_columns, *customer_columns, *product_columns)
 
 

@@ -8,7 +8,6 @@ import pytest
 
 from lakeledger.plans import reports
 from lakeledger.plans.gold import Star
-from lakeledger.streaming.sales import country_category_totals_stream
 
 SALES = (
     "sls_ord_num STRING, sls_prd_key STRING, sls_cust_id INT, sls_order_dt DATE, sls_ship_dt DATE, sls_due_dt DATE, "
@@ -63,3 +62,9 @@ def test_top_products_look_up_repeated_customers_only(star):
     top = reports.top_products(star, max_broadcast_rows=BROADCAST)
     assert [tuple(r) for r in top.collect()] == [("Bell", 70, 7)]
     assert all("strategy=broadcast" in join for join in _joins(top))
+
+
+def test_star_lines_meet_customers_before_product_texts(star):
+    lines = reports.sales_star_lines(star, max_broadcast_rows=BROADCAST)
+    assert lines.count() == 5
+    assert "sls_prd_key" in _joins(lines)[0] and "sls_cust_id" in _joins(lines)[1]
