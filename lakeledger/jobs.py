@@ -394,7 +394,8 @@ def stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_sales_by_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running sales totals by country and category, republished after every micro-batch."""
-    folder = _stream_folder(spark, source_dir, "sales_by_country_category")
+    # Not the folder of earlier versions: Spark can't resume from their state, which was kept by other groups.
+    folder = _stream_folder(spark, source_dir, "sales_by_country_category_labels")
     star = _report_star(spark, source_dir)
     totals = streaming_sales.country_category_totals_stream(_sales_stream(spark, source_dir), star)
     streaming_sales.run_to_end(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeledger.functions.text import match_key
+from lakeledger.operators.grouping import collated_sums
 from lakeledger.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from lakeledger.plans.gold import FACT_COLUMNS, Star
 from lakeledger.plans.silver import clean_sales_columns
@@ -118,9 +119,11 @@ def fact_stream(
 def country_category_totals_stream(
     raw_sales: DataFrame, star: Star, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
-    """Running sales totals per (country, category) of a stream, labels grouped as the source compares them.
+    """Running sales totals per exact (country, category) of a stream.
 
     Lines lacking a product or a customer are left out, as in the batch report.
+    Variants of a label merge when the totals are published (see :func:`publish_totals`):
+    here they would need their smallest member, for which Spark sorts all lines of a task in memory.
     """
     sales = raw_sales.select(*clean_sales_columns())
     prod = star.dim_products.select(F.col("product_number").alias("_product_number"), "category")
@@ -129,12 +132,7 @@ def country_category_totals_stream(
         sales, prod, match_key("sls_prd_key"), match_key("_product_number"), "inner", max_broadcast_rows
     )
     lines = lookup_join(lines, cust, F.col("sls_cust_id"), F.col("_customer_id"), "inner", max_broadcast_rows)
-    grouped = lines.groupBy(match_key("country").alias("_country_key"), match_key("category").alias("_category_key"))
-    return grouped.agg(
-        F.min("country").alias("country"),
-        F.min("category").alias("category"),
-        F.sum("sls_sales").cast("long").alias("total_sales"),
-    ).select("country", "category", "total_sales")
+    return lines.groupBy("country", "category").agg(F.sum("sls_sales").cast("long").alias("total_sales"))
 
 
 def append_to_files(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -147,12 +145,13 @@ def append_to_files(stream: DataFrame, target: str, checkpoint: str, available_n
 def publish_totals(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the totals in the state store and write them to a new ``target/v<batch>-...`` after every micro-batch.
 
-    Readers take the newest version; a replayed micro-batch writes another
+    Labels group as the source compares them.  Readers take the newest version; a replayed micro-batch writes another
     version with the same totals.
     """
 
     def write_version(totals: DataFrame, batch_id: int) -> None:
-        totals.write.parquet(f"{target}/v{batch_id:012d}-{uuid.uuid4().hex}")
+        merged = collated_sums(totals, ["country", "category"], {"total_sales": "total_sales"})
+        merged.write.parquet(f"{target}/v{batch_id:012d}-{uuid.uuid4().hex}")
 
     writer = stream.writeStream.outputMode("complete").foreachBatch(write_version)
     writer = writer.option("checkpointLocation", checkpoint)

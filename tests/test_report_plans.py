@@ -8,6 +8,7 @@ import pytest
 
 from lakeledger.plans import reports
 from lakeledger.plans.gold import Star
+from lakeledger.streaming.sales import country_category_totals_stream
 
 SALES = (
     "sls_ord_num STRING, sls_prd_key STRING, sls_cust_id INT, sls_order_dt DATE, sls_ship_dt DATE, sls_due_dt DATE, "
@@ -68,3 +69,10 @@ def test_star_lines_meet_customers_before_product_texts(star):
     lines = reports.sales_star_lines(star, max_broadcast_rows=BROADCAST)
     assert lines.count() == 5
     assert "sls_prd_key" in _joins(lines)[0] and "sls_cust_id" in _joins(lines)[1]
+
+
+def test_running_totals_need_no_sorted_lines(spark, star):
+    raw = star.sales.selectExpr("* EXCEPT (sls_order_dt, sls_ship_dt, sls_due_dt)", *(f"20240105 AS {c}" for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")))
+    totals = country_category_totals_stream(raw, star)
+    assert "SortAggregate" not in _plan(totals, "sparkPlan")
+    assert [tuple(r) for r in totals.collect()] == [("France", "Parts", 50)]
