@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ShortType, StructField, StructType
 
 from lakeledger.functions.text import match_key
 from lakeledger.operators.grouping import collated_sums, largest_first, top_k
@@ -22,6 +23,12 @@ from lakeledger.plans.gold import Star
 # Lines that one task groups by customer.
 LINES_PER_TASK = 500_000
 
+# A dimension too large to broadcast can still be sent as one small number a customer: so many
+# customers take the place of one lookup row.  They go in blocks, with a limited number of labels.
+CUSTOMERS_PER_LOOKUP_ROW = 25
+BLOCK_BITS = 15
+MAX_CUSTOMER_LABELS = 1_000
+
 # Fact columns as they are named in silver sales.
 SALES_COLUMN_OF_FACT = {
     "order_number": "sls_ord_num",
@@ -142,6 +149,31 @@ def _product_lines(star: Star, product_columns: Sequence[str], measures: Sequenc
     return lines.select(customer_column, *product_columns, *measures)
 
 
+def _customer_kinds(star: Star, labels: Sequence[str], max_broadcast_rows: int) -> tuple[DataFrame, DataFrame] | None:
+    """The labels of all customers as lists of small numbers, and what each number stands for.
+
+    Surrogate keys run from 1 without gaps, so a customer's place in the lists follows from
+    the key.  None if the star has no such keys, or too many customers or labels.
+    """
+    if star.sales is not None:
+        return None
+    customers = star.dim_customers.select("customer_key", *labels)
+    count, first, last = customers.agg(F.count(F.lit(1)), F.min("customer_key"), F.max("customer_key")).first()
+    if (first, last) != (1, count) or count > CUSTOMERS_PER_LOOKUP_ROW * max_broadcast_rows:
+        return None
+    different = customers.select(*labels).distinct()
+    rows = different.limit(MAX_CUSTOMER_LABELS + 1).collect()
+    if len(rows) > MAX_CUSTOMER_LABELS:
+        return None
+    schema = StructType([StructField("_kind", ShortType()), *different.schema])
+    kinds = customers.sparkSession.createDataFrame([(i, *row) for i, row in enumerate(rows)], schema)
+    same = [customers[label].eqNullSafe(kinds[label]) for label in labels]
+    place = F.col("customer_key") - 1
+    numbered = customers.join(F.broadcast(kinds), same).select(F.shiftright(place, BLOCK_BITS).alias("_block"), place.alias("_place"), "_kind")
+    in_order = F.array_sort(F.collect_list(F.struct("_place", "_kind")))
+    return numbered.groupBy("_block").agg(F.transform(in_order, lambda c: c["_kind"]).alias("_kinds")), kinds
+
+
 def label_totals(
     star: Star,
     customer_labels: Sequence[str],
@@ -155,7 +187,9 @@ def label_totals(
     With ``with_customers`` only lines with a known product and customer count;
     otherwise lines with a known product count, each as often as its customer
     id appears in the customer dimension.  When the customer dimension fits a
-    broadcast, lines are joined and summed in one pass.  When it does not, the
+    broadcast, lines are joined and summed in one pass.  When it does not, but
+    has surrogate keys and few different labels, lines find these in a compact list
+    (see :func:`_customer_kinds`) and no line is shuffled.  Otherwise the
     lines are first summed per customer and product label, a hash aggregation
     that runs partially before its shuffle, and only those partial sums meet
     the customer dimension: the shuffle join moves one row per customer and
@@ -174,6 +208,14 @@ def label_totals(
     lines = _product_lines(star, product_labels, fact_columns, line_key, max_broadcast_rows)
     if with_customers:
         lines = lines.where(F.col(line_key).isNotNull())
+    coded = _customer_kinds(star, customer_labels, max_broadcast_rows) if with_customers and customer_labels else None
+    if coded is not None:
+        blocks, kinds = coded
+        place = F.col(line_key) - 1
+        found = lines.join(F.broadcast(blocks), F.shiftright(place, BLOCK_BITS) == F.col("_block"))
+        kind = F.get("_kinds", place.bitwiseAND((1 << BLOCK_BITS) - 1).cast("int")).alias("_kind")
+        sums = found.groupBy(kind, *product_labels).agg(*[F.sum(c).cast("long").alias(c) for c in fact_columns])
+        return collated_sums(sums.join(F.broadcast(kinds), "_kind"), labels, measures)
     partial = lines.groupBy(line_key, *product_labels).agg(
         *[F.sum(c).cast("long").alias(c) for c in fact_columns]
     )

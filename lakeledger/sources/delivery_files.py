@@ -5,8 +5,8 @@ line becomes one row ``(batch_id, file_name, line_no, line)``, the form the
 loader checks and types (see :mod:`lakeledger.sources.extracts`).
 
 Spark's text reader splits large files into blocks and returns no line
-numbers.  Reading the same files twice gives the same blocks and the same row
-order, so the line number of a row is rebuilt exactly: lines are counted per
+numbers.  Rows are written once with their block and their place in the read,
+so the line number of a row is rebuilt exactly: lines are counted per
 block (one small row per block), summed over the earlier blocks of the same
 file, and the row's position inside its block is added.  Lines end at ``\\n``;
 a carriage return before it stays in the line, as the loader expects.
@@ -14,14 +14,16 @@ a carriage return before it stays in the line, as the loader expects.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeledger.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
+from lakeledger.session import new_staging_path
+from lakeledger.sources.catalog import write_build
 
-FILE_GLOB = "batch_id=*/*/*.csv"
-# Where a file can land again, corrected.
-ATTEMPT_GLOB = "batch_id=*/attempt=*/*/*.csv"
+# How files lie under the landing folder, and where a file can land again, corrected.
+FILE_PATH = r"/batch_id=[^/]*/[^/]+/[^/]+$"
+ATTEMPT_PATH = r"/batch_id=[^/]*/attempt=[^/]*/[^/]+/[^/]+$"
 
 
 def read_delivery_files(
@@ -32,23 +34,41 @@ def read_delivery_files(
     With ``attempts`` files lie one folder deeper, under the number of their
     attempt, and the lines carry it.  An empty file gives an empty header line.
     """
-    files = f"{root.rstrip('/')}/{ATTEMPT_GLOB if attempts else FILE_GLOB}"
-    text = spark.read.option("lineSep", "\n").text(files)
-    rows = text.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.col("value").alias("line"),
+    # Folders of deliveries are listed as a whole: naming each file would list every one by itself.
+    def files(source: str) -> DataFrameReader:
+        return spark.read.format(source).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+
+    deliveries = f"{root.rstrip('/')}/batch_id=*"
+    named = F.col("_path").rlike(ATTEMPT_PATH if attempts else FILE_PATH)
+    file_columns = {
+        "batch_id": F.regexp_extract("_path", r"/batch_id=(\d+)/", 1).cast("long"),
+        "file_name": F.concat_ws("/", F.slice(F.split("_path", "/"), -2, 2)),
+    }
+    if attempts:
+        file_columns["attempt"] = F.regexp_extract("_path", r"/attempt=(\d+)/", 1).cast("int")
+
+    # Every file is opened once: row numbers and contents are read from this copy.  Spark puts the
+    # largest files into the first tasks, so lines are spread again.
+    rows = write_build(
+        files("text").option("lineSep", "\n").load(deliveries).select(
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.col("value").alias("line"),
+        ).repartition("_path", "_block"),
+        new_staging_path(spark, "delivery-lines"),
     )
     blocks = rows.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first_row")
     )
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
+    # What a path says is worked out once a block, not once a line.
+    offsets = blocks.where(named).select(
         F.col("_path").alias("_offset_path"),
         F.col("_block").alias("_offset_block"),
         "_first_row",
         F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_lines_before"),
+        *(c.alias(name) for name, c in file_columns.items()),
     )
     numbered = lookup_join(
         rows,
@@ -60,17 +80,11 @@ def read_delivery_files(
     )
     line_no = F.col("_lines_before") + F.col("_row") - F.col("_first_row") + 1
     # Only names and lengths are read here, no contents.
-    empty = spark.read.format("binaryFile").load(files).where("length = 0")
-    lines = numbered.select("_path", line_no.alias("line_no"), "line").unionByName(
-        empty.select(F.col("path").alias("_path"), F.lit(1).cast("long").alias("line_no"), F.lit("").alias("line"))
-    )
-    attempt = [F.regexp_extract("_path", r"/attempt=(\d+)/", 1).cast("int").alias("attempt")] if attempts else []
-    return lines.select(
-        F.regexp_extract("_path", r"/batch_id=(\d+)/", 1).cast("long").alias("batch_id"),
-        F.regexp_extract("_path", r"([^/]+/[^/]+)$", 1).alias("file_name"),
-        *attempt,
-        "line_no",
-        "line",
+    empty = files("binaryFile").load(deliveries).where("length = 0").withColumnRenamed("path", "_path").where(named)
+    return numbered.select(*file_columns, line_no.alias("line_no"), "line").unionByName(
+        empty.select(
+            *(c.alias(name) for name, c in file_columns.items()), F.lit(1).cast("long").alias("line_no"), F.lit("").alias("line")
+        )
     )
 
 

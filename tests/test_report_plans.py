@@ -76,3 +76,21 @@ def test_running_totals_need_no_sorted_lines(spark, star):
     totals = country_category_totals_stream(raw, star)
     assert "SortAggregate" not in _plan(totals, "sparkPlan")
     assert [tuple(r) for r in totals.collect()] == [("France", "Parts", 50)]
+
+
+def test_labels_of_many_customers_are_found_without_shuffling_lines(spark, star, monkeypatch):
+    monkeypatch.setattr(reports, "BLOCK_BITS", 1)
+    genders = ["Male", "Female", None, "male ", "Female"]
+    customers = [(i, genders[i - 1]) for i in (3, 1, 5, 2, 4)]
+    facts = [(1, key, 10 ** i) for i, key in enumerate((1, 2, 3, 4, 5, None, 5))] + [(None, 1, 5)]
+    numbered = Star(
+        dim_customers=spark.createDataFrame(customers, "customer_key BIGINT, gender STRING"),
+        dim_products=star.dim_products,
+        fact_sales=spark.createDataFrame(facts, "product_key BIGINT, customer_key BIGINT, sales_amount INT"),
+    )
+    report = reports.sales_by_gender_product_line(numbered, max_broadcast_rows=BROADCAST)
+    expected = [("Female", "Road", 1_010_010), ("Male", "Road", 1_001), (None, "Road", 100)]
+    assert [tuple(r) for r in report.collect()] == expected
+    assert "Aggregate [customer_key" not in _plan(report, "optimizedPlan")
+    shuffled = reports.sales_by_gender_product_line(numbered, max_broadcast_rows=0)
+    assert [tuple(r) for r in shuffled.collect()] == expected
